@@ -1,0 +1,42 @@
+"""Size-checked broadcasts and small literal lookups.
+
+A broadcast copies a table to every executor, so it is only safe for a side
+whose size is known. These helpers check the row count first and fall back to
+an ordinary shuffle join when the bound is exceeded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_within(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast if it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if row_count_within(df, max_rows) else df
+
+
+def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a dictionary-sized table, refusing one above the bound.
+
+    Used for configuration such as transition rules, which the sequential
+    command fold needs as a literal map inside a higher-order function.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; it is not a dictionary")
+    return rows
+
+
+def literal_map(pairs: list[tuple], key_type: str, value_type: str) -> Column:
+    """A map literal from (key, value) pairs; empty pairs give an empty map."""
+    if not pairs:
+        return F.expr("map_from_arrays(array(), array())").cast(f"map<{key_type},{value_type}>")
+    keys = F.array(*[F.lit(k).cast(key_type) for k, _ in pairs])
+    values = F.array(*[F.lit(v).cast(value_type) for _, v in pairs])
+    return F.map_from_arrays(keys, values)
