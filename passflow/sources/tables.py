@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.functions.lookups import bounded_broadcast
+from passflow.functions.lookups import row_count_within
 from passflow.model import DICTIONARIES, DICTIONARY_MAX_ROWS, SPECS, TableSpec
 
 
@@ -43,6 +43,7 @@ class Tables:
         self.root = root
         self._frames = dict(frames)
         self._dims: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Tables":
@@ -63,14 +64,25 @@ class Tables:
     def dim(self, name: str) -> DataFrame:
         """A dictionary table, broadcast when its size is within the bound."""
         if name not in self._dims:
-            self._dims[name] = bounded_broadcast(self.frame(name), DICTIONARY_MAX_ROWS)
+            df = self.frame(name)
+            self._dims[name] = F.broadcast(df) if self.is_small(name) else df
         return self._dims[name]
 
+    def small(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, derived from dictionary ``name``, hinted for broadcast if that table is small."""
+        return F.broadcast(df) if self.is_small(name) else df
+
+    def is_small(self, name: str) -> bool:
+        if name not in self._small:
+            self._small[name] = row_count_within(self.frame(name), DICTIONARY_MAX_ROWS)
+        return self._small[name]
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new bundle with some tables swapped, the others shared."""
         merged = {**self._frames, **frames}
         out = Tables(self.spark, merged, self.root)
         out._dims = {k: v for k, v in self._dims.items() if k not in frames}
+        out._small = {k: v for k, v in self._small.items() if k not in frames}
         return out
 
     def has(self, name: str) -> bool:
