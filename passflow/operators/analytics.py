@@ -18,6 +18,7 @@ from passflow.functions.columns import (
     MICROS_PER_HOUR,
     email_key,
     hours_between,
+    seconds_between,
     utc_date,
     utc_month,
     visitor_key,
@@ -365,3 +366,83 @@ def rework_requests(t: Tables) -> DataFrame:
     return counts.join(status_as(t, "to_status_id", "code"), "to_status_id", "left").select(
         "request_id", status_code_or_id("to_status_id", "code").alias("status_code"), "times"
     )
+
+
+def request_paths(t: Tables) -> DataFrame:
+    """Each logged request's path of statuses, its step count and its chain breaks.
+
+    One aggregation per request gathers its (short) log; the order, the path
+    text and the breaks (a from-status that is not the previous to-status)
+    are computed on that sorted list with higher-order functions, so no
+    window pass is needed.
+    """
+    h = t.request_status_history.join(status_as(t, "to_status_id", "code"), "to_status_id", "left")
+    step = F.struct(
+        "changed_at",
+        "history_id",
+        "from_status_id",
+        "to_status_id",
+        status_code_or_id("to_status_id", "code").alias("label"),
+    )
+    per = h.groupBy("request_id").agg(F.array_sort(F.collect_list(step)).alias("s"))
+    steps = F.size("s")
+    breaks = F.size(
+        F.filter(
+            F.sequence(F.lit(1), F.greatest(steps - 1, F.lit(1))),
+            lambda i: (i < steps) & ~F.element_at("s", i + 1)["from_status_id"].eqNullSafe(F.element_at("s", i)["to_status_id"]),
+        )
+    )
+    return per.select(
+        "request_id",
+        F.array_join(F.transform("s", lambda x: x["label"]), ">").alias("path"),
+        steps.cast("long").alias("steps"),
+        breaks.cast("long").alias("breaks"),
+    )
+
+
+def stage_durations(t: Tables) -> DataFrame:
+    """Seconds in each status entered, and since the request's first change."""
+    order = Window.partitionBy("request_id").orderBy("changed_at", "history_id")
+    whole = Window.partitionBy("request_id")
+    h = t.request_status_history.select(
+        "history_id",
+        "request_id",
+        "to_status_id",
+        "changed_at",
+        F.lead("changed_at").over(order).alias("next_at"),
+        F.min("changed_at").over(whole).alias("first_at"),
+    )
+    return h.select(
+        "history_id",
+        "request_id",
+        "to_status_id",
+        seconds_between("changed_at", "next_at").alias("seconds_in_status"),
+        seconds_between("first_at", "changed_at").alias("seconds_since_first"),
+    )
+
+
+def sla_breaches(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float]) -> DataFrame:
+    """Stages longer than their status time limit; an open stage runs to ``as_of``.
+
+    Only log rows up to ``as_of`` count. A stage ends at the request's next
+    row of any status, so the next-row time is taken before filtering by
+    status.
+    """
+    order = Window.partitionBy("request_id").orderBy("changed_at", "history_id")
+    h = t.request_status_history.where(F.col("changed_at") <= F.lit(as_of)).select(
+        "history_id", "request_id", "to_status_id", "changed_at", F.lead("changed_at").over(order).alias("next_at")
+    )
+    limits = F.create_map(*[x for code, hours in limits_hours.items() for x in (F.lit(code), F.lit(float(hours)))])
+    staged = h.join(status_as(t, "to_status_id", "status_code"), "to_status_id").withColumn("limit", limits[F.col("status_code")])
+    end = F.coalesce("next_at", F.lit(as_of).cast("timestamp"))
+    staged = staged.where(F.col("limit").isNotNull()).select(
+        "history_id",
+        "request_id",
+        "status_code",
+        F.col("changed_at").alias("stage_start"),
+        end.alias("stage_end"),
+        hours_between("changed_at", end).alias("duration_hours"),
+        F.col("next_at").isNull().alias("is_open"),
+        "limit",
+    )
+    return staged.where(F.col("duration_hours") > F.col("limit")).drop("limit")

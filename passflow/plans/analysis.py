@@ -15,6 +15,9 @@ from passflow.sources.tables import Tables
 BACKLOG_FIRST_DAY = dt.date(2024, 1, 1)
 BACKLOG_LAST_DAY = dt.date(2026, 7, 31)
 YEAR_END = dt.datetime(2025, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+# Service-level limits in hours per status, and the instant of the SLA report.
+SLA_LIMIT_HOURS = {"CREATED": 24, "IN_REVIEW": 48, "APPROVED": 168}
+SLA_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -100,3 +103,15 @@ def rework_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def rejection_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return risk.rejection_risk_scores(_tables(spark, root))
+
+
+def request_paths(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.request_paths(_tables(spark, root))
+
+
+def stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stage_durations(_tables(spark, root))
+
+
+def sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sla_breaches(_tables(spark, root), SLA_AS_OF, SLA_LIMIT_HOURS)
