@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_FOLDERS = [Path(__file__).parent / "operators"]
+SQL_FOLDERS = [Path(__file__).parent / "operators", Path(__file__).parent / "streaming"]
 
 
 def oracle_queries() -> dict[str, str]:
