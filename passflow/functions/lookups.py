@@ -1,8 +1,9 @@
-"""Size-checked broadcasts and small literal lookups.
+"""Size checks before anything small is pulled to the driver or broadcast.
 
-A broadcast copies a table to every executor, so it is only safe for a side
-whose size is known. These helpers check the row count first and fall back to
-an ordinary shuffle join when the bound is exceeded.
+A broadcast copies a table to every executor and a collect copies it to the
+driver, so both are only safe for data whose size is known. These helpers
+check the row count first (reading at most one row past the bound) and refuse
+or fall back when it is exceeded.
 """
 
 from __future__ import annotations
@@ -16,11 +17,6 @@ def row_count_within(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` hinted for broadcast if it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if row_count_within(df, max_rows) else df
-
-
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a dictionary-sized table, refusing one above the bound.
 

@@ -95,8 +95,6 @@ def check_foreign_keys(t: Tables, specs: tuple[TableSpec, ...] = STORED) -> Data
         for fk in spec.foreign_keys:
             child = t.frame(spec.name).where(F.col(fk.column).isNotNull())
             parent_ids = t.frame(fk.parent).select(F.col(fk.parent_column).alias(fk.column))
-            if fk.parent in ("user_role", "pass_type", "status"):
-                parent_ids = t.small(fk.parent, parent_ids)
             missing = child.join(parent_ids, fk.column, "left_anti")
             parts.append(
                 missing.select(
@@ -120,10 +118,7 @@ def check_rejection_reason(t: Tables) -> DataFrame:
 
 
 def _rule_pairs(t: Tables) -> DataFrame:
-    return t.small(
-        "transition_rule",
-        t.transition_rule.select(F.col("from_status_id").alias("rf"), F.col("to_status_id").alias("rt"), F.col("role_id").alias("rr")),
-    )
+    return t.transition_rule.select(F.col("from_status_id").alias("rf"), F.col("to_status_id").alias("rt"), F.col("role_id").alias("rr"))
 
 
 def illegal_transitions(t: Tables) -> DataFrame:

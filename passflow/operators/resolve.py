@@ -38,17 +38,17 @@ def requests_by_number(t: Tables, number_col: str = "request_number", id_col: st
 def statuses_by_code(t: Tables, code_col: str, id_col: str) -> DataFrame:
     """status code -> status id (dictionary, broadcast when small)."""
     s = t.status.groupBy("status_code").agg(F.min("status_id").alias("sid"))
-    return t.small("status", s.select(F.col("status_code").alias(code_col), F.col("sid").alias(id_col)))
+    return (s.select(F.col("status_code").alias(code_col), F.col("sid").alias(id_col)))
 
 
 def pass_types_by_name(t: Tables, name_col: str = "pass_type_name", id_col: str = "pass_type_id") -> DataFrame:
     p = t.pass_type.groupBy("pass_type_name").agg(F.min("pass_type_id").alias("pid"))
-    return t.small("pass_type", p.select(F.col("pass_type_name").alias(name_col), F.col("pid").alias(id_col)))
+    return (p.select(F.col("pass_type_name").alias(name_col), F.col("pid").alias(id_col)))
 
 
 def roles_by_name(t: Tables, name_col: str = "role_name", id_col: str = "role_id") -> DataFrame:
     r = t.user_role.groupBy("role_name").agg(F.min("role_id").alias("rid"))
-    return t.small("user_role", r.select(F.col("role_name").alias(name_col), F.col("rid").alias(id_col)))
+    return (r.select(F.col("role_name").alias(name_col), F.col("rid").alias(id_col)))
 
 
 def one_row_per_delivery(batch: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.functions.lookups import row_count_within
-from passflow.model import DICTIONARIES, DICTIONARY_MAX_ROWS, SPECS, TableSpec
+from passflow.model import DICTIONARIES, SPECS, TableSpec
 
 
 def table_path(root: str, name: str) -> str:
@@ -31,19 +30,17 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 class Tables:
-    """Lazily read workflow tables, plus size-checked dictionary handles.
+    """Lazily read workflow tables.
 
-    ``t.pass_request`` is the plain table. ``t.dim("status")`` is the same
-    table marked for broadcast, but only after checking that it holds at most
-    ``DICTIONARY_MAX_ROWS`` rows; a larger one joins by shuffle instead.
+    ``t.pass_request`` reads the table on first use; ``t.replace(...)`` gives
+    a bundle with some tables swapped for new versions (after a load or an
+    update), sharing the rest.
     """
 
     def __init__(self, spark: SparkSession, frames: dict[str, DataFrame], root: str | None = None):
         self.spark = spark
         self.root = root
         self._frames = dict(frames)
-        self._dims: dict[str, DataFrame] = {}
-        self._small: dict[str, bool] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Tables":
@@ -62,27 +59,19 @@ class Tables:
         return self._frames[name]
 
     def dim(self, name: str) -> DataFrame:
-        """A dictionary table, broadcast when its size is within the bound."""
-        if name not in self._dims:
-            df = self.frame(name)
-            self._dims[name] = F.broadcast(df) if self.is_small(name) else df
-        return self._dims[name]
+        """A dictionary table for joining to facts.
 
-    def small(self, name: str, df: DataFrame) -> DataFrame:
-        """``df``, derived from dictionary ``name``, hinted for broadcast if that table is small."""
-        return F.broadcast(df) if self.is_small(name) else df
-
-    def is_small(self, name: str) -> bool:
-        if name not in self._small:
-            self._small[name] = row_count_within(self.frame(name), DICTIONARY_MAX_ROWS)
-        return self._small[name]
+        It carries no broadcast hint: Spark broadcasts a join side only when
+        its estimated size (from the files) is under
+        ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+        re-checks the actual size at run time; a larger one joins by shuffle.
+        """
+        return self.frame(name)
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new bundle with some tables swapped, the others shared."""
         merged = {**self._frames, **frames}
         out = Tables(self.spark, merged, self.root)
-        out._dims = {k: v for k, v in self._dims.items() if k not in frames}
-        out._small = {k: v for k, v in self._small.items() if k not in frames}
         return out
 
     def has(self, name: str) -> bool:

@@ -59,13 +59,18 @@ def test_dictionaries_are_broadcast(spark):
     assert plan.count("BroadcastHashJoin") >= 2
 
 
-def test_large_dictionary_is_not_broadcast(spark, monkeypatch):
-    import passflow.sources.tables as tables
-
-    monkeypatch.setattr(tables, "DICTIONARY_MAX_ROWS", 2)
+def test_dictionaries_above_the_size_bound_join_by_shuffle(spark):
     t = Tables.at(spark, tables_at("sf0.01"))
-    assert not t.is_small("status")
-    assert t.is_small("user_role") is False
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = reports.request_list(t)
+        df.write.format("noop").mode("overwrite").save()
+        plan = plan_text(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan
 
 
 def test_latest_status_is_a_partial_aggregate(spark):
