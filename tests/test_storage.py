@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from passflow.model import PASS_REQUEST, REQUEST_STATUS_HISTORY, STORED
 from passflow.operators import checks, loads
 from passflow.plans import integrity, storage
-from passflow.sources import layout
+from passflow.sources import layout, store
 from passflow.sources.tables import Tables
 from tests.compare import rows_of_spark, same_multiset
 from tests.conftest import tables_at
@@ -20,30 +20,39 @@ NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_bootstrap_twice_inserts_nothing_the_second_time(spark, folder):
     root = tables_at(folder)
-    first = tempfile.mkdtemp(prefix="passflow-boot1-")
-    second = tempfile.mkdtemp(prefix="passflow-boot2-")
-    report1 = {r.table_name: r for r in storage.run_bootstrap(spark, root, root, f"{first}/out", NOW).collect()}
-    assert set(report1) == {s.name for s in STORED}
-    for r in report1.values():
-        assert r.rows_after == r.rows_before + r.rows_inserted and r.rows_inserted >= 0
-    report2 = storage.run_bootstrap(spark, f"{first}/out", root, f"{second}/out", NOW).collect()
-    assert all(r.rows_inserted == 0 for r in report2)
+    work = tempfile.mkdtemp(prefix="passflow-boot-") + "/tables"
+    store.writable_copy(spark, root, work, STORED)
+    first = {r[0]: r for r in storage.bootstrap_in_place(spark, work, root, NOW)}
+    assert set(first) == {s.name for s in STORED}
+    for name, before, inserted, after in first.values():
+        assert after == before + inserted and inserted >= 0
+    assert first["app_user"][2] > 0 and first["pass_request"][2] > 0 and first["request_status_history"][2] > 0
+    second = storage.bootstrap_in_place(spark, work, root, NOW)
+    assert all(inserted == 0 for _, _, inserted, _ in second)
     given = Tables.at(spark, root)
-    written = Tables.at(spark, f"{first}/out")
+    written = Tables.at(spark, work)
     for spec in STORED:
         assert given.frame(spec.name).subtract(written.frame(spec.name)).count() == 0, spec.name
 
 
+def test_bootstrap_inserts_what_the_loads_insert(spark):
+    root = tables_at("sf0.01")
+    work = tempfile.mkdtemp(prefix="passflow-boot-") + "/tables"
+    store.writable_copy(spark, root, work, STORED)
+    report = {r[0]: r[2] for r in storage.bootstrap_in_place(spark, work, root, NOW)}
+    t = Tables.at(spark, root)
+    assert report["app_user"] == loads.load_users(t, t.user_intake, NOW).inserted.count()
+
+
 def test_bootstrap_creates_missing_tables(spark):
     root = tables_at("sf0.001")
-    empty_root = tempfile.mkdtemp(prefix="passflow-empty-")
-    out = tempfile.mkdtemp(prefix="passflow-boot-")
-    # Intake from the table folder, stored tables from an empty folder.
-    report = {r.table_name: r for r in storage.run_bootstrap(spark, empty_root, root, f"{out}/out", NOW).collect()}
-    assert report["status"].rows_inserted == 6
-    assert report["user_role"].rows_inserted == 4
-    assert report["pass_type"].rows_inserted == 3
-    assert all(r.rows_before == 0 for r in report.values())
+    # Intake from the table folder, stored tables in an empty folder.
+    work = tempfile.mkdtemp(prefix="passflow-empty-") + "/tables"
+    report = {r[0]: r for r in storage.bootstrap_in_place(spark, work, root, NOW)}
+    assert report["status"][2] == 6
+    assert report["user_role"][2] == 4
+    assert report["pass_type"][2] == 3
+    assert all(r[1] == 0 for r in report.values())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
