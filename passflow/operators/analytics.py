@@ -446,3 +446,56 @@ def sla_breaches(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float])
         "limit",
     )
     return staged.where(F.col("duration_hours") > F.col("limit")).drop("limit")
+
+
+AGE_BUCKETS = ((24.0, "under 1 day"), (72.0, "1-3 days"), (168.0, "3-7 days"), (720.0, "7-30 days"))
+
+
+def open_request_aging(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """Open requests with the hours spent in their current status at ``as_of``.
+
+    The status was entered at the request's latest log row up to ``as_of``
+    (or, without one, at its last update). Buckets group the ages for a
+    stuck-work overview.
+    """
+    opened = status_as(t, "current_status_id", "current_status").where(F.col("current_status").isin(*OPEN))
+    r = t.pass_request.select("request_id", "request_number", "current_status_id", "updated_at").join(opened, "current_status_id")
+    latest = latest_history(t, t.request_status_history.where(F.col("changed_at") <= F.lit(as_of)))
+    entered = F.coalesce("latest_changed_at", "updated_at")
+    hours = hours_between(entered, F.lit(as_of).cast("timestamp"))
+    bucket = F.lit("over 30 days")
+    for limit, label in reversed(AGE_BUCKETS):
+        bucket = F.when(hours < F.lit(limit), F.lit(label)).otherwise(bucket)
+    return r.join(latest.select("request_id", "latest_changed_at"), "request_id", "left").select(
+        "request_id",
+        "request_number",
+        "current_status",
+        entered.alias("entered_status_at"),
+        hours.alias("hours_in_status"),
+        bucket.alias("age_bucket"),
+    )
+
+
+def approver_decision_times(t: Tables, accuracy: int = 10_000) -> DataFrame:
+    """Per deciding user and month: decisions, and approximate median and p90
+    hours from the request entering review to the decision.
+
+    The review start of a decision is the request's latest move to IN_REVIEW
+    at or before it in log order. Quantiles use mergeable summaries, so a busy
+    approval desk is combined map-side.
+    """
+    codes = status_as(t, "to_status_id", "code")
+    h = t.request_status_history.join(codes, "to_status_id", "left")
+    upto = Window.partitionBy("request_id").orderBy("changed_at", "history_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    review = F.when(F.col("code") == "IN_REVIEW", F.col("changed_at"))
+    h = h.withColumn("review_started_at", F.last(review, ignorenulls=True).over(upto))
+    d = h.where(F.col("code").isin("APPROVED", "REJECTED") & F.col("review_started_at").isNotNull()).select(
+        "changed_by_user_id",
+        utc_month("changed_at").alias("decision_month"),
+        hours_between("review_started_at", "changed_at").alias("h"),
+    )
+    q = F.percentile_approx("h", [0.5, 0.9], accuracy)
+    agg = d.groupBy("changed_by_user_id", "decision_month").agg(F.count(F.lit(1)).alias("decisions"), q.alias("q"))
+    return agg.select(
+        "changed_by_user_id", "decision_month", "decisions", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours")
+    )

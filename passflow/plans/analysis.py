@@ -115,3 +115,11 @@ def stage_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def sla_breaches(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sla_breaches(_tables(spark, root), SLA_AS_OF, SLA_LIMIT_HOURS)
+
+
+def open_request_aging(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.open_request_aging(_tables(spark, root), SLA_AS_OF)
+
+
+def approver_decision_times(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approver_decision_times(_tables(spark, root))

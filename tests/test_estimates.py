@@ -183,3 +183,24 @@ def test_risk_scores_cover_the_open_requests(t):
     assert all(0.0 <= r.rejection_risk <= 1.0 for r in scored)
 
 
+
+
+def test_approver_decision_times_within_bound(t):
+    from pyspark.sql import Window
+
+    h = t.request_status_history.join(t.status.withColumnRenamed("status_id", "to_status_id"), "to_status_id", "left")
+    upto = Window.partitionBy("request_id").orderBy("changed_at", "history_id").rowsBetween(Window.unboundedPreceding, 0)
+    h = h.withColumn("start", F.last(F.when(F.col("status_code") == "IN_REVIEW", F.col("changed_at")), ignorenulls=True).over(upto))
+    groups = defaultdict(list)
+    for r in h.where(F.col("status_code").isin("APPROVED", "REJECTED") & F.col("start").isNotNull()).collect():
+        key = (r.changed_by_user_id, r.changed_at.strftime("%Y-%m"))
+        groups[key].append((r.changed_at - r.start).total_seconds() / 3600)
+    got = {(r.changed_by_user_id, r.decision_month): r for r in analytics.approver_decision_times(t).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        assert got[key].decisions == len(values)
+        ordered = sorted(values)
+        for q, col in ((0.5, "p50_hours"), (0.9, "p90_hours")):
+            v = getattr(got[key], col)
+            exact = exact_quantile(values, q)
+            assert abs(v - exact) <= 0.05 * abs(exact) or abs(ordered.index(v) + 1 - math.ceil(q * len(values))) <= 0.01 * len(values) + 1
