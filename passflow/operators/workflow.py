@@ -54,13 +54,22 @@ def _rules_map(t: Tables) -> F.Column:
     return F.map_from_arrays(keys, values)
 
 
-def _ids_of(t: Tables, code: str) -> F.Column:
-    rows = bounded_rows(t.status.where(F.col("status_code") == F.lit(code)).select("status_id"), DICTIONARY_MAX_ROWS, "status")
-    return F.array(*[F.lit(r[0]).cast("bigint") for r in rows]).cast("array<bigint>")
+def _ids_by_code(t: Tables, *codes: str) -> dict[str, F.Column]:
+    """Literal arrays of the status ids holding each code, from one read of the dictionary."""
+    rows = bounded_rows(t.status.where(F.col("status_code").isin(*codes)).select("status_id", "status_code"), DICTIONARY_MAX_ROWS, "status")
+    return {
+        code: F.array(*[F.lit(r["status_id"]).cast("bigint") for r in rows if r["status_code"] == code]).cast("array<bigint>")
+        for code in codes
+    }
 
 
 def apply_transitions(t: Tables, commands: DataFrame, now: dt.datetime) -> TransitionResult:
-    """Apply status-change commands in batch_seq order per request.
+    """Apply status-change commands: their outcomes, and the changes they make."""
+    return transitions_from_outcomes(t, command_outcomes(t, commands), now)
+
+
+def command_outcomes(t: Tables, commands: DataFrame) -> DataFrame:
+    """The outcome of each status-change command, in batch_seq order per request.
 
     Refusals, first applicable wins: UNKNOWN_REQUEST (number held by no
     request or by several), UNKNOWN_ACTOR, UNKNOWN_STATUS, COMPLETED, ILLEGAL
@@ -70,18 +79,14 @@ def apply_transitions(t: Tables, commands: DataFrame, now: dt.datetime) -> Trans
     row at ``now``; a refused one changes nothing.
     """
     rules = _rules_map(t)
-    completed_ids = _ids_of(t, "COMPLETED")
-    rejected_ids = _ids_of(t, "REJECTED")
+    ids = _ids_by_code(t, "COMPLETED", "REJECTED")
+    completed_ids, rejected_ids = ids["COMPLETED"], ids["REJECTED"]
     c = (
         commands.join(requests_by_number(t), "request_number", "left")
         .join(users_by_email(t, "actor_email", "actor_id", role_col="actor_role_id"), "actor_email", "left")
         .join(statuses_by_code(t, "to_status_code", "to_status_id"), "to_status_code", "left")
         .withColumn("no_reason", blank_reason("rejection_reason"))
     )
-    unknown = c.where(F.col("request_id").isNull()).select(
-        "batch_seq", "request_number", "to_status_code", F.lit("UNKNOWN_REQUEST").alias("outcome"),
-        F.lit(None).cast("long").alias("status_after_id"),
-    )
     item = F.struct("batch_seq", "actor_id", "actor_role_id", "to_status_id", "no_reason")
     per_request = (
         c.where(F.col("request_id").isNotNull())
@@ -115,14 +120,28 @@ def apply_transitions(t: Tables, commands: DataFrame, now: dt.datetime) -> Trans
     empty = F.array().cast("array<struct<batch_seq:bigint,outcome:string,status_before_id:bigint,status_after_id:bigint>>")
     start = F.struct(F.col("current_status_id").cast("bigint").alias("cur"), empty.alias("out"))
     folded = per_request.select("request_id", F.inline(F.aggregate("cmds", start, step)["out"]))
-    decided = folded.join(c.select("batch_seq", "request_number", "to_status_code", "to_status_id", "actor_id", "comment", "rejection_reason"), "batch_seq")
+    carried = ["batch_seq", "request_number", "to_status_code", "to_status_id", "actor_id", "comment", "rejection_reason"]
+    decided = folded.join(c.select(*carried), "batch_seq")
+    unknown = c.where(F.col("request_id").isNull()).select(
+        "request_id",
+        *carried,
+        F.lit("UNKNOWN_REQUEST").alias("outcome"),
+        F.lit(None).cast("long").alias("status_before_id"),
+        F.lit(None).cast("long").alias("status_after_id"),
+    )
+    return decided.unionByName(unknown)
+
 
-    report = decided.select("batch_seq", "request_number", "to_status_code", "outcome", "status_after_id").unionByName(unknown)
-    report = report.join(status_as(t, "status_after_id", "status_after"), "status_after_id", "left").select(
+def transitions_from_outcomes(t: Tables, outcomes: DataFrame, now: dt.datetime) -> TransitionResult:
+    """The command report, the updated requests and the new log rows.
+
+    Built from the per-command outcomes, which callers can write once and
+    read back so the fold is not recomputed for each output.
+    """
+    report = outcomes.join(status_as(t, "status_after_id", "status_after"), "status_after_id", "left").select(
         "batch_seq", "request_number", "to_status_code", "outcome", "status_after"
     )
-
-    accepted = decided.where(F.col("outcome") == "ACCEPTED")
+    accepted = outcomes.where(F.col("outcome") == "ACCEPTED")
     base_h = max_id(t.request_status_history, "history_id")
     now_ts = F.lit(now).cast("timestamp")
     history = accepted.select(
@@ -135,11 +154,16 @@ def apply_transitions(t: Tables, commands: DataFrame, now: dt.datetime) -> Trans
         now_ts.alias("changed_at"),
     )
     last = accepted.groupBy("request_id").agg(
-        F.max(F.struct("batch_seq", "to_status_id", "rejection_reason")).alias("last")
-    ).select("request_id", F.col("last.to_status_id").alias("new_status_id"), F.col("last.rejection_reason").alias("new_reason"))
+        F.max(F.struct("batch_seq", "to_status_id", "to_status_code", "rejection_reason")).alias("last")
+    ).select(
+        "request_id",
+        F.col("last.to_status_id").alias("new_status_id"),
+        (F.col("last.to_status_code") == "REJECTED").alias("to_rejected"),
+        F.col("last.rejection_reason").alias("new_reason"),
+    )
     r = t.pass_request.join(last, "request_id", "left")
     moved = F.col("new_status_id").isNotNull()
-    to_rejected = F.array_contains(rejected_ids, F.col("new_status_id"))
+    to_rejected = F.col("to_rejected")
     requests = r.select(
         *[
             F.when(moved, F.col("new_status_id")).otherwise(F.col(n)).alias(n) if n == "current_status_id"

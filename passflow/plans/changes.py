@@ -109,7 +109,8 @@ def apply_transitions(spark: SparkSession, root: str) -> DataFrame:
     """
     out = new_work_folder(spark, "apply_transitions")
     t = _writable(spark, root, out, "request_status_history")
-    res = workflow.apply_transitions(t, t.status_command, NOW)
+    outcomes = _write(workflow.command_outcomes(t, t.status_command), f"{out}/outcomes")
+    res = workflow.transitions_from_outcomes(t, outcomes, NOW)
     report = _write(res.report, f"{out}/report")
     history = _write(res.history, f"{out}/accepted/request_status_history")
     _write_table(res.requests, out, "pass_request")
