@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.columns import (
-    MICROS_PER_HOUR,
     email_key,
     hours_between,
     seconds_between,
@@ -25,7 +24,8 @@ from passflow.functions.columns import (
     week_monday,
 )
 from passflow.functions.lookups import row_count_within
-from passflow.operators.reports import latest_history, status_as
+from passflow.functions.ordering import with_first, with_last_seen, with_next, with_previous
+from passflow.operators.reports import LOG_ORDER, latest_history, status_as
 from passflow.sources.tables import Tables
 
 OPEN = ("CREATED", "IN_REVIEW", "APPROVED")
@@ -290,44 +290,25 @@ def outcome_absorption_probabilities(t: Tables) -> DataFrame:
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
-def actor_work_sessions(t: Tables, gap_micros: int = SESSION_GAP_MICROS, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def actor_work_sessions(t: Tables, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Each user's status changes grouped into sessions split by long pauses.
 
-    A busy desk account can hold a large share of the log, so rows are not
-    ordered per user in one task. They are ordered within (user, hour) buckets,
-    and the few per-bucket summaries carry the previous row and the open
-    session across bucket edges. Per user that is one row per active hour.
+    A busy desk account can hold a large share of the log, so no user's rows
+    are ordered in one task: the previous change and the running session
+    start come from ordered pieces of each user's rows
+    (:mod:`passflow.functions.ordering`). history_id breaks ties in time so
+    that both passes see one order.
     """
     rows = t.request_status_history.select(
         F.col("changed_by_user_id").alias("u"),
         F.unix_micros("changed_at").alias("us"),
+        "history_id",
         "request_id",
     )
-    rows = rows.withColumn("b", F.floor(F.col("us") / F.lit(bucket_micros)))
-    in_bucket = Window.partitionBy("u", "b").orderBy("us")
-    across = Window.partitionBy("u").orderBy("b")
-    rows = rows.withColumn("prev_us", F.lag("us").over(in_bucket))
-    edges = (
-        rows.groupBy("u", "b")
-        .agg(F.max("us").alias("last_us"))
-        .select("u", "b", F.lag("last_us").over(across).alias("prev_bucket_us"))
-    )
-    rows = rows.join(edges, ["u", "b"])
-    prev = F.coalesce("prev_us", "prev_bucket_us")
-    rows = rows.withColumn("start_us", F.when(prev.isNull() | (F.col("us") - prev >= F.lit(gap_micros)), F.col("us")))
-    rows = rows.withColumn("open_in_bucket", F.max("start_us").over(in_bucket))
-    carried = (
-        rows.groupBy("u", "b")
-        .agg(F.max("start_us").alias("last_start"))
-        .select(
-            "u",
-            "b",
-            F.last("last_start", ignorenulls=True)
-            .over(across.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("carried_start"),
-        )
-    )
-    rows = rows.join(carried, ["u", "b"]).withColumn("session", F.coalesce("open_in_bucket", "carried_start"))
+    order = ["us", "history_id"]
+    rows = with_previous(rows, ["u"], order, ["us"])
+    starts = F.when(F.col("prev_us").isNull() | (F.col("us") - F.col("prev_us") >= F.lit(gap_micros)), F.col("us"))
+    rows = with_last_seen(rows, ["u"], order, starts, "session")
     sessions = rows.groupBy("u", "session").agg(
         F.max("us").alias("end_us"),
         F.count(F.lit(1)).alias("transitions"),
@@ -401,22 +382,20 @@ def request_paths(t: Tables) -> DataFrame:
 
 
 def stage_durations(t: Tables) -> DataFrame:
-    """Seconds in each status entered, and since the request's first change."""
-    order = Window.partitionBy("request_id").orderBy("changed_at", "history_id")
-    whole = Window.partitionBy("request_id")
-    h = t.request_status_history.select(
-        "history_id",
-        "request_id",
-        "to_status_id",
-        "changed_at",
-        F.lead("changed_at").over(order).alias("next_at"),
-        F.min("changed_at").over(whole).alias("first_at"),
-    )
+    """Seconds in each status entered, and since the request's first change.
+
+    The next change comes from a split of each request's log into ordered
+    pieces (no request sorted in one task); the first change is a partial
+    aggregate.
+    """
+    h = t.request_status_history.select("history_id", "request_id", "to_status_id", "changed_at")
+    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"])
+    h = with_first(h, ["request_id"], LOG_ORDER, "changed_at", "first_at")
     return h.select(
         "history_id",
         "request_id",
         "to_status_id",
-        seconds_between("changed_at", "next_at").alias("seconds_in_status"),
+        seconds_between("changed_at", "next_changed_at").alias("seconds_in_status"),
         seconds_between("first_at", "changed_at").alias("seconds_since_first"),
     )
 
@@ -428,10 +407,10 @@ def sla_breaches(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float])
     row of any status, so the next-row time is taken before filtering by
     status.
     """
-    order = Window.partitionBy("request_id").orderBy("changed_at", "history_id")
     h = t.request_status_history.where(F.col("changed_at") <= F.lit(as_of)).select(
-        "history_id", "request_id", "to_status_id", "changed_at", F.lead("changed_at").over(order).alias("next_at")
+        "history_id", "request_id", "to_status_id", "changed_at"
     )
+    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"]).withColumnRenamed("next_changed_at", "next_at")
     limits = F.create_map(*[x for code, hours in limits_hours.items() for x in (F.lit(code), F.lit(float(hours)))])
     staged = h.join(status_as(t, "to_status_id", "status_code"), "to_status_id").withColumn("limit", limits[F.col("status_code")])
     end = F.coalesce("next_at", F.lit(as_of).cast("timestamp"))
@@ -485,10 +464,10 @@ def approver_decision_times(t: Tables, accuracy: int = 10_000) -> DataFrame:
     approval desk is combined map-side.
     """
     codes = status_as(t, "to_status_id", "code")
-    h = t.request_status_history.join(codes, "to_status_id", "left")
-    upto = Window.partitionBy("request_id").orderBy("changed_at", "history_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = t.request_status_history.select("history_id", "request_id", "to_status_id", "changed_by_user_id", "changed_at")
+    h = h.join(codes, "to_status_id", "left")
     review = F.when(F.col("code") == "IN_REVIEW", F.col("changed_at"))
-    h = h.withColumn("review_started_at", F.last(review, ignorenulls=True).over(upto))
+    h = with_last_seen(h, ["request_id"], LOG_ORDER, review, "review_started_at")
     d = h.where(F.col("code").isin("APPROVED", "REJECTED") & F.col("review_started_at").isNotNull()).select(
         "changed_by_user_id",
         utc_month("changed_at").alias("decision_month"),

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passflow.functions.lookups import bounded_rows
+from passflow.functions.ordering import with_next
 from passflow.sources.tables import Tables
 
 # A lookup by number or email matches a handful of rows; more than this many is
@@ -306,18 +307,18 @@ def unfinished_requests(t: Tables) -> DataFrame:
     )
 
 
-def request_order() -> Window:
-    """A request's log order: changed_at, then history_id."""
-    return Window.partitionBy("request_id").orderBy("changed_at", "history_id")
+# A request's log order: changed_at, then history_id.
+LOG_ORDER = ["changed_at", "history_id"]
 
 
 def stage_timeline(t: Tables) -> DataFrame:
     """Each status change with the time of the request's next change.
 
     The next change is taken over all log rows of the request before any row
-    is filtered out by the joins.
+    is filtered out by the joins, without sorting any request's log in one
+    task (:func:`passflow.functions.ordering.with_next`).
     """
-    h = t.request_status_history.withColumn("next_changed_at", F.lead("changed_at").over(request_order()))
+    h = with_next(t.request_status_history, ["request_id"], LOG_ORDER, ["changed_at"])
     df = (
         h.join(t.pass_request.select("request_id", "request_number"), "request_id")
         .join(status_as(t, "to_status_id", "to_status"), "to_status_id")
