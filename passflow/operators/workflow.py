@@ -4,8 +4,9 @@ Commands for one request must apply in order, each against the status left
 by the accepted ones before it, so a refused command changes what the next one
 sees and no window function expresses the result. Requests stay independent:
 commands are grouped per request and folded with Spark's ``aggregate``
-higher-order function, so requests run in parallel and the fold itself runs
-inside whole-stage code generation, not in Python.
+higher-order function, so requests run in parallel and the fold runs in the
+JVM, not in Python. A request with too many commands for one task is folded
+as a parallel prefix over pieces of its command sequence.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from passflow.functions.columns import blank_reason
 from passflow.functions.lookups import bounded_rows
+from passflow.functions.ordering import PIECE, largest_key_rows, split_in_key_order
 from passflow.model import DICTIONARY_MAX_ROWS
 from passflow.operators.loads import max_id
 from passflow.operators.reports import status_as
@@ -68,7 +70,14 @@ def apply_transitions(t: Tables, commands: DataFrame, now: dt.datetime) -> Trans
     return transitions_from_outcomes(t, command_outcomes(t, commands), now)
 
 
-def command_outcomes(t: Tables, commands: DataFrame) -> DataFrame:
+# Commands of one request folded by one task; a request with more is folded
+# in pieces (a parallel prefix over the finite status set).
+FOLD_MAX_COMMANDS = 100_000
+
+OUT_TYPE = "array<struct<batch_seq:bigint,outcome:string,status_before_id:bigint,status_after_id:bigint>>"
+
+
+def command_outcomes(t: Tables, commands: DataFrame, pieces: int | None = None) -> DataFrame:
     """The outcome of each status-change command, in batch_seq order per request.
 
     Refusals, first applicable wins: UNKNOWN_REQUEST (number held by no
@@ -87,16 +96,9 @@ def command_outcomes(t: Tables, commands: DataFrame) -> DataFrame:
         .join(statuses_by_code(t, "to_status_code", "to_status_id"), "to_status_code", "left")
         .withColumn("no_reason", blank_reason("rejection_reason"))
     )
-    item = F.struct("batch_seq", "actor_id", "actor_role_id", "to_status_id", "no_reason")
-    per_request = (
-        c.where(F.col("request_id").isNotNull())
-        .groupBy("request_id")
-        .agg(F.array_sort(F.collect_list(item)).alias("cmds"))
-        .join(t.pass_request.select("request_id", "current_status_id").dropDuplicates(["request_id"]), "request_id")
-    )
 
-    def step(acc, x):
-        cur = acc["cur"]
+    def decide(cur, x):
+        """(outcome, status after) of command ``x`` against status ``cur``."""
         allowed = rules[_rule_key(cur, x["to_status_id"])]
         outcome = (
             F.when(x["actor_id"].isNull(), F.lit("UNKNOWN_ACTOR"))
@@ -107,19 +109,29 @@ def command_outcomes(t: Tables, commands: DataFrame) -> DataFrame:
             .when(F.array_contains(rejected_ids, x["to_status_id"]) & x["no_reason"], F.lit("NO_REASON"))
             .otherwise(F.lit("ACCEPTED"))
         )
-        accepted = outcome == F.lit("ACCEPTED")
-        after = F.when(accepted, x["to_status_id"]).otherwise(cur)
+        return outcome, F.when(outcome == F.lit("ACCEPTED"), x["to_status_id"]).otherwise(cur)
+
+    def step(acc, x):
+        outcome, after = decide(acc["cur"], x)
         entry = F.struct(
             x["batch_seq"].alias("batch_seq"),
             outcome.alias("outcome"),
-            cur.alias("status_before_id"),
+            acc["cur"].alias("status_before_id"),
             after.alias("status_after_id"),
         )
         return F.struct(after.alias("cur"), F.concat(acc["out"], F.array(entry)).alias("out"))
 
-    empty = F.array().cast("array<struct<batch_seq:bigint,outcome:string,status_before_id:bigint,status_after_id:bigint>>")
-    start = F.struct(F.col("current_status_id").cast("bigint").alias("cur"), empty.alias("out"))
-    folded = per_request.select("request_id", F.inline(F.aggregate("cmds", start, step)["out"]))
+    def fold(cmds, start):
+        return F.aggregate(cmds, F.struct(start.cast("bigint").alias("cur"), F.array().cast(OUT_TYPE).alias("out")), step)["out"]
+
+    item = F.struct("batch_seq", "actor_id", "actor_role_id", "to_status_id", "no_reason")
+    known = c.where(F.col("request_id").isNotNull())
+    current = t.pass_request.select("request_id", "current_status_id").dropDuplicates(["request_id"])
+    if pieces is None and largest_key_rows(known, ["request_id"]) <= FOLD_MAX_COMMANDS:
+        per_request = known.groupBy("request_id").agg(F.array_sort(F.collect_list(item)).alias("cmds")).join(current, "request_id")
+        folded = per_request.select("request_id", F.inline(fold(F.col("cmds"), F.col("current_status_id"))))
+    else:
+        folded = _fold_in_pieces(t, known, current, item, decide, fold, pieces)
     carried = ["batch_seq", "request_number", "to_status_code", "to_status_id", "actor_id", "comment", "rejection_reason"]
     decided = folded.join(c.select(*carried), "batch_seq")
     unknown = c.where(F.col("request_id").isNull()).select(
@@ -132,6 +144,39 @@ def command_outcomes(t: Tables, commands: DataFrame) -> DataFrame:
     return decided.unionByName(unknown)
 
 
+def _fold_in_pieces(t, known, current, item, decide, fold, pieces):
+    """The command fold as a parallel prefix for requests too long for one task.
+
+    Each piece of a request's commands (in batch_seq order) is folded once
+    from every status of the dictionary, giving its end status per start
+    status. Each request then chains its pieces' tables, one entry per piece,
+    to find the status each piece starts from, and each piece is folded again
+    from that start to produce its outcomes. A status outside the dictionary
+    allows no move, so a piece leaves it unchanged.
+    """
+    statuses = bounded_rows(t.status.select("status_id").distinct(), DICTIONARY_MAX_ROWS, "status")
+    every = F.array(*[F.lit(r[0]).cast("bigint") for r in statuses]).cast("array<bigint>")
+    s = split_in_key_order(known.select("request_id", item.alias("cmd")), ["request_id"], ["cmd.batch_seq"], pieces)
+    per_piece = s.groupBy("request_id", PIECE).agg(F.array_sort(F.collect_list("cmd")).alias("cmds"))
+    per_piece = per_piece.withColumn(
+        "ends", F.transform(every, lambda start: F.aggregate("cmds", start, lambda cur, x: decide(cur, x)[1]))
+    )
+    chain = per_piece.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct(PIECE, "ends"))).alias("ps")).join(
+        current, "request_id"
+    )
+
+    def next_start(acc, p):
+        pos = F.array_position(every, acc["cur"])
+        after = F.when(pos > 0, F.element_at(p["ends"], pos.cast("int"))).otherwise(acc["cur"])
+        entry = F.struct(p[PIECE].alias("piece"), acc["cur"].alias("start"))
+        return F.struct(after.alias("cur"), F.concat(acc["out"], F.array(entry)).alias("out"))
+
+    empty = F.array().cast("array<struct<piece:int,start:bigint>>")
+    chained = F.aggregate("ps", F.struct(F.col("current_status_id").cast("bigint").alias("cur"), empty.alias("out")), next_start)
+    starts = chain.select("request_id", F.inline(chained["out"])).withColumnRenamed("piece", PIECE)
+    return per_piece.join(starts, ["request_id", PIECE]).select("request_id", F.inline(fold(F.col("cmds"), F.col("start"))))
+
+
 def transitions_from_outcomes(t: Tables, outcomes: DataFrame, now: dt.datetime) -> TransitionResult:
     """The command report, the updated requests and the new log rows.
 

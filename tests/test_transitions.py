@@ -11,6 +11,7 @@ from passflow.model import STATUS_COMMAND
 from passflow.operators import workflow
 from passflow.sources.tables import Tables
 from tests.conftest import tables_at
+from tests.compare import rows_of_spark, same_multiset
 from tests.sample import sample_tables
 
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -129,3 +130,36 @@ def test_acceptance_scenario(spark):
     assert req[3].updated_at != NOW.replace(tzinfo=None)
     log = sorted((h.request_id, h.from_status_id, h.to_status_id, h.changed_by_user_id) for h in res.history.collect())
     assert log == [(1, 1, 2, 2), (1, 2, 4, 2), (2, 3, 5, 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fold_in_pieces_matches_whole_fold(spark, folder):
+    t = Tables.at(spark, tables_at(folder))
+    whole = workflow.command_outcomes(t, t.status_command)
+    split = workflow.command_outcomes(t, t.status_command, pieces=16)
+    assert same_multiset(rows_of_spark(whole), rows_of_spark(split))
+
+
+def test_hot_request_folds_in_pieces(spark):
+    # Made-up commands: one request receives hundreds of commands, most of
+    # them refused, with the accepted moves far apart so the status must be
+    # carried from piece to piece.
+    rows = []
+    for i in range(400):
+        if i == 120:
+            rows.append(("REQ-2026-0001", "IN_REVIEW", "user2@example.com", None, None))
+        elif i == 260:
+            rows.append(("REQ-2026-0001", "APPROVED", "user2@example.com", None, None))
+        elif i == 390:
+            rows.append(("REQ-2026-0001", "COMPLETED", "user3@example.com", None, None))
+        elif i % 7 == 0:
+            rows.append(("REQ-2026-0002", "COMPLETED", "user3@example.com", None, None))
+        else:
+            rows.append(("REQ-2026-0001", "APPROVED", "user1@example.com", None, None))
+    t = sample_tables(spark)
+    cmds = commands(spark, rows)
+    split = {r.batch_seq: (r.outcome, r.status_after_id) for r in workflow.command_outcomes(t, cmds, pieces=24).collect()}
+    codes = {1: "CREATED", 2: "IN_REVIEW", 3: "APPROVED", 4: "REJECTED", 5: "COMPLETED", 6: "CANCELLED"}
+    want = sequential_fold(t, cmds)
+    assert {k: (o, codes.get(s)) for k, (o, s) in split.items()} == want
+    assert want[391] == ("ACCEPTED", "COMPLETED")
