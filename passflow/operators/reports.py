@@ -401,8 +401,8 @@ DEFAULT_VISIBILITY = {1: "own", 2: "all", 3: ("APPROVED", "COMPLETED"), 4: "all"
 def visible_requests(t: Tables, viewer_id: int | None, policy: dict | None = None) -> DataFrame:
     """Requests one viewer may see under a role-based policy (a data filter)."""
     policy = DEFAULT_VISIBILITY if policy is None else policy
-    viewer = t.app_user.where(F.col("user_id") == F.lit(viewer_id)).select("role_id").limit(1).collect()
-    rule = policy.get(viewer[0]["role_id"]) if viewer else None
+    viewer = t.app_user.where(F.col("user_id") == F.lit(viewer_id)).agg(F.min("role_id").alias("role_id")).first()
+    rule = policy.get(viewer["role_id"]) if viewer is not None else None
     df = _requests_in_status_any(t, t.pass_request)
     if rule is None:
         df = df.limit(0)

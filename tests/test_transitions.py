@@ -18,7 +18,7 @@ NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def sequential_fold(t: Tables, commands) -> dict[int, tuple[str, str | None]]:
-    """Apply commands one by one in batch_seq order, as a reference."""
+    """Apply commands one by one in batch_seq order, the plain way, to compare with."""
     numbers = defaultdict(list)
     status = {}
     for r in t.pass_request.select("request_id", "request_number", "current_status_id").collect():
