@@ -178,7 +178,7 @@ def approx_top_initiators(t: Tables, min_share: float = 0.01) -> DataFrame:
     total = t.pass_request.count()
     per = t.pass_request.where(F.col("initiator_id").isNotNull()).groupBy("initiator_id").agg(F.count(F.lit(1)).alias("n"))
     if total == 0:
-        return per.limit(0).select("initiator_id", F.lit(0.0).alias("share"))
+        return per.where(F.lit(False)).select("initiator_id", F.lit(0.0).alias("share"))
     return per.where(F.col("n") >= F.lit(min_share * total)).select(
         "initiator_id", (F.col("n") / F.lit(float(total))).alias("share")
     )

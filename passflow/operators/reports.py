@@ -405,7 +405,7 @@ def visible_requests(t: Tables, viewer_id: int | None, policy: dict | None = Non
     rule = policy.get(viewer["role_id"]) if viewer is not None else None
     df = _requests_in_status_any(t, t.pass_request)
     if rule is None:
-        df = df.limit(0)
+        df = df.where(F.lit(False))
     elif rule == "own":
         df = df.where(F.col("initiator_id") == F.lit(viewer_id))
     elif rule != "all":
