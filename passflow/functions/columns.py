@@ -92,10 +92,6 @@ def email_key(email: str | Column) -> Column:
     return F.lower(F.regexp_replace(col(email), r"(?U)^\s+|\s+$", ""))
 
 
-def null_safe_differs(a: str | Column, b: str | Column) -> Column:
-    return ~col(a).eqNullSafe(col(b))
-
-
 def as_text(c: str | Column, kind: str) -> Column:
     """A value as report text: dates 'yyyy-MM-dd', instants in UTC with micros."""
     v = col(c)

@@ -237,10 +237,5 @@ SEED_STATUSES = [
     (6, "CANCELLED", "Cancelled"),
 ]
 
-# Status codes with a meaning in the workflow.
-OPEN_CODES = ("CREATED", "IN_REVIEW", "APPROVED")
-DECISION_CODES = ("APPROVED", "REJECTED")
-FINISHED_CODES = ("COMPLETED", "CANCELLED")
-
 # Upper bound on rows of a dictionary-sized table that may be broadcast.
 DICTIONARY_MAX_ROWS = 10_000

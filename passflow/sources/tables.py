@@ -8,12 +8,10 @@ report only scans the tables and columns it uses.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from passflow.model import DICTIONARIES, SPECS, TableSpec
+from passflow.model import SPECS, TableSpec
 
 
 def table_path(root: str, name: str) -> str:
@@ -74,16 +72,6 @@ class Tables:
         out = Tables(self.spark, merged, self.root)
         return out
 
-    def has(self, name: str) -> bool:
-        return name in self._frames or self.root is not None
 
-    def names(self) -> Iterable[str]:
-        return self._frames.keys()
 
-
-def status_id_of(t: Tables, code: str) -> DataFrame:
-    """One-column frame of the ids holding a status code (normally one row)."""
-    return t.dim("status").where(F.col("status_code") == F.lit(code)).select("status_id")
-
-
-__all__ = ["Tables", "scan_table", "empty_table", "table_path", "status_id_of", "DICTIONARIES"]
+__all__ = ["Tables", "scan_table", "empty_table", "table_path"]
