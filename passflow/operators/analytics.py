@@ -478,3 +478,21 @@ def approver_decision_times(t: Tables, accuracy: int = 10_000) -> DataFrame:
     return agg.select(
         "changed_by_user_id", "decision_month", "decisions", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours")
     )
+
+
+def stage_duration_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
+    """Per status: closed stages, and approximate p50, p90 and p99 hours spent in it.
+
+    A stage runs from a log row to the request's next row; the last row of a
+    request is still open and not counted. The figures help set the status
+    time limits that :func:`sla_breaches` checks.
+    """
+    h = t.request_status_history.select("history_id", "request_id", "to_status_id", "changed_at")
+    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"]).where(F.col("next_changed_at").isNotNull())
+    h = h.join(status_as(t, "to_status_id", "code"), "to_status_id", "left").select(
+        status_code_or_id("to_status_id", "code").alias("status_code"),
+        hours_between("changed_at", "next_changed_at").alias("h"),
+    )
+    q = F.percentile_approx("h", [0.5, 0.9, 0.99], accuracy)
+    agg = h.groupBy("status_code").agg(F.count(F.lit(1)).alias("stages"), q.alias("q"))
+    return agg.select("status_code", "stages", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50_hours", "p90_hours", "p99_hours"])])

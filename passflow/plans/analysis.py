@@ -123,3 +123,7 @@ def open_request_aging(spark: SparkSession, root: str) -> DataFrame:
 
 def approver_decision_times(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approver_decision_times(_tables(spark, root))
+
+
+def stage_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stage_duration_quantiles(_tables(spark, root))

@@ -204,3 +204,24 @@ def test_approver_decision_times_within_bound(t):
             v = getattr(got[key], col)
             exact = exact_quantile(values, q)
             assert abs(v - exact) <= 0.05 * abs(exact) or abs(ordered.index(v) + 1 - math.ceil(q * len(values))) <= 0.01 * len(values) + 1
+
+
+def test_stage_duration_quantiles_within_bound(t):
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("request_id").orderBy("changed_at", "history_id")
+    h = t.request_status_history.withColumn("nxt", F.lead("changed_at").over(w)).where(F.col("nxt").isNotNull())
+    h = h.join(t.status.withColumnRenamed("status_id", "to_status_id"), "to_status_id", "left")
+    groups = defaultdict(list)
+    for r in h.collect():
+        code = r.status_code if r.status_code is not None else str(r.to_status_id)
+        groups[code].append((r.nxt - r.changed_at).total_seconds() / 3600)
+    got = {r.status_code: r for r in analytics.stage_duration_quantiles(t).collect()}
+    assert set(got) == set(groups)
+    for code, values in groups.items():
+        assert got[code].stages == len(values)
+        ordered = sorted(values)
+        for q, col in ((0.5, "p50_hours"), (0.9, "p90_hours"), (0.99, "p99_hours")):
+            v = getattr(got[code], col)
+            exact = exact_quantile(values, q)
+            assert abs(v - exact) <= 0.05 * abs(exact) or abs(ordered.index(v) + 1 - math.ceil(q * len(values))) <= 0.01 * len(values) + 1
