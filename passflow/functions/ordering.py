@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from passflow.session import checkpoint_root
+
 PIECE = "_piece"
 POS = "_pos"
 
@@ -43,13 +45,19 @@ def split_in_key_order(df: DataFrame, key: list[str], order: list[str], pieces:
     every reader must see the one materialised assignment (and a lost
     executor must not redraw it).
     """
-    n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = pieces or _partitions(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     cols = [*key, *order]
     laid = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     laid = laid.withColumn(PIECE, F.spark_partition_id()).withColumn(POS, F.monotonically_increasing_id())
     return laid.checkpoint(eager=True)
 
 
+def _partitions(spark) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def in_piece(key: list[str]) -> Window:
     return Window.partitionBy(*key, PIECE).orderBy(POS)
 

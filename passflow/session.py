@@ -2,25 +2,33 @@
 
 Jobs that write (loads, layouts, stream sinks) put their output under the
 cluster's shared checkpoint folder, ``spark.checkpoint.dir``, in a new
-subfolder per run. The folder is read from the session; this module never
-picks a machine-local one.
+subfolder per run. The folder is read from the session; only a local-mode
+session without one gets a local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting."""
+    """The shared folder named by the session's checkpoint setting.
+
+    On a cluster the setting is required. A local-mode session without one
+    (everything is on one machine anyway) gets a new folder of its own.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder for their output"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables need a shared folder for their output"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="passflow-local-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
