@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from passflow.functions.columns import as_text, cut_to_limit, text_length_over
 from passflow.model import (
+    APP_USER,
     PASS_REQUEST,
     PASS_TYPE,
     REQUEST_STATUS_HISTORY,
@@ -66,30 +67,80 @@ def first_per_key(df: DataFrame, keys: list[str], carry: list[str], order: str =
     return best.select(*keys, "b.*")
 
 
-def load_users(t: Tables, batch: DataFrame, now: dt.datetime) -> LoadResult:
+def insert_ignore(target: DataFrame, batch: DataFrame, keys: list[str], carry: list[str], order: str = "batch_seq") -> DataFrame:
+    """Rows of ``batch`` to insert when a key clash keeps the existing row.
+
+    A key already stored wins over the batch; within the batch, the first row
+    in ``order`` wins. Returns one row per new key: keys, ``order`` and
+    ``carry`` columns.
+    """
+    fresh = batch.join(target.select(*keys).distinct(), keys, "left_anti")
+    return first_per_key(fresh, keys, carry, order)
+
+
+def assign_ids(rows: DataFrame, target: DataFrame, id_col: str, order: str = "batch_seq") -> DataFrame:
+    """Give new rows ids above every id of ``target``, rising with ``order``.
+
+    ``max(id) + order`` needs one aggregate of the target and no sort or
+    single-task numbering; ``order`` must be unique among the rows.
+    """
+    return rows.withColumn(id_col, F.lit(max_id(target, id_col)) + F.col(order))
+
+
+def apply_defaults(batch: DataFrame, spec, now: dt.datetime) -> DataFrame:
+    """Add the declared columns a batch omits, with their defaults.
+
+    ``is_active`` defaults to true and the creation, update and change times
+    to ``now``; any other omitted column is null. A column the batch has keeps
+    its values, explicit nulls included.
+    """
+    defaults = {
+        "is_active": F.lit(True),
+        "created_at": F.lit(now).cast("timestamp"),
+        "updated_at": F.lit(now).cast("timestamp"),
+        "changed_at": F.lit(now).cast("timestamp"),
+    }
+    for name, dtype in spec.columns:
+        if name not in batch.columns:
+            batch = batch.withColumn(name, defaults.get(name, F.lit(None)).cast(dtype))
+    return batch
+
+
+class BatchRefused(ValueError):
+    """A strict load met at least one violation and loaded nothing."""
+
+
+def validate_batch(batch: DataFrame, violations: DataFrame, mode: str = "quarantine") -> DataFrame:
+    """The rows of ``batch`` that may load, given its violations.
+
+    ``strict`` refuses the whole batch when any violation exists, as one
+    transaction would; ``quarantine`` passes on every row without a
+    violation (the violations are kept by the caller).
+    """
+    if mode == "strict":
+        if not violations.isEmpty():
+            raise BatchRefused("the batch has rule violations; nothing was loaded")
+        return batch
+    if mode != "quarantine":
+        raise ValueError(f"unknown mode {mode!r}")
+    return batch.join(violations.select("batch_seq").distinct(), "batch_seq", "left_anti")
+
+
+def load_users(t: Tables, batch: DataFrame, now: dt.datetime, mode: str = "quarantine") -> LoadResult:
     """Insert intake users whose exact email is new.
 
     Rows resolve their role by exact name (unresolved rows are dropped);
     refused rows (missing fields, names over 150 characters) are quarantined.
-    Per new email the first valid row in batch_seq order is inserted.
+    Per new email the first valid row in batch_seq order is inserted, with
+    ``is_active`` and ``created_at`` defaulted.
     """
     quarantine = validate_user_batch(t, batch)
-    b = one_row_per_delivery(batch).join(roles_by_name(t), "role_name")
-    valid = b.where(
-        F.col("full_name").isNotNull() & F.col("email").isNotNull() & ~text_length_over("full_name", 150)
-        & ~text_length_over("email", 255)
-    )
-    fresh = valid.join(t.app_user.select("email"), "email", "left_anti")
-    first = first_per_key(fresh, ["email"], ["full_name", "role_id"])
-    base = max_id(t.app_user, "user_id")
-    inserted = first.select(
-        (F.lit(base) + F.col("batch_seq")).alias("user_id"),
-        cut_to_limit("full_name", 150).alias("full_name"),
-        "email",
-        "role_id",
-        F.lit(True).alias("is_active"),
-        F.lit(now).cast("timestamp").alias("created_at"),
-    )
+    b = one_row_per_delivery(batch)
+    refused = quarantine.where(F.col("rule") != "UNRESOLVED")
+    valid = validate_batch(b, refused, mode).join(roles_by_name(t), "role_name")
+    first = insert_ignore(t.app_user, valid, ["email"], ["full_name", "role_id"])
+    rows = first.select("batch_seq", cut_to_limit("full_name", 150).alias("full_name"), "email", "role_id")
+    inserted = apply_defaults(assign_ids(rows, t.app_user, "user_id"), APP_USER, now).select(*APP_USER.column_names)
     return LoadResult(inserted, quarantine)
 
 
@@ -97,15 +148,17 @@ REQUEST_VALUES = ["request_number", "pass_type_id", "initiator_id", "current_sta
                   "visitor_document", "visit_date", "comment", "rejection_reason", "created_at", "updated_at"]
 
 
-def load_requests(t: Tables, batch: DataFrame) -> LoadResult:
-    """Insert intake requests whose number is new; timestamps are kept, no log is written."""
+def load_requests(t: Tables, batch: DataFrame, mode: str = "quarantine") -> LoadResult:
+    """Insert intake requests whose number is new; timestamps are kept, no log is written.
+
+    A row with any violation (which includes every unresolved name, email or
+    code) is not inserted; per new number the first passing row wins.
+    """
     quarantine = validate_request_batch(t, batch)
-    b, flags = request_batch_flags(t, one_row_per_delivery(batch))
-    ok = b.where(~F.greatest(*[c for c, _, _ in flags]))
-    fresh = ok.join(t.pass_request.select("request_number"), "request_number", "left_anti")
-    first = first_per_key(fresh, ["request_number"], [c for c in REQUEST_VALUES if c != "request_number"])
-    base = max_id(t.pass_request, "request_id")
-    inserted = first.select((F.lit(base) + F.col("batch_seq")).alias("request_id"), *REQUEST_VALUES)
+    resolved, _ = request_batch_flags(t, one_row_per_delivery(batch))
+    ok = validate_batch(resolved, quarantine, mode)
+    first = insert_ignore(t.pass_request, ok, ["request_number"], [c for c in REQUEST_VALUES if c != "request_number"])
+    inserted = assign_ids(first, t.pass_request, "request_id")
     return LoadResult(inserted.select(*PASS_REQUEST.column_names), quarantine)
 
 
@@ -135,12 +188,8 @@ def append_history(t: Tables, batch: DataFrame, logged: DataFrame | None = None)
     left as they are.
     """
     logged = t.request_status_history if logged is None else logged
-    fresh = resolve_history_batch(t, batch).join(logged.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
-    first = first_per_key(fresh, HISTORY_KEY, ["from_status_id", "changed_by_user_id", "comment"])
-    base = max_id(t.request_status_history, "history_id")
-    inserted = first.select((F.lit(base) + F.col("batch_seq")).alias("history_id"), *[
-        c for c in REQUEST_STATUS_HISTORY.column_names if c != "history_id"
-    ])
+    first = insert_ignore(logged, resolve_history_batch(t, batch), HISTORY_KEY, ["from_status_id", "changed_by_user_id", "comment"])
+    inserted = assign_ids(first, t.request_status_history, "history_id").select(*REQUEST_STATUS_HISTORY.column_names)
     return LoadResult(inserted, validate_history_batch(t, batch))
 
 
