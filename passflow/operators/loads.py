@@ -453,3 +453,30 @@ def seed_rows(t: Tables) -> dict[str, DataFrame]:
         out[spec.name] = seed.select(*spec.column_names)
     return out
 
+
+
+def snapshot_diff(
+    before: DataFrame, after: DataFrame, key: str, fields: list[tuple[str, str]], now: dt.datetime
+) -> DataFrame:
+    """Field-level differences between two versions of a table, by key.
+
+    A key only in ``after`` is an INSERT, only in ``before`` a DELETE, in
+    both an UPDATE; each field whose values differ (null-safe) gives one row
+    of old and new text. ``fields`` pairs column names with their kind
+    (``string``, ``date`` or ``timestamp``). This compares whole versions
+    with a full outer join; when the change is known (an edit batch),
+    :func:`field_audit` derives the same rows from the changed rows alone.
+    """
+    old = before.select(key, *[F.col(f).alias(f"old_{f}") for f, _ in fields], F.lit(True).alias("_before"))
+    new = after.select(key, *[F.col(f).alias(f"new_{f}") for f, _ in fields], F.lit(True).alias("_after"))
+    both = old.join(new, key, "full_outer")
+    operation = F.when(F.col("_before").isNull(), "INSERT").when(F.col("_after").isNull(), "DELETE").otherwise("UPDATE")
+    items = [
+        F.when(
+            ~F.col(f"old_{f}").eqNullSafe(F.col(f"new_{f}")),
+            F.struct(F.lit(f).alias("field"), as_text(f"old_{f}", kind).alias("old_value"), as_text(f"new_{f}", kind).alias("new_value")),
+        )
+        for f, kind in fields
+    ]
+    changed = both.select(key, operation.alias("operation"), F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("d"))
+    return changed.select(key, "operation", "d.*", F.lit(now).cast("timestamp").alias("changed_at"))

@@ -83,3 +83,24 @@ def test_assign_ids_rise_above_the_stored_ones(spark):
     rows = spark.createDataFrame([(5,), (9,)], "batch_seq long")
     top = t.app_user.agg(F.max("user_id")).first()[0]
     assert [r.user_id for r in loads.assign_ids(rows, t.app_user, "user_id").orderBy("batch_seq").collect()] == [top + 5, top + 9]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_diff_of_an_edit_batch_equals_the_field_audit(spark, folder):
+    from tests.compare import rows_of_spark, same_multiset
+
+    t = Tables.at(spark, tables_at(folder)).replace(
+        pass_request=Tables.at(spark, tables_at(folder)).pass_request.dropDuplicates(["request_id"])
+    )
+    after = loads.update_requests(t, t.request_edit, NOW).table
+    fields = [*loads.EDITABLE, ("updated_at", "timestamp")]
+    diff = loads.snapshot_diff(t.pass_request, after, "request_id", fields, NOW)
+    assert diff.where(F.col("operation") != "UPDATE").count() == 0
+    assert same_multiset(rows_of_spark(diff), rows_of_spark(loads.field_audit(t, t.request_edit, NOW)))
+
+
+def test_snapshot_diff_reports_inserts_and_deletes(spark):
+    before = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    after = spark.createDataFrame([(2, "c"), (3, "d")], "id long, v string")
+    rows = sorted((r.id, r.operation, r.old_value, r.new_value) for r in loads.snapshot_diff(before, after, "id", [("v", "string")], NOW).collect())
+    assert rows == [(1, "DELETE", "a", None), (2, "UPDATE", "b", "c"), (3, "INSERT", None, "d")]
