@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import pkgutil
 import sys
 
@@ -21,11 +22,14 @@ from passflow.session import build_session
 
 
 def jobs() -> dict:
+    """Every job of the plans modules: public functions of exactly (spark, root)."""
     found = {}
     for m in pkgutil.iter_modules(passflow.plans.__path__):
         mod = importlib.import_module(f"passflow.plans.{m.name}")
         for name, f in vars(mod).items():
-            if callable(f) and not name.startswith("_") and getattr(f, "__module__", "") == mod.__name__:
+            if not (inspect.isfunction(f) and not name.startswith("_") and f.__module__ == mod.__name__):
+                continue
+            if list(inspect.signature(f).parameters) == ["spark", "root"]:
                 found.setdefault(name, f)
     return found
 
