@@ -51,6 +51,18 @@ def ids_matching(df: DataFrame, id_col: str, what: str) -> list:
     return [r[0] for r in rows]
 
 
+def on_visit_date(requests: DataFrame, visit_date: dt.date) -> DataFrame:
+    """Requests for one visit date.
+
+    On the month-partitioned layout (a ``visit_month`` column) the matching
+    month is added as a predicate, so the scan reads one partition folder.
+    """
+    out = requests.where(F.col("visit_date") == F.lit(visit_date))
+    if "visit_month" in requests.columns:
+        out = out.where(F.col("visit_month") == F.lit(visit_date.strftime("%Y-%m")))
+    return out
+
+
 def _with_request_dims(t: Tables, requests: DataFrame) -> DataFrame:
     """Inner joins of requests to pass type, current status and initiator."""
     return (
@@ -88,7 +100,7 @@ def search_requests(
     """The request list under any mix of optional, exactly matched filters."""
     requests = t.pass_request
     if visit_date is not None:
-        requests = requests.where(F.col("visit_date") == F.lit(visit_date))
+        requests = on_visit_date(requests, visit_date)
     if initiator_email is not None:
         users = t.app_user.where(F.col("email") == F.lit(initiator_email))
         ids = ids_matching(users, "user_id", "users with one email")
@@ -218,8 +230,7 @@ def _requests_in_status_any(t: Tables, requests: DataFrame) -> DataFrame:
 
 def requests_by_visit_date(t: Tables, visit_date: dt.date) -> DataFrame:
     """All requests for one visit date, in any status."""
-    requests = t.pass_request.where(F.col("visit_date") == F.lit(visit_date))
-    df = _with_request_dims(t, requests)
+    df = _with_request_dims(t, on_visit_date(t.pass_request, visit_date))
     return df.orderBy("request_number", "request_id").select(
         "request_id",
         "request_number",
@@ -420,8 +431,7 @@ def first_user_with_role(t: Tables, role_id: int) -> int | None:
 
 def daily_gate_list(t: Tables, visit_date: dt.date) -> DataFrame:
     """Approved passes expected at the gate on one visit date."""
-    requests = t.pass_request.where(F.col("visit_date") == F.lit(visit_date))
-    df = _requests_in_status(t, ("APPROVED",), requests).join(pass_type_names(t), "pass_type_id")
+    df = _requests_in_status(t, ("APPROVED",), on_visit_date(t.pass_request, visit_date)).join(pass_type_names(t), "pass_type_id")
     return df.orderBy("visitor_full_name", "request_id").select(
         "request_id", "request_number", "visitor_full_name", "visitor_document", "pass_type_name"
     )

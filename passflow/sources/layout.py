@@ -59,3 +59,23 @@ def layout_counts(spark: SparkSession, request_path: str, history_path: str) ->
     return r.select(F.lit("pass_request").alias("table_name"), "layout_month", F.col("count").alias("row_count")).unionByName(
         h.select(F.lit("request_status_history").alias("table_name"), "layout_month", F.col("count").alias("row_count"))
     )
+
+
+def laid_out_tables(spark: SparkSession, root: str, layout_root: str):
+    """A table bundle whose requests and history are read from written layouts.
+
+    The other tables come from ``root``. Requests carry ``visit_month`` and
+    history ``change_month``, which reports use for partition pruning.
+    """
+    from passflow.sources.tables import Tables
+
+    return Tables(
+        spark,
+        {
+            "pass_request": read_layout(spark, f"{layout_root}/pass_request", PASS_REQUEST, REQUEST_MONTH),
+            "request_status_history": read_layout(
+                spark, f"{layout_root}/request_status_history", REQUEST_STATUS_HISTORY, HISTORY_MONTH
+            ),
+        },
+        root,
+    )

@@ -128,3 +128,22 @@ def test_count_by_status_sums_to_requests_with_known_status(spark):
     total = sum(r.request_count for r in reports.count_by_status(t).collect())
     known = t.pass_request.join(t.status.withColumnRenamed("status_id", "current_status_id"), "current_status_id").count()
     assert total == known
+
+
+def test_reports_on_the_layout_prune_to_one_month(spark):
+    import datetime as dt
+
+    from passflow.operators import reports
+
+    root = tables_at("sf0.01")
+    out = tempfile.mkdtemp(prefix="passflow-layout-")
+    t = Tables.at(spark, root)
+    layout.write_request_layout(t.pass_request, f"{out}/pass_request")
+    layout.write_history_layout(t.request_status_history, f"{out}/request_status_history")
+    laid = layout.laid_out_tables(spark, root, out)
+    day = dt.date(2026, 6, 15)
+    got = reports.requests_by_visit_date(laid, day)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(visit_month" in plan and "(visit_month" in plan and "= 2026-06)" in plan
+    assert rows_of_spark(got) == rows_of_spark(reports.requests_by_visit_date(t, day))
+    assert same_multiset(rows_of_spark(reports.daily_gate_list(laid, day)), rows_of_spark(reports.daily_gate_list(t, day)))
