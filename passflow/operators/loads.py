@@ -1,12 +1,13 @@
 """Loads and mutations of the stored tables.
 
-Parquet files are not updated in place. Each operation returns the rows it
-adds or the new version of a table as a DataFrame; the jobs in
-:mod:`passflow.plans.changes` write that version to a new folder. Keys of
-inserted rows come from ``max(existing id) + batch_seq``: unique, above every
-stored id and rising with arrival, with no global sort or single-task
-numbering. Ties inside a batch ("the first row in batch_seq order wins") are
-settled with a min over a struct led by batch_seq, which combines map-side.
+Parquet files are not updated in place. A load returns the rows it adds,
+which the jobs append to the table as new part files; a mutation (edits,
+merges, purges, compaction) returns a new version of the table, which the
+jobs write to a new folder. Keys of inserted rows come from
+``max(existing id) + batch_seq``: unique, above every stored id and rising
+with arrival, with no global sort or single-task numbering. Ties inside a
+batch ("the first row in batch_seq order wins") are settled with a min over a
+struct led by batch_seq, which combines map-side.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def insert_ignore(target: DataFrame, batch: DataFrame, keys: list[str], carry: l
     in ``order`` wins. Returns one row per new key: keys, ``order`` and
     ``carry`` columns.
     """
-    fresh = batch.join(target.select(*keys).distinct(), keys, "left_anti")
+    fresh = batch.join(target.select(*keys), keys, "left_anti")
     return first_per_key(fresh, keys, carry, order)
 
 

@@ -208,16 +208,12 @@ def transitions_from_outcomes(t: Tables, outcomes: DataFrame, now: dt.datetime)
     )
     r = t.pass_request.join(last, "request_id", "left")
     moved = F.col("new_status_id").isNotNull()
-    to_rejected = F.col("to_rejected")
-    requests = r.select(
-        *[
-            F.when(moved, F.col("new_status_id")).otherwise(F.col(n)).alias(n) if n == "current_status_id"
-            else F.when(moved & to_rejected, F.col("new_reason")).otherwise(F.col(n)).alias(n) if n == "rejection_reason"
-            else F.when(moved, now_ts).otherwise(F.col(n)).alias(n) if n == "updated_at"
-            else F.col(n)
-            for n in t.pass_request.columns
-        ]
-    )
+    changed = {
+        "current_status_id": F.when(moved, F.col("new_status_id")).otherwise(F.col("current_status_id")),
+        "rejection_reason": F.when(moved & F.col("to_rejected"), F.col("new_reason")).otherwise(F.col("rejection_reason")),
+        "updated_at": F.when(moved, now_ts).otherwise(F.col("updated_at")),
+    }
+    requests = r.select(*[changed[n].alias(n) if n in changed else F.col(n) for n in t.pass_request.columns])
     return TransitionResult(report, requests, history)
 
 
