@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
@@ -20,10 +21,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster the setting is required. A local-mode session without one
     (everything is on one machine anyway) gets a new folder of its own.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is not None:
+        root = sc.getCheckpointDir() or root
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; jobs that write tables need a shared folder for their output"
             )
@@ -32,6 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+
+
 def new_work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/passflow/{job}-{uuid.uuid4().hex}"
