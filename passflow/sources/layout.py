@@ -8,7 +8,9 @@ A Parquet folder has no index, so each access path becomes a layout instead:
   a status filter; request numbers get Parquet bloom filters for card
   lookups;
 - history is partitioned by the UTC month of the change and sorted by
-  request and change time, so one request's log sits in few row groups.
+  request and change time, so one request's log sits in few row groups;
+- users are sorted by email with an email bloom filter, for the lookups of
+  one initiator by email.
 
 Files are cut by range partitioning on the partition and sort keys, which
 spreads a busy month over many files instead of one task.
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passflow.functions.columns import month_text, utc_month
-from passflow.model import PASS_REQUEST, REQUEST_STATUS_HISTORY, TableSpec
+from passflow.model import APP_USER, PASS_REQUEST, REQUEST_STATUS_HISTORY, TableSpec
 
 REQUEST_MONTH = "visit_month"
 HISTORY_MONTH = "change_month"
@@ -44,6 +46,16 @@ def write_history_layout(history: DataFrame, path: str) -> None:
     _write_sorted(df, path, HISTORY_MONTH, ["request_id", "changed_at", "history_id"], [])
 
 
+def write_user_layout(users: DataFrame, path: str) -> None:
+    """Write users sorted by email with an email bloom filter, for lookups by email.
+
+    Users are not partitioned: no query filters them by a coarse key, and an
+    email lookup is served by row-group statistics and the bloom filter.
+    """
+    laid = users.repartitionByRange("email").sortWithinPartitions("email")
+    laid.write.mode("errorifexists").option("parquet.bloom.filter.enabled#email", "true").parquet(path)
+
+
 def read_layout(spark: SparkSession, path: str, spec: TableSpec, month: str) -> DataFrame:
     """Read a laid-out table back: its columns, plus the month partition as text."""
     schema = spec.schema.add(month, "string")
@@ -61,21 +73,21 @@ def layout_counts(spark: SparkSession, request_path: str, history_path: str) ->
     )
 
 
-def laid_out_tables(spark: SparkSession, root: str, layout_root: str):
-    """A table bundle whose requests and history are read from written layouts.
+def laid_out_tables(spark: SparkSession, root: str, layout_root: str, with_users: bool = False):
+    """A table bundle whose requests and history (and users, if laid out) are
+    read from written layouts.
 
     The other tables come from ``root``. Requests carry ``visit_month`` and
     history ``change_month``, which reports use for partition pruning.
     """
     from passflow.sources.tables import Tables
 
-    return Tables(
-        spark,
-        {
-            "pass_request": read_layout(spark, f"{layout_root}/pass_request", PASS_REQUEST, REQUEST_MONTH),
-            "request_status_history": read_layout(
-                spark, f"{layout_root}/request_status_history", REQUEST_STATUS_HISTORY, HISTORY_MONTH
-            ),
-        },
-        root,
-    )
+    frames = {
+        "pass_request": read_layout(spark, f"{layout_root}/pass_request", PASS_REQUEST, REQUEST_MONTH),
+        "request_status_history": read_layout(
+            spark, f"{layout_root}/request_status_history", REQUEST_STATUS_HISTORY, HISTORY_MONTH
+        ),
+    }
+    if with_users:
+        frames["app_user"] = spark.read.schema(APP_USER.schema).parquet(f"{layout_root}/app_user")
+    return Tables(spark, frames, root)

@@ -147,3 +147,19 @@ def test_reports_on_the_layout_prune_to_one_month(spark):
     assert "PartitionFilters: [isnotnull(visit_month" in plan and "(visit_month" in plan and "= 2026-06)" in plan
     assert rows_of_spark(got) == rows_of_spark(reports.requests_by_visit_date(t, day))
     assert same_multiset(rows_of_spark(reports.daily_gate_list(laid, day)), rows_of_spark(reports.daily_gate_list(t, day)))
+
+
+def test_email_lookups_on_the_user_layout(spark):
+    from passflow.operators import reports
+
+    root = tables_at("sf0.01")
+    out = tempfile.mkdtemp(prefix="passflow-layout-")
+    t = Tables.at(spark, root)
+    layout.write_request_layout(t.pass_request, f"{out}/pass_request")
+    layout.write_history_layout(t.request_status_history, f"{out}/request_status_history")
+    layout.write_user_layout(t.app_user, f"{out}/app_user")
+    laid = layout.laid_out_tables(spark, root, out, with_users=True)
+    users = laid.app_user.where(F.col("email") == "front.desk@corp-alpha.example")
+    assert "EqualTo(email,front.desk@corp-alpha.example)" in users._jdf.queryExecution().executedPlan().toString()
+    got = reports.requests_by_initiator(laid, "front.desk@corp-alpha.example")
+    assert rows_of_spark(got) == rows_of_spark(reports.requests_by_initiator(t, "front.desk@corp-alpha.example"))
