@@ -346,6 +346,7 @@ def preview_requests(t: Tables, n: int = 10) -> DataFrame:
 
 
 def status_dictionary(t: Tables) -> DataFrame:
+    """The whole status dictionary, by id."""
     return t.status.orderBy("status_id")
 
 
