@@ -36,7 +36,7 @@ class WordTokenizer:
 
     def ids(self, text: str) -> np.ndarray:
         words = SPLIT_WORDS.findall(text) if SEPARATORS.search(text) else text.split()
-        new = list(set(words) - self.known.keys())
+        new = [word for word in set(words) if word not in self.known]
         if len(self.known) + len(new) > self.most_words:
             self.known, new = {}, list(set(words))
         for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
