@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from passflow.llm.shared import bound_batches
 from passflow.llm.words import word_bounds, word_hashes, words_in_repeated_windows
 
 #: (bytes of UTF-8 from which it holds, least ratio, most). Below the first no ratio rejects a text.
@@ -72,6 +73,7 @@ def judge_texts(docs: DataFrame, bands: Sequence[tuple[int, float, float]] = BAN
     replaced. A null text counts as empty and fails. Rows are judged one by
     one, so repeated rows get equal results and an empty table gives no rows.
     """
+    bound_batches(docs)
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 

@@ -16,6 +16,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from passflow.llm.shared import bound_batches
+
 #: Elements whose content isn't text for readers.
 SILENT = {"script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "audio", "video", "head", "title"}
 #: Elements around an article rather than in it.
@@ -140,6 +142,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined by one. A null or empty page, or one without text, has an empty
     text. Repeated rows give equal results, an empty table none.
     """
+    bound_batches(pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passflow.llm.shared import stored
+from passflow.llm.shared import bound_batches, stored
 from passflow.llm.words import WORD_STEP, mix, repeats_before, window_hashes, word_hashes
 
 SKETCH_SCHEMA = "text_id binary, n_kmers long, sketches array<long>"
@@ -168,6 +168,7 @@ def near_duplicates(
     other. Texts of under ``k`` words are only linked if their words are
     equal. An empty table gives no rows; other columns play no part.
     """
+    bound_batches(docs)
     members = stored(docs.select("doc_id", _text_id().alias("text_id")), "members")
     texts = docs.select(_text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
     one_of_each = stored(texts.mapInArrow(_sketch(k, sketches, picks), SKETCH_SCHEMA), "sketches").dropDuplicates(["text_id"])

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from passflow.llm.shared import bound_batches
 from passflow.llm.tokens import byte_tokenizer
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -133,6 +134,7 @@ def pack_documents(
     at a time, so nothing is shuffled. All sequences are full, but for a few at
     a task's end whose lengths are powers of two.
     """
+    bound_batches(docs)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_tokenizer(tokenizer).encode_ordinary

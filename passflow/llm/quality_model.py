@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passflow.llm.shared import bound_batches
 from passflow.llm.compression_rules import text_counts
 from passflow.llm.words import word_bounds, word_hashes
 
@@ -97,6 +98,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """doc_id and the statistics of each text; null counts as empty."""
+    bound_batches(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,6 +151,7 @@ def score_quality(measured: DataFrame, model: QuadraticDiscriminant, least: floa
 
 def keep_good(docs: DataFrame, model: QuadraticDiscriminant, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``least``, with all their columns. A null text counts as empty."""
+    bound_batches(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

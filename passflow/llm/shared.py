@@ -15,6 +15,17 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(df: DataFrame, rows: int = 500) -> None:
+    """Have texts handed to Python in batches of at most ``rows``.
+
+    Spark's default of 10,000 suits numbers. That many whole texts, held by
+    the executor and its workers at once, take much of their memory.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= rows:
+        df.sparkSession.conf.set(setting, str(rows))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """The rows, written once to the cluster's shared folder and read back.
 

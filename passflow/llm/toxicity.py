@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passflow.llm.quality_model import held_out
-from passflow.llm.shared import stored
+from passflow.llm.shared import bound_batches, stored
 
 #: Letters that a digit or symbol may stand for.
 STANDS_FOR = {
@@ -44,6 +44,7 @@ def _codes(text: str) -> np.ndarray:
 
 def count_trigrams(docs: DataFrame) -> np.ndarray:
     """How often each three characters follow each other in all texts, as SYMBOLS**3 counts."""
+    bound_batches(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS**3, np.int64)
@@ -206,6 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, least: float = 0.3) ->
     Repeated rows get equal scores, an empty table gives none, and other
     columns play no part.
     """
+    bound_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
