@@ -254,9 +254,9 @@ def avg_processing_hours(t: Tables) -> DataFrame:
     s, n = F.col("s"), F.col("n")
     half = n * F.lit(18_000_000).cast("decimal(38,0)")
     unit = n * F.lit(36_000_000).cast("decimal(38,0)")
-    hundredths = F.floor((F.abs(s) + half) / unit) * F.signum(s)
-    value = F.when(n > 0, (hundredths / F.lit(100.0)).cast("double"))
-    return agg.select(value.alias("avg_processing_hours"))
+    whole = agg.select(n.alias("n"), s.alias("s"), (F.abs(s) + half).alias("dividend"), unit.alias("unit"))
+    hundredths = F.when(F.col("n") > 0, F.expr("dividend div unit") * F.signum("s"))
+    return whole.select((hundredths / F.lit(100.0)).cast("double").alias("avg_processing_hours"))
 
 
 def count_by_initiator(t: Tables) -> DataFrame:

@@ -41,7 +41,7 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     assert same_multiset(one, many)
 
 
-NUMBERS = ["REQ-2026-0001", "REQ-2026-0002", "REQ-2026-0003", "REQ-2026-0004", "REQ-2026-0099"]
+NUMBERS = ["REQ-2025-0000000731", "REQ-2025-0000000732", "REQ-2025-0000000733", "REQ-2025-0000000734", "REQ-2025-0000000799"]
 CODES = ["CREATED", "IN_REVIEW", "APPROVED", "REJECTED", "COMPLETED", "CANCELLED", "ISSUED"]
 ACTORS = [f"user{n}@example.com" for n in range(1, 5)] + ["ghost@example.com"]
 REASONS = [None, "", "   ", "\t", "No escort"]

@@ -97,16 +97,16 @@ def test_acceptance_scenario(spark):
     cmds = commands(
         spark,
         [
-            ("REQ-2026-0001", "IN_REVIEW", "user2@example.com", "take it", None),
-            ("REQ-2026-0001", "APPROVED", "user1@example.com", "initiator tries", None),
-            ("REQ-2026-0001", "COMPLETED", "user3@example.com", "too early", None),
-            ("REQ-2026-0001", "REJECTED", "user2@example.com", "no reason", "   "),
-            ("REQ-2026-0001", "REJECTED", "user2@example.com", "tab reason", "\t"),
-            ("REQ-2026-0009", "IN_REVIEW", "user2@example.com", None, None),
-            ("REQ-2026-0002", "COMPLETED", "nobody@example.com", None, None),
-            ("REQ-2026-0002", "ISSUED", "user3@example.com", None, None),
-            ("REQ-2026-0004", "CANCELLED", "user1@example.com", None, None),
-            ("REQ-2026-0002", "COMPLETED", "user3@example.com", "issued", None),
+            ("REQ-2025-0000000731", "IN_REVIEW", "user2@example.com", "take it", None),
+            ("REQ-2025-0000000731", "APPROVED", "user1@example.com", "initiator tries", None),
+            ("REQ-2025-0000000731", "COMPLETED", "user3@example.com", "too early", None),
+            ("REQ-2025-0000000731", "REJECTED", "user2@example.com", "no reason", "   "),
+            ("REQ-2025-0000000731", "REJECTED", "user2@example.com", "tab reason", "\t"),
+            ("REQ-2025-0000000739", "IN_REVIEW", "user2@example.com", None, None),
+            ("REQ-2025-0000000732", "COMPLETED", "nobody@example.com", None, None),
+            ("REQ-2025-0000000732", "ISSUED", "user3@example.com", None, None),
+            ("REQ-2025-0000000734", "CANCELLED", "user1@example.com", None, None),
+            ("REQ-2025-0000000732", "COMPLETED", "user3@example.com", "issued", None),
         ],
     )
     res = workflow.apply_transitions(t, cmds, NOW)
@@ -147,15 +147,15 @@ def test_hot_request_folds_in_pieces(spark):
     rows = []
     for i in range(400):
         if i == 120:
-            rows.append(("REQ-2026-0001", "IN_REVIEW", "user2@example.com", None, None))
+            rows.append(("REQ-2025-0000000731", "IN_REVIEW", "user2@example.com", None, None))
         elif i == 260:
-            rows.append(("REQ-2026-0001", "APPROVED", "user2@example.com", None, None))
+            rows.append(("REQ-2025-0000000731", "APPROVED", "user2@example.com", None, None))
         elif i == 390:
-            rows.append(("REQ-2026-0001", "COMPLETED", "user3@example.com", None, None))
+            rows.append(("REQ-2025-0000000731", "COMPLETED", "user3@example.com", None, None))
         elif i % 7 == 0:
-            rows.append(("REQ-2026-0002", "COMPLETED", "user3@example.com", None, None))
+            rows.append(("REQ-2025-0000000732", "COMPLETED", "user3@example.com", None, None))
         else:
-            rows.append(("REQ-2026-0001", "APPROVED", "user1@example.com", None, None))
+            rows.append(("REQ-2025-0000000731", "APPROVED", "user1@example.com", None, None))
     t = sample_tables(spark)
     cmds = commands(spark, rows)
     split = {r.batch_seq: (r.outcome, r.status_after_id) for r in workflow.command_outcomes(t, cmds, pieces=24).collect()}
