@@ -92,7 +92,7 @@ def nearest_neighbours(
     k: int = 10,
     trees: int = 12,
     sample_size: int = 20_000,
-    leaf_size: int = 64,
+    leaf_size: int = 200,
     searched: float = 1.5,
     most_per_task: int = 20_000,
     seed: int = 7,
@@ -162,7 +162,8 @@ def nearest_neighbours(
     # Leaves above the size that one task takes are dealt out over several, and their queries go to all of them.
     parts = placed.groupBy("tree", "leaf").agg(F.ceil(F.count(F.lit(1)) / most_per_task).cast("int").alias("parts"))
     placed = placed.join(parts, ["tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).drop("parts")
-    routed = routed.join(parts.toDF("tree", "leaf", "copies"), ["tree", "leaf"])
+    # A merge join: Spark takes the routes for as small as the queries, and would broadcast them.
+    routed = routed.hint("merge").join(parts.toDF("tree", "leaf", "copies"), ["tree", "leaf"])
     routed = routed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
     keys = ["tree", "leaf", "part"]
     found = placed.groupBy(*keys).cogroup(routed.groupBy(*keys)).applyInPandas(rank, "query_id long, vec_id long, score double")
