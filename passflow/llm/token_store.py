@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passflow.llm.shared import with_start
+from passflow.llm.shared import bound_batches, with_start
 from passflow.llm.tokens import word_tokenizer
 
 #: Bits between two running counts.
@@ -138,10 +138,11 @@ def _shards(tokenizer: str, end_id: int, shard_tokens: int):
             values = [part, shard, m.n, doc_ids, [len(t) for t in texts], m.zeros, [p.tobytes() for p in m.planes], [r.tobytes() for r in m.ranks]]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, SHARD_TYPES.values())], list(SHARD_TYPES))
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                doc_ids.append(doc_id.as_py())
-                texts.append(np.concatenate([encoder.ids(text.as_py() or ""), end]))
+        for part_of in (b.slice(i, 50) for b in batches for i in range(0, b.num_rows, 50)):
+            encoded = encoder.ids([t or "" for t in part_of.column("text").to_pylist()])
+            for doc_id, ids in zip(part_of.column("doc_id").to_pylist(), encoded):
+                doc_ids.append(doc_id)
+                texts.append(np.concatenate([ids, end]))
                 size += len(texts[-1])
                 if size >= shard_tokens:
                     yield row()
@@ -159,6 +160,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shar
     Rows with equal doc_id stand side by side. An empty table gives a table
     without shards. ``folder`` must not exist.
     """
+    bound_batches(docs)
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(_shards(tokenizer, end_id, shard_tokens), SHARD_SCHEMA)
     shards.write.option("compression", "zstd").parquet(folder)

@@ -7,6 +7,7 @@ worker process loads a file once.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -18,6 +19,11 @@ SPLIT_WORDS = re.compile("[^\\t-\\r " + "".join(map(chr, SPACES)) + "]+")
 #: Control characters that str.split() takes for white space and Unicode doesn't.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
+#: Marks that stand after words, apart from the apostrophe, which can join on to letters.
+MARKS = ".,;:!?*#%&$)\""
+#: Its lower case depends on its place in Python, but not in tokenizers.
+SIGMA = "\u03a3"
+
 
 class WordTokenizer:
     """A tokenizer that drops white space, with the ids of the words seen last.
@@ -26,22 +32,38 @@ class WordTokenizer:
     its words in a row, and a word is only encoded when it is new.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> np.ndarray:
-        words = SPLIT_WORDS.findall(text) if SEPARATORS.search(text) else text.split()
-        new = [word for word in set(words) if word not in self.known]
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. New words of all the texts are encoded together."""
+        split = [SPLIT_WORDS.findall(t) if SEPARATORS.search(t) else t.split() for t in texts]
+        new = {word for words in split for word in words if word not in self.known}
         if len(self.known) + len(new) > self.most_words:
-            self.known, new = {}, list(set(words))
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            self.known, new = {}, {word for words in split for word in words}
+        self._learn(new)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode words. Those that differ in case or in marks at their end share the ids of their letters."""
+        parts: dict[str, tuple[str, ...]] = {}
+        for word in new:
+            letters = word.rstrip(MARKS)
+            plain = letters.isalpha() and SIGMA not in letters
+            parts[word] = (letters.lower(), word[len(letters) :]) if plain else (word,)
+        pieces = [p for p in {p for ps in parts.values() for p in ps} if p not in self.pieces]
+        if len(self.pieces) + len(pieces) > self.most_words:
+            self.pieces, pieces = {}, list({p for ps in parts.values() for p in ps})
+        for piece, e in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            self.pieces[piece] = array("I", e.ids).tobytes()
+        for word, ps in parts.items():
+            self.known[word] = b"".join([self.pieces[p] for p in ps])
 
 
 @cache
