@@ -92,7 +92,7 @@ def commands(spark, rows):
 
 
 def test_acceptance_scenario(spark):
-    # Made-up commands against the four-request sample.
+    # Made-up commands against the sample workflow.
     t = sample_tables(spark)
     cmds = commands(
         spark,
