@@ -2,12 +2,13 @@
 
 A window partitioned by a key sorts all of that key's rows in one task, so a
 hot key (a busy desk account, a request with a runaway log) becomes one huge
-task. The helpers here first measure the largest key. When it fits a task, a
-plain window runs. Otherwise rows are range-partitioned on (key, order
-columns): a hot key is cut into consecutive pieces that sort in different
-tasks, windows run within a piece, and a small summary per piece (at most one
-per partition and key) carries what a row needs from the pieces before or
-after it.
+task. Here every key is cut into consecutive pieces, such as the days of its
+rows, and windows run within a piece. What a row needs from the pieces before
+or after its own comes from one summary row per key and piece, which stands at
+that end of the piece while the window runs. Null keys form a key of their own.
+
+``piece`` is a whole number that never falls along ``order``, and ``order``
+makes the rows of a key unique.
 """
 
 from __future__ import annotations
@@ -15,128 +16,74 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passflow.session import checkpoint_root
-
 PIECE = "_piece"
-POS = "_pos"
-
-# Rows of one key that a single task may order by itself; above this the key
-# is split into pieces.
-KEY_ROWS_PER_TASK = 1_000_000
-
-
-def largest_key_rows(df: DataFrame, key: list[str]) -> int:
-    """Rows of the most frequent key (one aggregation with map-side combine)."""
-    row = df.groupBy(*key).count().agg(F.max("count").alias("m")).first()
-    return 0 if row is None or row["m"] is None else int(row["m"])
-
+#: False on summary rows, true on the rows of the table.
+OWN = "_own"
+DAY_MICROS = 86_400_000_000
+#: The piece of rows without one; it comes first, as nulls do.
+NO_PIECE = -(1 << 62)
 
-def _split_needed(df: DataFrame, key: list[str], pieces: int | None) -> bool:
-    return pieces is not None or largest_key_rows(df, key) > KEY_ROWS_PER_TASK
 
+def utc_day_number(micros: Column) -> Column:
+    """Days since 1970 of an instant in microseconds: a piece for rows in order of time."""
+    return F.floor(micros / F.lit(DAY_MICROS))
 
-def split_in_key_order(df: DataFrame, key: list[str], order: list[str], pieces: int | None = None) -> DataFrame:
-    """``df`` with ``_piece`` and ``_pos`` columns: within a key, rows are in
-    ``order`` when sorted by (``_piece``, ``_pos``), and one piece holds at
-    most one partition's share of the rows.
 
-    ``order`` must make rows of a key unique. The split is checkpointed to the
-    session's checkpoint folder: its range boundaries come from a sample, so
-    every reader must see the one materialised assignment (and a lost
-    executor must not redraw it).
-    """
-    n = pieces or _partitions(df.sparkSession)
-    checkpoint_root(df.sparkSession)
-    cols = [*key, *order]
-    laid = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    laid = laid.withColumn(PIECE, F.spark_partition_id()).withColumn(POS, F.monotonically_increasing_id())
-    return laid.checkpoint(eager=True)
+def _in_pieces(df: DataFrame, piece: Column) -> DataFrame:
+    return df.withColumns({PIECE: F.coalesce(piece.cast("long"), F.lit(NO_PIECE)), OWN: F.lit(True)})
 
 
-def _partitions(spark) -> int:
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+def _edge(pick, order: list[str], values: list[str]) -> Column:
+    """A piece's first (``F.min``) or last (``F.max``) row in ``order``, as a struct holding ``values`` as v0, v1, ..."""
+    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)] + [F.col(c).alias(f"v{i}") for i, c in enumerate(values)]
+    return pick(F.struct(*fields)).alias("edge")
 
 
-def in_piece(key: list[str]) -> Window:
-    return Window.partitionBy(*key, PIECE).orderBy(POS)
-
-
-def across_pieces(key: list[str]) -> Window:
-    return Window.partitionBy(*key).orderBy(PIECE)
+def _neighbour(df, key, order, cols, piece, prefix, edge, target, shift, own_order) -> DataFrame:
+    rows = _in_pieces(df, piece)
+    pieces = Window.partitionBy(*key).orderBy(PIECE)
+    edges = rows.groupBy(*key, PIECE).agg(_edge(edge, order, cols)).withColumn(PIECE, target(PIECE).over(pieces))
+    carried = edges.where(F.col(PIECE).isNotNull()).select(
+        *key, PIECE, F.lit(False).alias(OWN), *[F.col(f"edge.v{i}").alias(c) for i, c in enumerate(cols)]
+    )
+    w = Window.partitionBy(*key, PIECE).orderBy(own_order, *order)
+    both = rows.unionByName(carried, allowMissingColumns=True)
+    return both.select("*", *[shift(c).over(w).alias(f"{prefix}{c}") for c in cols]).where(OWN).drop(OWN, PIECE)
 
 
-def with_next(
-    df: DataFrame, key: list[str], order: list[str], cols: list[str], prefix: str = "next_", pieces: int | None = None
-) -> DataFrame:
+def with_next(df: DataFrame, key: list[str], order: list[str], cols: list[str], piece: Column, prefix: str = "next_") -> DataFrame:
     """Add ``<prefix><c>``: the value of ``c`` on the next row of the same key
     in ``order`` (null on the key's last row)."""
-    if not _split_needed(df, key, pieces):
-        w = Window.partitionBy(*key).orderBy(*order)
-        return df.select("*", *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in cols])
-    s = split_in_key_order(df, key, order, pieces)
-    w = in_piece(key)
-    s = s.withColumn("_has_next", F.lead(F.lit(True)).over(w))
-    for c in cols:
-        s = s.withColumn(f"{prefix}{c}", F.lead(c).over(w))
-    heads = s.groupBy(*key, PIECE).agg(F.min(F.struct(POS, *cols)).alias("_head"))
-    heads = heads.select(
-        *key, PIECE, *[F.lead(F.col(f"_head.{c}")).over(across_pieces(key)).alias(f"_following_{c}") for c in cols]
-    )
-    s = s.join(heads, [*key, PIECE])
-    for c in cols:
-        s = s.withColumn(
-            f"{prefix}{c}", F.when(F.col("_has_next").isNotNull(), F.col(f"{prefix}{c}")).otherwise(F.col(f"_following_{c}"))
-        )
-    return s.drop("_has_next", PIECE, POS, *[f"_following_{c}" for c in cols])
+    return _neighbour(df, key, order, cols, piece, prefix, F.min, F.lag, F.lead, F.desc(OWN))
 
 
-def with_previous(
-    df: DataFrame, key: list[str], order: list[str], cols: list[str], prefix: str = "prev_", pieces: int | None = None
-) -> DataFrame:
+def with_previous(df: DataFrame, key: list[str], order: list[str], cols: list[str], piece: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``<prefix><c>``: the value of ``c`` on the previous row of the same
     key in ``order`` (null on the key's first row)."""
-    if not _split_needed(df, key, pieces):
-        w = Window.partitionBy(*key).orderBy(*order)
-        return df.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols])
-    s = split_in_key_order(df, key, order, pieces)
-    w = in_piece(key)
-    s = s.withColumn("_has_prev", F.lag(F.lit(True)).over(w))
-    for c in cols:
-        s = s.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    tails = s.groupBy(*key, PIECE).agg(F.max(F.struct(POS, *cols)).alias("_tail"))
-    tails = tails.select(
-        *key, PIECE, *[F.lag(F.col(f"_tail.{c}")).over(across_pieces(key)).alias(f"_preceding_{c}") for c in cols]
-    )
-    s = s.join(tails, [*key, PIECE])
-    for c in cols:
-        s = s.withColumn(
-            f"{prefix}{c}", F.when(F.col("_has_prev").isNotNull(), F.col(f"{prefix}{c}")).otherwise(F.col(f"_preceding_{c}"))
-        )
-    return s.drop("_has_prev", PIECE, POS, *[f"_preceding_{c}" for c in cols])
+    return _neighbour(df, key, order, cols, piece, prefix, F.max, F.lead, F.lag, F.asc(OWN))
 
 
-def with_last_seen(
-    df: DataFrame, key: list[str], order: list[str], value: Column, name: str, pieces: int | None = None
-) -> DataFrame:
+def with_last_seen(df: DataFrame, key: list[str], order: list[str], value: Column, name: str, piece: Column) -> DataFrame:
     """Add ``name``: the last non-null ``value`` at or before each row of the
     same key in ``order`` (a running "last known" carried across pieces)."""
-    if not _split_needed(df, key, pieces):
-        upto = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.last(value, ignorenulls=True).over(upto))
-    s = split_in_key_order(df.withColumn("_v", value), key, order, pieces)
-    upto = in_piece(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s = s.withColumn("_seen", F.last("_v", ignorenulls=True).over(upto))
-    carried = s.groupBy(*key, PIECE).agg(F.max(F.when(F.col("_v").isNotNull(), F.struct(POS, "_v"))).alias("_t"))
-    before = across_pieces(key).rowsBetween(Window.unboundedPreceding, -1)
-    carried = carried.select(*key, PIECE, F.last(F.col("_t._v"), ignorenulls=True).over(before).alias("_carried"))
-    s = s.join(carried, [*key, PIECE]).withColumn(name, F.coalesce("_seen", "_carried"))
-    return s.drop("_v", "_seen", "_carried", PIECE, POS)
+    rows = _in_pieces(df, piece).withColumn("_value", value)
+    known = lambda struct: F.max(F.when(F.col("_value").isNotNull(), struct))
+    before = Window.partitionBy(*key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*key, PIECE)
+        .agg(_edge(known, order, ["_value"]))
+        .select(*key, PIECE, F.lit(False).alias(OWN), F.last("edge.v0", ignorenulls=True).over(before).alias("_value"))
+        .where(F.col("_value").isNotNull())
+    )
+    upto = Window.partitionBy(*key, PIECE).orderBy(OWN, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = rows.unionByName(carried, allowMissingColumns=True)
+    return both.withColumn(name, F.last("_value", ignorenulls=True).over(upto)).where(OWN).drop(OWN, PIECE, "_value")
 
 
 def with_first(df: DataFrame, key: list[str], order: list[str], col: str, name: str) -> DataFrame:
     """Add ``name``: the value of ``col`` on the key's first row in ``order``,
     from a partial aggregate (no per-key sort)."""
-    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(col).alias("_value")]
-    first = df.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_f")).select(*key, F.col("_f._value").alias(name))
-    return df.join(first, key)
+    keys = {k: f"_key{i}" for i, k in enumerate(key)}
+    first = df.groupBy(*[F.col(k).alias(k2) for k, k2 in keys.items()]).agg(_edge(F.min, order, [col]))
+    first = first.select(*keys.values(), F.col("edge.v0").alias(name))
+    return df.join(first, [F.col(k).eqNullSafe(F.col(k2)) for k, k2 in keys.items()]).drop(*keys.values())

@@ -236,6 +236,3 @@ SEED_STATUSES = [
     (5, "COMPLETED", "Completed"),
     (6, "CANCELLED", "Cancelled"),
 ]
-
-# Upper bound on rows of a dictionary-sized table that may be broadcast.
-DICTIONARY_MAX_ROWS = 10_000

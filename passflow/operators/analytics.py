@@ -23,9 +23,8 @@ from passflow.functions.columns import (
     visitor_key,
     week_monday,
 )
-from passflow.functions.lookups import row_count_within
-from passflow.functions.ordering import with_first, with_last_seen, with_next, with_previous
-from passflow.operators.reports import LOG_ORDER, latest_history, status_as
+from passflow.functions.ordering import utc_day_number, with_first, with_last_seen, with_next, with_previous
+from passflow.operators.reports import LOG_ORDER, latest_history, log_day, status_as
 from passflow.sources.tables import Tables
 
 OPEN = ("CREATED", "IN_REVIEW", "APPROVED")
@@ -244,45 +243,42 @@ def status_transition_matrix(t: Tables) -> DataFrame:
     )
 
 
-# The move matrix is aggregated by Spark; what reaches the solver is one row per
-# observed (from, to) pair, bounded by the square of the status count.
-MAX_STATUS_PAIRS = 10_000
-
-
 def _absorb(pdf: pd.DataFrame) -> pd.DataFrame:
     """Absorption probabilities of the walk on one move matrix.
 
-    Terminal statuses (no outgoing move) absorb. Repeated squaring of the full
-    step matrix reaches 2**64 steps, past which the absorbed mass no longer
-    changes; walks caught in a cycle without exit keep the rest.
+    Terminal statuses (no outgoing move) absorb. Statuses that can't reach one
+    are left out, and with them the walks that enter a cycle without exit. For
+    the rest the probabilities solve a linear system.
     """
-    states = sorted(set(pdf["from_status_code"]) | set(pdf["to_status_code"]))
+    sources = set(pdf["from_status_code"])
+    states = sorted(sources | set(pdf["to_status_code"]))
     index = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    step = np.zeros((n, n))
+    step = np.zeros((len(states), len(states)))
     for f, to, share in zip(pdf["from_status_code"], pdf["to_status_code"], pdf["share"]):
         step[index[f], index[to]] += share
-    sources = sorted(set(pdf["from_status_code"]))
-    terminals = [s for s in states if s not in set(sources)]
-    for s in terminals:
-        step[index[s], index[s]] = 1.0
-    power = step
-    for _ in range(64):
-        power = power @ power
+    terminal = np.array([s not in sources for s in states])
+    ending = terminal
+    while (grown := ending | (step[:, ending] > 0).any(axis=1)).sum() > ending.sum():
+        ending = grown
+    walking = np.flatnonzero(ending & ~terminal)
+    ends = np.flatnonzero(terminal)
+    chances = np.linalg.solve(np.eye(len(walking)) - step[np.ix_(walking, walking)], step[np.ix_(walking, ends)])
     rows = [
-        (s, e, float(power[index[s], index[e]]))
-        for s in sources
-        for e in terminals
-        if power[index[s], index[e]] > 1e-12
+        (states[s], states[e], float(chances[i, j]))
+        for i, s in enumerate(walking)
+        for j, e in enumerate(ends)
+        if chances[i, j] > 1e-12
     ]
     return pd.DataFrame(rows, columns=["from_status_code", "terminal_status_code", "probability"])
 
 
 def outcome_absorption_probabilities(t: Tables) -> DataFrame:
-    """Probability of ending in each terminal status, from each status."""
+    """Probability of ending in each terminal status, from each status.
+
+    Spark counts the moves. The solver gets one row per pair of statuses, so
+    its work depends on the status dictionary and not on the log.
+    """
     matrix = status_transition_matrix(t).select("from_status_code", "to_status_code", "share")
-    if not row_count_within(matrix, MAX_STATUS_PAIRS):
-        raise ValueError(f"more than {MAX_STATUS_PAIRS} distinct status pairs; the status set is not a dictionary")
     schema = "from_status_code string, terminal_status_code string, probability double"
     return matrix.groupBy(F.lit(0).alias("chain")).applyInPandas(lambda _, pdf: _absorb(pdf), schema)
 
@@ -305,10 +301,10 @@ def actor_work_sessions(t: Tables, gap_micros: int = SESSION_GAP_MICROS) -> Data
         "history_id",
         "request_id",
     )
-    order = ["us", "history_id"]
-    rows = with_previous(rows, ["u"], order, ["us"])
+    order, day = ["us", "history_id"], utc_day_number(F.col("us"))
+    rows = with_previous(rows, ["u"], order, ["us"], day)
     starts = F.when(F.col("prev_us").isNull() | (F.col("us") - F.col("prev_us") >= F.lit(gap_micros)), F.col("us"))
-    rows = with_last_seen(rows, ["u"], order, starts, "session")
+    rows = with_last_seen(rows, ["u"], order, starts, "session", day)
     sessions = rows.groupBy("u", "session").agg(
         F.max("us").alias("end_us"),
         F.count(F.lit(1)).alias("transitions"),
@@ -389,7 +385,7 @@ def stage_durations(t: Tables) -> DataFrame:
     aggregate.
     """
     h = t.request_status_history.select("history_id", "request_id", "to_status_id", "changed_at")
-    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"])
+    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"], log_day())
     h = with_first(h, ["request_id"], LOG_ORDER, "changed_at", "first_at")
     return h.select(
         "history_id",
@@ -410,7 +406,7 @@ def sla_breaches(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float])
     h = t.request_status_history.where(F.col("changed_at") <= F.lit(as_of)).select(
         "history_id", "request_id", "to_status_id", "changed_at"
     )
-    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"]).withColumnRenamed("next_changed_at", "next_at")
+    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"], log_day()).withColumnRenamed("next_changed_at", "next_at")
     limits = F.create_map(*[x for code, hours in limits_hours.items() for x in (F.lit(code), F.lit(float(hours)))])
     staged = h.join(status_as(t, "to_status_id", "status_code"), "to_status_id").withColumn("limit", limits[F.col("status_code")])
     end = F.coalesce("next_at", F.lit(as_of).cast("timestamp"))
@@ -467,7 +463,7 @@ def approver_decision_times(t: Tables, accuracy: int = 10_000) -> DataFrame:
     h = t.request_status_history.select("history_id", "request_id", "to_status_id", "changed_by_user_id", "changed_at")
     h = h.join(codes, "to_status_id", "left")
     review = F.when(F.col("code") == "IN_REVIEW", F.col("changed_at"))
-    h = with_last_seen(h, ["request_id"], LOG_ORDER, review, "review_started_at")
+    h = with_last_seen(h, ["request_id"], LOG_ORDER, review, "review_started_at", log_day())
     d = h.where(F.col("code").isin("APPROVED", "REJECTED") & F.col("review_started_at").isNotNull()).select(
         "changed_by_user_id",
         utc_month("changed_at").alias("decision_month"),
@@ -488,7 +484,7 @@ def stage_duration_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     time limits that :func:`sla_breaches` checks.
     """
     h = t.request_status_history.select("history_id", "request_id", "to_status_id", "changed_at")
-    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"]).where(F.col("next_changed_at").isNotNull())
+    h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"], log_day()).where(F.col("next_changed_at").isNotNull())
     h = h.join(status_as(t, "to_status_id", "code"), "to_status_id", "left").select(
         status_code_or_id("to_status_id", "code").alias("status_code"),
         hours_between("changed_at", "next_changed_at").alias("h"),

@@ -4,25 +4,20 @@ Each report takes a :class:`~passflow.sources.Tables` bundle and returns a lazy
 DataFrame. Dictionaries (status, pass type) join through size-checked
 broadcasts; the user table joins by shuffle, after the request side has been
 narrowed or aggregated where the report allows it. Lookups of one request or
-one user first resolve the few matching ids, then filter the large table with
-a literal ``IN`` list, which reaches the Parquet scan as a pushed filter.
+one user first find the range of the matching ids, which reaches the large
+table's Parquet scan as a pushed filter, then join on the ids themselves.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passflow.functions.lookups import bounded_rows
-from passflow.functions.ordering import with_next
+from passflow.functions.ordering import utc_day_number, with_next
 from passflow.sources.tables import Tables
 
-# A lookup by number or email matches a handful of rows; more than this many is
-# not a lookup and is refused rather than pulled to the driver.
-LOOKUP_MAX_IDS = 10_000
-
 
 def status_as(t: Tables, id_col: str, code_col: str | None = None, name_col: str | None = None) -> DataFrame:
     """The status dictionary renamed for one role, e.g. current or target status."""
@@ -45,10 +40,11 @@ def initiators(t: Tables, *extra: str) -> DataFrame:
     return t.app_user.select(*cols)
 
 
-def ids_matching(df: DataFrame, id_col: str, what: str) -> list:
-    """Collect the few ids a lookup matched, refusing an unbounded result."""
-    rows = bounded_rows(df.select(id_col).distinct(), LOOKUP_MAX_IDS, what)
-    return [r[0] for r in rows]
+def in_range_of(df: DataFrame, col: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``col`` lies between the smallest and largest value of ``col`` in ``ids``."""
+    first, last = ids.agg(F.min(col), F.max(col)).first()
+    # Bloom filters of the files can only answer an equality.
+    return df.where(F.col(col) == F.lit(first) if first == last else F.col(col).between(F.lit(first), F.lit(last)))
 
 
 def on_visit_date(requests: DataFrame, visit_date: dt.date) -> DataFrame:
@@ -102,9 +98,8 @@ def search_requests(
     if visit_date is not None:
         requests = on_visit_date(requests, visit_date)
     if initiator_email is not None:
-        users = t.app_user.where(F.col("email") == F.lit(initiator_email))
-        ids = ids_matching(users, "user_id", "users with one email")
-        requests = requests.where(F.col("initiator_id").isin(ids))
+        users = initiators(t, "email").where(F.col("initiator_email") == F.lit(initiator_email))
+        requests = in_range_of(requests, "initiator_id", users).join(users, "initiator_id", "left_semi")
     df = _with_request_dims(t, requests)
     if status_code is not None:
         df = df.where(F.col("current_status_code") == F.lit(status_code))
@@ -151,11 +146,10 @@ def first_number_in_status(t: Tables, status_code: str) -> str | None:
 def request_history(t: Tables, request_number: str | None) -> DataFrame:
     """Status changes of the request(s) holding one number, oldest first."""
     requests = t.pass_request.where(F.col("request_number") == F.lit(request_number))
-    ids = ids_matching(requests, "request_id", "requests with one number")
     keys = requests.select("request_id", "request_number").dropDuplicates()
-    history = t.request_status_history.where(F.col("request_id").isin(ids))
     df = (
-        history.join(F.broadcast(keys), "request_id")
+        in_range_of(t.request_status_history, "request_id", keys)
+        .join(keys, "request_id")
         .join(status_as(t, "from_status_id", "from_status_code", "from_status_name"), "from_status_id", "left")
         .join(status_as(t, "to_status_id", "to_status_code", "to_status_name"), "to_status_id")
         .join(t.app_user.select(F.col("user_id").alias("changed_by_user_id"), F.col("full_name").alias("changed_by")), "changed_by_user_id")
@@ -214,11 +208,8 @@ def rejection_reasons(t: Tables) -> DataFrame:
 
 def requests_by_initiator(t: Tables, email: str) -> DataFrame:
     """Requests of the user(s) with one exact email, newest first."""
-    users = t.app_user.where(F.col("email") == F.lit(email))
-    ids = ids_matching(users, "user_id", "users with one email")
-    requests = t.pass_request.where(F.col("initiator_id").isin(ids))
-    names = F.broadcast(users.select(F.col("user_id").alias("initiator_id"), F.col("full_name").alias("initiator_name")))
-    df = _requests_in_status_any(t, requests).join(names, "initiator_id")
+    users = initiators(t, "email").where(F.col("initiator_email") == F.lit(email))
+    df = _requests_in_status_any(t, in_range_of(t.pass_request, "initiator_id", users)).join(users, "initiator_id")
     return df.orderBy(F.desc("created_at"), "request_id").select(
         "initiator_name", "request_id", "request_number", "visitor_full_name", "visit_date", "current_status", "created_at"
     )
@@ -322,6 +313,11 @@ def unfinished_requests(t: Tables) -> DataFrame:
 LOG_ORDER = ["changed_at", "history_id"]
 
 
+def log_day() -> Column:
+    """The day of a log row, by which sequences in log order are cut into pieces."""
+    return utc_day_number(F.unix_micros("changed_at"))
+
+
 def stage_timeline(t: Tables) -> DataFrame:
     """Each status change with the time of the request's next change.
 
@@ -329,7 +325,7 @@ def stage_timeline(t: Tables) -> DataFrame:
     is filtered out by the joins, without sorting any request's log in one
     task (:func:`passflow.functions.ordering.with_next`).
     """
-    h = with_next(t.request_status_history, ["request_id"], LOG_ORDER, ["changed_at"])
+    h = with_next(t.request_status_history, ["request_id"], LOG_ORDER, ["changed_at"], log_day())
     df = (
         h.join(t.pass_request.select("request_id", "request_number"), "request_id")
         .join(status_as(t, "to_status_id", "to_status"), "to_status_id")

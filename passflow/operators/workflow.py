@@ -2,11 +2,11 @@
 
 Commands for one request must apply in order, each against the status left
 by the accepted ones before it, so a refused command changes what the next one
-sees and no window function expresses the result. Requests stay independent:
-commands are grouped per request and folded with Spark's ``aggregate``
-higher-order function, so requests run in parallel and the fold runs in the
-JVM, not in Python. A request with too many commands for one task is folded
-as a parallel prefix over pieces of its command sequence.
+sees and no window function expresses the result. Each request's commands are
+cut into pieces by fixed ranges of batch_seq. A piece is folded with Spark's
+``aggregate`` higher-order function from every status it could move, which
+shows where each request stands when a piece begins; then pieces are
+folded from there, all in parallel.
 """
 
 from __future__ import annotations
@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passflow.functions.columns import blank_reason
-from passflow.functions.lookups import bounded_rows
-from passflow.functions.ordering import PIECE, largest_key_rows, split_in_key_order
-from passflow.model import DICTIONARY_MAX_ROWS
 from passflow.operators.loads import max_id
 from passflow.operators.reports import status_as
 from passflow.operators.resolve import requests_by_number, statuses_by_code, users_by_email
+from passflow.session import checkpoint_root
 from passflow.sources.tables import Tables
 
 
@@ -34,50 +32,28 @@ class TransitionResult:
     history: DataFrame
 
 
-def _rule_key(from_id: F.Column, to_id: F.Column) -> F.Column:
-    return F.concat(F.coalesce(from_id.cast("string"), F.lit("-")), F.lit(">"), to_id.cast("string"))
-
-
-def _rules_map(t: Tables) -> F.Column:
-    """Literal map "from>to" -> allowed role ids, from the (bounded) rule table."""
-    rows = bounded_rows(t.transition_rule.select("from_status_id", "to_status_id", "role_id"), DICTIONARY_MAX_ROWS, "transition_rule")
-    roles: dict[str, list[int]] = {}
-    for r in rows:
-        if r["to_status_id"] is None:
-            continue
-        key = f"{'-' if r['from_status_id'] is None else r['from_status_id']}>{r['to_status_id']}"
-        roles.setdefault(key, [])
-        if r["role_id"] is not None:
-            roles[key].append(int(r["role_id"]))
-    if not roles:
-        return F.create_map().cast("map<string,array<bigint>>")
-    keys = F.array(*[F.lit(k) for k in roles])
-    values = F.array(*[F.array(*[F.lit(v).cast("bigint") for v in vs]).cast("array<bigint>") for vs in roles.values()])
-    return F.map_from_arrays(keys, values)
-
-
-def _ids_by_code(t: Tables, *codes: str) -> dict[str, F.Column]:
-    """Literal arrays of the status ids holding each code, from one read of the dictionary."""
-    rows = bounded_rows(t.status.where(F.col("status_code").isin(*codes)).select("status_id", "status_code"), DICTIONARY_MAX_ROWS, "status")
-    return {
-        code: F.array(*[F.lit(r["status_id"]).cast("bigint") for r in rows if r["status_code"] == code]).cast("array<bigint>")
-        for code in codes
-    }
+#: Stands for "no status" where statuses are compared.
+NO_STATUS = -(1 << 62)
+#: batch_seq values in one piece of a request's commands.
+PIECE_SPAN = 2_000
 
 
-def apply_transitions(t: Tables, commands: DataFrame, now: dt.datetime) -> TransitionResult:
-    """Apply status-change commands: their outcomes, and the changes they make."""
-    return transitions_from_outcomes(t, command_outcomes(t, commands), now)
+def _or_none(status_id: str) -> F.Column:
+    return F.coalesce(F.col(status_id).cast("bigint"), F.lit(NO_STATUS))
 
 
-# Commands of one request folded by one task; a request with more is folded
-# in pieces (a parallel prefix over the finite status set).
-FOLD_MAX_COMMANDS = 100_000
+def _moves(t: Tables, sources: str, *keys: str) -> DataFrame:
+    """The statuses that rules allow to leave, as an array ``sources``, for each target status (and role)."""
+    rules = t.transition_rule.select(_or_none("from_status_id").alias("from"), "to_status_id", F.col("role_id").alias("actor_role_id"))
+    return rules.groupBy(*keys).agg(F.collect_set("from").alias(sources))
 
-OUT_TYPE = "array<struct<batch_seq:bigint,outcome:string,status_before_id:bigint,status_after_id:bigint>>"
 
+def apply_transitions(t: Tables, commands: DataFrame, now: dt.datetime) -> TransitionResult:
+    """Apply status-change commands: their outcomes, and the changes they make."""
+    return transitions_from_outcomes(t, command_outcomes(t, commands), now)
 
-def command_outcomes(t: Tables, commands: DataFrame, pieces: int | None = None) -> DataFrame:
+
+def command_outcomes(t: Tables, commands: DataFrame, span: int = PIECE_SPAN) -> DataFrame:
     """The outcome of each status-change command, in batch_seq order per request.
 
     Refusals, first applicable wins: UNKNOWN_REQUEST (number held by no
@@ -87,53 +63,36 @@ def command_outcomes(t: Tables, commands: DataFrame, pieces: int | None = None)
     the status and updated_at (and the reason of a rejection) and adds a log
     row at ``now``; a refused one changes nothing.
     """
-    rules = _rules_map(t)
-    ids = _ids_by_code(t, "COMPLETED", "REJECTED")
-    completed_ids, rejected_ids = ids["COMPLETED"], ids["REJECTED"]
+    checkpoint_root(t.spark)
+    none = F.array().cast("array<bigint>")
+    completed = t.status.where(F.col("status_code") == "COMPLETED").agg(F.collect_set(F.col("status_id").cast("bigint")).alias("completed"))
     c = (
         commands.join(requests_by_number(t), "request_number", "left")
         .join(users_by_email(t, "actor_email", "actor_id", role_col="actor_role_id"), "actor_email", "left")
         .join(statuses_by_code(t, "to_status_code", "to_status_id"), "to_status_code", "left")
-        .withColumn("no_reason", blank_reason("rejection_reason"))
+        .join(_moves(t, "any_role", "to_status_id"), "to_status_id", "left")
+        .join(_moves(t, "own_role", "to_status_id", "actor_role_id"), ["to_status_id", "actor_role_id"], "left")
+        .withColumn("no_reason", (F.col("to_status_code") == "REJECTED") & blank_reason("rejection_reason"))
+        .withColumns({"completed": F.lit(completed.first()["completed"]).cast("array<bigint>"), "own_role": F.coalesce("own_role", none)})
+        .withColumn("movable", F.when(F.col("actor_id").isNull() | F.col("no_reason"), none).otherwise(F.array_except("own_role", "completed")))
+    ).checkpoint()
+    current = t.pass_request.select("request_id", _or_none("current_status_id").alias("current")).dropDuplicates(["request_id"])
+    before = F.col("status_before_id")
+    outcome = (
+        F.when(F.col("actor_id").isNull(), "UNKNOWN_ACTOR")
+        .when(F.col("to_status_id").isNull(), "UNKNOWN_STATUS")
+        .when(F.array_contains("completed", before), "COMPLETED")
+        .when(~F.coalesce(F.array_contains("any_role", before), F.lit(False)), "ILLEGAL")
+        .when(~F.array_contains("own_role", before), "WRONG_ROLE")
+        .when(F.col("no_reason"), "NO_REASON")
+        .otherwise("ACCEPTED")
     )
-
-    def decide(cur, x):
-        """(outcome, status after) of command ``x`` against status ``cur``."""
-        allowed = rules[_rule_key(cur, x["to_status_id"])]
-        outcome = (
-            F.when(x["actor_id"].isNull(), F.lit("UNKNOWN_ACTOR"))
-            .when(x["to_status_id"].isNull(), F.lit("UNKNOWN_STATUS"))
-            .when(F.array_contains(completed_ids, cur), F.lit("COMPLETED"))
-            .when(allowed.isNull(), F.lit("ILLEGAL"))
-            .when(~F.coalesce(F.array_contains(allowed, x["actor_role_id"]), F.lit(False)), F.lit("WRONG_ROLE"))
-            .when(F.array_contains(rejected_ids, x["to_status_id"]) & x["no_reason"], F.lit("NO_REASON"))
-            .otherwise(F.lit("ACCEPTED"))
-        )
-        return outcome, F.when(outcome == F.lit("ACCEPTED"), x["to_status_id"]).otherwise(cur)
-
-    def step(acc, x):
-        outcome, after = decide(acc["cur"], x)
-        entry = F.struct(
-            x["batch_seq"].alias("batch_seq"),
-            outcome.alias("outcome"),
-            acc["cur"].alias("status_before_id"),
-            after.alias("status_after_id"),
-        )
-        return F.struct(after.alias("cur"), F.concat(acc["out"], F.array(entry)).alias("out"))
-
-    def fold(cmds, start):
-        return F.aggregate(cmds, F.struct(start.cast("bigint").alias("cur"), F.array().cast(OUT_TYPE).alias("out")), step)["out"]
-
-    item = F.struct("batch_seq", "actor_id", "actor_role_id", "to_status_id", "no_reason")
-    known = c.where(F.col("request_id").isNotNull())
-    current = t.pass_request.select("request_id", "current_status_id").dropDuplicates(["request_id"])
-    if pieces is None and largest_key_rows(known, ["request_id"]) <= FOLD_MAX_COMMANDS:
-        per_request = known.groupBy("request_id").agg(F.array_sort(F.collect_list(item)).alias("cmds")).join(current, "request_id")
-        folded = per_request.select("request_id", F.inline(fold(F.col("cmds"), F.col("current_status_id"))))
-    else:
-        folded = _fold_in_pieces(t, known, current, item, decide, fold, pieces)
     carried = ["batch_seq", "request_number", "to_status_code", "to_status_id", "actor_id", "comment", "rejection_reason"]
-    decided = folded.join(c.select(*carried), "batch_seq")
+    folded = _statuses_before(c.where(F.col("request_id").isNotNull()), current, span)
+    decided = folded.join(c.drop("request_id"), "batch_seq").withColumn("outcome", outcome)
+    after = F.when(F.col("outcome") == "ACCEPTED", F.col("to_status_id")).otherwise(before)
+    known = lambda status: F.nullif(status, F.lit(NO_STATUS))
+    decided = decided.select("request_id", *carried, "outcome", known(before).alias("status_before_id"), known(after).alias("status_after_id"))
     unknown = c.where(F.col("request_id").isNull()).select(
         "request_id",
         *carried,
@@ -144,37 +103,53 @@ def command_outcomes(t: Tables, commands: DataFrame, pieces: int | None = None)
     return decided.unionByName(unknown)
 
 
-def _fold_in_pieces(t, known, current, item, decide, fold, pieces):
-    """The command fold as a parallel prefix for requests too long for one task.
+def _statuses_before(commands: DataFrame, current: DataFrame, span: int) -> DataFrame:
+    """The status that each command meets: request_id, batch_seq, status_before_id.
 
-    Each piece of a request's commands (in batch_seq order) is folded once
-    from every status of the dictionary, giving its end status per start
-    status. Each request then chains its pieces' tables, one entry per piece,
-    to find the status each piece starts from, and each piece is folded again
-    from that start to produce its outcomes. A status outside the dictionary
-    allows no move, so a piece leaves it unchanged.
+    A command moves its request to to_status_id from the statuses in
+    ``movable``. A piece leaves every status alone that none of its commands
+    can move, so it is folded from the others only. Each request then chains
+    the results, one entry per piece, to find where its pieces start.
     """
-    statuses = bounded_rows(t.status.select("status_id").distinct(), DICTIONARY_MAX_ROWS, "status")
-    every = F.array(*[F.lit(r[0]).cast("bigint") for r in statuses]).cast("array<bigint>")
-    s = split_in_key_order(known.select("request_id", item.alias("cmd")), ["request_id"], ["cmd.batch_seq"], pieces)
-    per_piece = s.groupBy("request_id", PIECE).agg(F.array_sort(F.collect_list("cmd")).alias("cmds"))
-    per_piece = per_piece.withColumn(
-        "ends", F.transform(every, lambda start: F.aggregate("cmds", start, lambda cur, x: decide(cur, x)[1]))
-    )
-    chain = per_piece.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct(PIECE, "ends"))).alias("ps")).join(
-        current, "request_id"
-    )
 
-    def next_start(acc, p):
-        pos = F.array_position(every, acc["cur"])
-        after = F.when(pos > 0, F.element_at(p["ends"], pos.cast("int"))).otherwise(acc["cur"])
-        entry = F.struct(p[PIECE].alias("piece"), acc["cur"].alias("start"))
-        return F.struct(after.alias("cur"), F.concat(acc["out"], F.array(entry)).alias("out"))
+    def after(status, x):
+        return F.when(F.array_contains(x["movable"], status), x["to_status_id"].cast("bigint")).otherwise(status)
+
+    def chain(items, start, entry, end, kind):
+        """Walk over ``items`` from status ``start``, keeping an entry with the status before each."""
+
+        def step(acc, x):
+            return F.struct(end(acc["at"], x).alias("at"), F.concat(acc["seen"], F.array(entry(acc["at"], x))).alias("seen"))
+
+        return F.inline(F.aggregate(items, F.struct(start.alias("at"), F.array().cast(kind).alias("seen")), step)["seen"])
 
-    empty = F.array().cast("array<struct<piece:int,start:bigint>>")
-    chained = F.aggregate("ps", F.struct(F.col("current_status_id").cast("bigint").alias("cur"), empty.alias("out")), next_start)
-    starts = chain.select("request_id", F.inline(chained["out"])).withColumnRenamed("piece", PIECE)
-    return per_piece.join(starts, ["request_id", PIECE]).select("request_id", F.inline(fold(F.col("cmds"), F.col("start"))))
+    piece = F.floor(F.col("batch_seq") / F.lit(span)).alias("piece")
+    item = F.struct("batch_seq", "to_status_id", "movable")
+    pieces = commands.groupBy("request_id", piece).agg(F.array_sort(F.collect_list(item)).alias("commands"))
+    movable = F.array_distinct(F.flatten(F.transform("commands", lambda x: x["movable"])))
+    ends = F.map_from_arrays(movable, F.transform(movable, lambda status: F.aggregate("commands", status, after)))
+    summary = F.struct("piece", F.map_entries(ends).alias("ends"))
+    per_request = pieces.groupBy("request_id").agg(F.array_sort(F.collect_list(summary)).alias("pieces")).join(current, "request_id")
+    starts = per_request.select(
+        "request_id",
+        chain(
+            F.col("pieces"),
+            F.col("current"),
+            lambda status, p: F.struct(p["piece"].alias("piece"), status.alias("start")),
+            lambda status, p: F.coalesce(F.try_element_at(F.map_from_entries(p["ends"]), status), status),
+            "array<struct<piece:bigint,start:bigint>>",
+        ),
+    )
+    return pieces.join(starts, ["request_id", "piece"]).select(
+        "request_id",
+        chain(
+            F.col("commands"),
+            F.col("start"),
+            lambda status, x: F.struct(x["batch_seq"].alias("batch_seq"), status.alias("status_before_id")),
+            after,
+            "array<struct<batch_seq:bigint,status_before_id:bigint>>",
+        ),
+    )
 
 
 def transitions_from_outcomes(t: Tables, outcomes: DataFrame, now: dt.datetime) -> TransitionResult:

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,17 @@ def test_absorption_with_a_cycle_that_never_exits(spark):
     assert got == {("CREATED", "CANCELLED"): pytest.approx(0.5)}
 
 
+def test_absorption_beside_random_loops():
+    # Made-up moves: half of the walks end, half enter a loop of three statuses that never exits.
+    rng = np.random.default_rng(5)
+    for _ in range(400):
+        moves = [("start", "end", 0.5), ("start", "a", 0.5)]
+        for source in "abc":
+            moves += [(source, target, share) for target, share in zip("abc", rng.dirichlet([1, 1, 1]))]
+        found = analytics._absorb(pd.DataFrame(moves, columns=["from_status_code", "to_status_code", "share"]))
+        assert found.to_numpy().tolist() == [["start", "end", 0.5]]
+
+
 def auc(labels, scores):
     pairs = sorted(zip(scores, labels))
     ranks = {}

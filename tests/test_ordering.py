@@ -1,59 +1,58 @@
-"""Split per-key sequences against plain windows, with one key holding a
-third of the rows and ties in time."""
+"""Sequences in pieces against plain windows, with one key holding a third of
+the rows, ties in time, null keys and null times."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from passflow.functions.ordering import split_in_key_order, with_last_seen, with_next, with_previous
+from passflow.functions.ordering import with_first, with_last_seen, with_next, with_previous
 from tests.compare import rows_of_spark, same_multiset
 
+ORDER = ["ts", "id"]
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
     # Made-up sequence rows: key 7 holds a third of them, many share a time,
-    # and some values are null.
+    # and some keys, times and values are null.
     data = []
     for i in range(3000):
-        key = 7 if i % 3 == 0 else i % 50
-        ts = (i // 10) * 10
-        value = None if i % 11 == 0 else i
-        data.append((key, ts, i, value))
+        key = 7 if i % 3 == 0 else None if i % 50 == 1 else i % 50
+        ts = None if i % 400 == 3 else (i // 10) * 10
+        data.append((key, ts, i, None if i % 11 == 0 else i))
     return spark.createDataFrame(data, "k long, ts long, id long, v long")
 
 
-ORDER = ["ts", "id"]
+@pytest.fixture(params=[1, 60, 100_000], ids=["a piece for each time", "several pieces", "one piece"])
+def piece(request, spark):
+    return F.floor(F.col("ts") / request.param)
 
 
-def test_hot_key_is_cut_into_pieces(rows):
-    s = split_in_key_order(rows, ["k"], ORDER, pieces=16)
-    assert s.where(F.col("k") == 7).select("_piece").distinct().count() > 4
+def check(got, want):
+    assert want.count() == 3000
+    assert same_multiset(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
 
 
-def test_next_matches_lead(rows):
+def test_next_matches_lead(rows, piece):
     w = Window.partitionBy("k").orderBy(*ORDER)
     want = rows.withColumn("next_v", F.lead("v").over(w)).withColumn("next_ts", F.lead("ts").over(w))
-    got = with_next(rows, ["k"], ORDER, ["v", "ts"], pieces=16)
-    assert same_multiset(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+    check(with_next(rows, ["k"], ORDER, ["v", "ts"], piece), want)
 
 
-def test_previous_matches_lag(rows):
+def test_previous_matches_lag(rows, piece):
     w = Window.partitionBy("k").orderBy(*ORDER)
-    want = rows.withColumn("prev_v", F.lag("v").over(w))
-    got = with_previous(rows, ["k"], ORDER, ["v"], pieces=16)
-    assert same_multiset(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+    want = rows.withColumn("prev_v", F.lag("v").over(w)).withColumn("prev_ts", F.lag("ts").over(w))
+    check(with_previous(rows, ["k"], ORDER, ["v", "ts"], piece), want)
 
 
-def test_last_seen_matches_running_last(rows):
+@pytest.mark.parametrize("step", [1, 997], ids=["dense", "sparse"])
+def test_last_seen_matches_running_last(rows, piece, step):
+    value = F.when(F.col("id") % step == 0, F.col("v"))
     w = Window.partitionBy("k").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    want = rows.withColumn("seen", F.last("v", ignorenulls=True).over(w))
-    got = with_last_seen(rows, ["k"], ORDER, F.col("v"), "seen", pieces=16)
-    assert same_multiset(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+    want = rows.withColumn("seen", F.last(value, ignorenulls=True).over(w))
+    check(with_last_seen(rows, ["k"], ORDER, value, "seen", piece), want)
 
 
-def test_sparse_values_carry_across_many_pieces(rows):
-    sparse = F.when(F.col("id") % 997 == 0, F.col("id"))
-    w = Window.partitionBy("k").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    want = rows.withColumn("seen", F.last(sparse, ignorenulls=True).over(w))
-    got = with_last_seen(rows, ["k"], ORDER, sparse, "seen", pieces=32)
-    assert same_multiset(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+def test_first_matches_first_value(rows):
+    w = Window.partitionBy("k").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    check(with_first(rows, ["k"], ORDER, "v", "first_v"), rows.withColumn("first_v", F.first("v").over(w)))

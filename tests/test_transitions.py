@@ -133,10 +133,10 @@ def test_acceptance_scenario(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_fold_in_pieces_matches_whole_fold(spark, folder):
+def test_pieces_of_any_span_give_the_same_outcomes(spark, folder):
     t = Tables.at(spark, tables_at(folder))
-    whole = workflow.command_outcomes(t, t.status_command)
-    split = workflow.command_outcomes(t, t.status_command, pieces=16)
+    whole = workflow.command_outcomes(t, t.status_command, span=1 << 40)
+    split = workflow.command_outcomes(t, t.status_command, span=3)
     assert same_multiset(rows_of_spark(whole), rows_of_spark(split))
 
 
@@ -158,7 +158,7 @@ def test_hot_request_folds_in_pieces(spark):
             rows.append(("REQ-2025-0000000731", "APPROVED", "user1@example.com", None, None))
     t = sample_tables(spark)
     cmds = commands(spark, rows)
-    split = {r.batch_seq: (r.outcome, r.status_after_id) for r in workflow.command_outcomes(t, cmds, pieces=24).collect()}
+    split = {r.batch_seq: (r.outcome, r.status_after_id) for r in workflow.command_outcomes(t, cmds, span=16).collect()}
     codes = {1: "CREATED", 2: "IN_REVIEW", 3: "APPROVED", 4: "REJECTED", 5: "COMPLETED", 6: "CANCELLED"}
     want = sequential_fold(t, cmds)
     assert {k: (o, codes.get(s)) for k, (o, s) in split.items()} == want
