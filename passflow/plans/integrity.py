@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passflow.operators import checks
+from passflow.operators.loads import validate_batch
 from passflow.session import new_work_folder, use_utc
 from passflow.sources.tables import Tables
 
@@ -59,22 +60,36 @@ def edits_after_completion(spark: SparkSession, root: str) -> DataFrame:
     return checks.edits_after_completion(_tables(spark, root))
 
 
-def validate_request_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every rule violation of an intake batch of requests."""
+def _judged(spark: SparkSession, job: str, batch: DataFrame, violations: DataFrame, mode: str, out: str | None) -> DataFrame:
+    """Write the violations to ``out/quarantine`` and the rows that may go on to ``out/accepted``.
+
+    Returns the violations as written. Without ``out``, a new work folder holds
+    both. In strict mode a batch with any violation is refused whole: its
+    violations are written, BatchRefused is raised and no row goes on.
+    """
+    out = out or new_work_folder(spark, job)
+    violations.write.parquet(f"{out}/quarantine")
+    written = spark.read.schema(violations.schema).parquet(f"{out}/quarantine")
+    validate_batch(batch, written, mode).write.parquet(f"{out}/accepted")
+    return written
+
+
+def validate_request_batch(spark: SparkSession, root: str, mode: str = "quarantine", out: str | None = None) -> DataFrame:
+    """Every rule violation of an intake batch of requests; the other rows are passed on."""
     t = _tables(spark, root)
-    return checks.validate_request_batch(t, t.request_intake)
+    return _judged(spark, "request_batch", t.request_intake, checks.validate_request_batch(t, t.request_intake), mode, out)
 
 
-def validate_history_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every rule violation of an intake batch of status changes."""
+def validate_history_batch(spark: SparkSession, root: str, mode: str = "quarantine", out: str | None = None) -> DataFrame:
+    """Every rule violation of an intake batch of status changes; the other rows are passed on."""
     t = _tables(spark, root)
-    return checks.validate_history_batch(t, t.history_intake)
+    return _judged(spark, "history_batch", t.history_intake, checks.validate_history_batch(t, t.history_intake), mode, out)
 
 
-def validate_user_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every rule violation of an intake batch of users."""
+def validate_user_batch(spark: SparkSession, root: str, mode: str = "quarantine", out: str | None = None) -> DataFrame:
+    """Every rule violation of an intake batch of users; the other rows are passed on."""
     t = _tables(spark, root)
-    return checks.validate_user_batch(t, t.user_intake)
+    return _judged(spark, "user_batch", t.user_intake, checks.validate_user_batch(t, t.user_intake), mode, out)
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:

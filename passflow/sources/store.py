@@ -27,9 +27,10 @@ def write_version(df: DataFrame, root: str, spec: TableSpec) -> DataFrame:
     return scan_table(df.sparkSession, root, spec)
 
 
-def table_exists(spark: SparkSession, root: str, spec: TableSpec) -> bool:
+def _exists(read) -> bool:
+    """Whether the path that ``read`` opens is there."""
     try:
-        scan_table(spark, root, spec).schema
+        read().schema
         return True
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
@@ -37,6 +38,21 @@ def table_exists(spark: SparkSession, root: str, spec: TableSpec) -> bool:
         raise
 
 
+def table_exists(spark: SparkSession, root: str, spec: TableSpec) -> bool:
+    return _exists(lambda: scan_table(spark, root, spec))
+
+
+def append_new(df: DataFrame, folder: str) -> None:
+    """Append the distinct rows of ``df`` that ``folder`` doesn't hold yet; if it holds all, write nothing."""
+    held = lambda: df.sparkSession.read.schema(df.schema).parquet(folder)
+    if not _exists(held):
+        df.distinct().write.parquet(folder)
+        return
+    new = df.subtract(held())
+    if not new.isEmpty():
+        new.write.mode("append").parquet(folder)
+
+
 def create_missing(spark: SparkSession, root: str, specs: tuple[TableSpec, ...]) -> list[str]:
     """Create each missing table, empty, with its declared schema; names created."""
     made = []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from passflow.model import APP_USER, USER_INTAKE
 from passflow.operators import loads
+from passflow.plans import integrity
 from passflow.sources.tables import Tables
 from tests.conftest import tables_at
 from tests.sample import sample_tables
@@ -104,3 +105,16 @@ def test_snapshot_diff_reports_inserts_and_deletes(spark):
     after = spark.createDataFrame([(2, "c"), (3, "d")], "id long, v string")
     rows = sorted((r.id, r.operation, r.old_value, r.new_value) for r in loads.snapshot_diff(before, after, "id", [("v", "string")], NOW).collect())
     assert rows == [(1, "DELETE", "a", None), (2, "UPDATE", "b", "c"), (3, "INSERT", None, "d")]
+
+
+@pytest.mark.parametrize("name", ["request", "history", "user"])
+def test_batch_rows_are_quarantined_or_passed_on(spark, tmp_path, name):
+    root, judge = tables_at("odd"), getattr(integrity, f"validate_{name}_batch")
+    refused = {r.batch_seq for r in judge(spark, root, out=f"{tmp_path}/kept").collect()}
+    read = lambda part: {r.batch_seq for r in spark.read.parquet(f"{tmp_path}/kept/{part}").collect()}
+    batch = {r.batch_seq for r in Tables.at(spark, root).frame(f"{name}_intake").collect()}
+    assert refused and read("quarantine") == refused
+    assert read("accepted") == batch - refused
+    with pytest.raises(loads.BatchRefused):
+        judge(spark, root, mode="strict", out=f"{tmp_path}/strict")
+    assert not (tmp_path / "strict" / "accepted").exists()

@@ -27,7 +27,9 @@ def test_bootstrap_twice_inserts_nothing_the_second_time(spark, folder):
     for name, before, inserted, after in first.values():
         assert after == before + inserted and inserted >= 0
     assert first["app_user"][2] > 0 and first["pass_request"][2] > 0 and first["request_status_history"][2] > 0
+    refused = {f"{b}_intake": spark.read.parquet(f"{work}/_quarantine/{b}_intake").count() for b in ("user", "request", "history")}
     second = storage.bootstrap_in_place(spark, work, root, NOW)
+    assert refused == {b: spark.read.parquet(f"{work}/_quarantine/{b}").count() for b in refused}
     assert all(inserted == 0 for _, _, inserted, _ in second)
     given = Tables.at(spark, root)
     written = Tables.at(spark, work)
