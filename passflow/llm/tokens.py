@@ -25,6 +25,44 @@ MARKS = ".,;:!?*#%&$)\""
 SIGMA = "\u03a3"
 
 
+class LetterWords:
+    """The ids of words of the letters a to z, by tiktoken's faster merger.
+
+    The vocabulary marks pieces that end a word. Here a capital last letter is
+    that mark, so many words can be encoded as one text and told apart again.
+    """
+
+    def __init__(self, path: str):
+        import json
+
+        import tiktoken
+
+        with open(path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        mark, ranks, ends = model["end_of_word_suffix"], {}, []
+        for piece, i in model["vocab"].items():
+            letters = piece.removesuffix(mark)
+            if letters.isascii() and letters.isalpha() and letters.islower():
+                if letters != piece:
+                    letters = self._marked(letters)
+                    ends.append(i)
+                ranks[letters.encode()] = i
+        self.merger = tiktoken.Encoding("letters", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
+        self.is_end = np.zeros(max(ranks.values()) + 1, bool)
+        self.is_end[ends] = True
+
+    @staticmethod
+    def _marked(word: str) -> str:
+        return word[:-1] + word[-1].upper()
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, little-endian with 32 bits each."""
+        found = np.asarray(self.merger.encode_to_numpy("".join(map(self._marked, words)), disallowed_special=()), "<u4")
+        ends = ((np.flatnonzero(self.is_end[found]) + 1) * 4).tolist()
+        found = found.tobytes()
+        return [found[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class WordTokenizer:
     """A tokenizer that drops white space, with the ids of the words seen last.
 
@@ -37,6 +75,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.letter_words = LetterWords(path)
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -60,7 +99,10 @@ class WordTokenizer:
         pieces = [p for p in {p for ps in parts.values() for p in ps} if p not in self.pieces]
         if len(self.pieces) + len(pieces) > self.most_words:
             self.pieces, pieces = {}, list({p for ps in parts.values() for p in ps})
-        for piece, e in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+        simple = [p for p in pieces if p.isascii() and p.isalpha() and p.islower()]
+        self.pieces.update(zip(simple, self.letter_words.ids(simple)))
+        others = [p for p in pieces if p not in self.pieces]
+        for piece, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.pieces[piece] = array("I", e.ids).tobytes()
         for word, ps in parts.items():
             self.known[word] = b"".join([self.pieces[p] for p in ps])

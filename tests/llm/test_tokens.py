@@ -5,10 +5,12 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from passflow.llm.jobs import packed_sequences, token_files, tokenizer_file
 from passflow.llm.packing import best_fill, pack_documents
 from passflow.llm.token_store import WaveletMatrix, find_token, read_tokens, write_tokens
+from passflow.llm.tokens import LetterWords
 from passflow.session import new_work_folder
 from tests.conftest import tables_at
 
@@ -21,8 +23,6 @@ ODD = [
 
 @pytest.fixture(scope="module")
 def encoders():
-    from tokenizers import Tokenizer
-
     def load(name):
         t = Tokenizer.from_file(tokenizer_file(name))
         t.encode_special_tokens = True
@@ -127,3 +127,13 @@ def test_best_fill_finds_the_closest_sum():
         assert sum(n * k for n, k in taken.items()) == max(s for s in sums if s <= capacity)
 
 
+
+
+def test_letter_words_get_the_tokenizer_s_own_ids():
+    path = tokenizer_file("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    pieces = sorted(w for w in {p.removesuffix("</w>") for p in plain.get_vocab()} if w.isascii() and w.isalpha() and w.islower())
+    words = pieces + [a + b for a, b in zip(pieces, reversed(pieces))] + ["xq" * 5000]
+    want = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(words, add_special_tokens=False)]
+    assert LetterWords(path).ids(words) == want
+    assert LetterWords(path).ids([]) == []
