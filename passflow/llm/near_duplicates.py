@@ -5,10 +5,12 @@ it has occurred before. A sketch takes the few k-mers with the smallest hashes
 and keeps them in the order of the text, so texts share a sketch if they share
 most k-mers in the same order: small edit distance, not just equal contents.
 
-Texts with a common sketch are candidates. Each is compared with the sketch's
-first text only, so a group of n copies gives n pairs, not n squared. A pair
-counts if a banded alignment of its k-mers matches enough of them. Linked
-texts form classes.
+Texts with a common sketch are candidates. A pair counts if a banded alignment
+of its k-mers matches enough of them, and linked texts form classes. Texts are
+compared in rounds, each with the next few centres of every sketch, until all
+texts of a sketch are in one class or have been centres. The text whose
+sketches are the most common goes first: among copies edited one by one that is
+their original, so a group of n copies takes about n comparisons.
 """
 
 from __future__ import annotations
@@ -19,13 +21,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.llm.shared import bound_batches, stored
 from passflow.llm.words import WORD_STEP, mix, repeats_before, window_hashes, word_hashes
 
-SKETCH_SCHEMA = "text_id binary, n_kmers long, sketches array<long>"
+SKETCH_SCHEMA = "text_id binary, n_kmers long, sketches array<long>, odd array<long>"
+#: Whole numbers of 64 bits that hold a text's odd cells.
+ODD_PARTS = 16
 
 
 def labelled_kmers(text: str, k: int = 5) -> np.ndarray:
@@ -54,6 +58,16 @@ def order_sketches(kmers: np.ndarray, sketches: int, picks: int, block: int = 1
     return out
 
 
+def odd_cells(kmers: np.ndarray) -> list[int]:
+    """Which of 1024 cells hold an odd number of the text's k-mers, one bit each.
+
+    A k-mer that only one of two texts has flips one cell. So the cells in
+    which two texts differ are never more than the k-mers in which they do.
+    """
+    counts = np.bincount((kmers >> np.uint64(54)).astype(np.int64), minlength=64 * ODD_PARTS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
 def alignment(a: np.ndarray, b: np.ndarray, band: float = 0.2) -> float:
     """Share of k-mers that a banded alignment of two texts matches: matches / (all k-mers - matches).
 
@@ -80,13 +94,15 @@ def alignment(a: np.ndarray, b: np.ndarray, band: float = 0.2) -> float:
 def _sketch(k: int, sketches: int, picks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, values = [], []
+            sizes, values, odd = [], [], []
             for text in batch.column("text"):
                 kmers = labelled_kmers(text.as_py(), k)
                 sizes.append(len(kmers))
                 values.append(order_sketches(kmers, sketches, picks) if len(kmers) else [])
-            columns = [batch.column("text_id"), pa.array(sizes, pa.int64()), pa.array(values, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["text_id", "n_kmers", "sketches"])
+                odd.append(odd_cells(kmers))
+            longs = pa.list_(pa.int64())
+            columns = [batch.column("text_id"), pa.array(sizes, pa.int64()), pa.array(values, longs), pa.array(odd, longs)]
+            yield pa.RecordBatch.from_arrays(columns, ["text_id", "n_kmers", "sketches", "odd"])
 
     return run
 
@@ -104,27 +120,62 @@ def _verify(k: int, least: float):
     return run
 
 
-def candidate_pairs(sketched: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of text ids to compare: each text with the smallest id that shares a sketch with it.
+def shared_sketches(sketched: DataFrame) -> DataFrame:
+    """The texts of each sketch that several have: sketch, place (from 0), text_id, n_kmers and odd.
 
-    A sketch of a common passage can bring different texts together, whose
-    smallest id is then of another class. So pairs of neighbouring sketches
-    serve as keys too; they hold closer texts. Texts whose numbers of k-mers
-    differ too much to be similar are left out.
+    Pairs of neighbouring sketches serve as sketches too; they hold closer
+    texts. Places go by how many texts share a text's sketches, most first.
     """
     n = F.size("sketches")
     after = F.concat(F.slice("sketches", 2, n), F.slice("sketches", 1, 1))
     both = F.zip_with("sketches", after, lambda x, y: F.xxhash64(x, y))
-    keyed = sketched.where(n > 0).select("text_id", "n_kmers", F.explode(F.concat("sketches", both)).alias("sketch"))
-    first = F.min(F.struct("text_id", "n_kmers")).alias("first")
-    firsts = keyed.groupBy("sketch").agg(first, F.count(F.lit(1)).alias("texts")).where("texts > 1").select("sketch", "first")
-    size, other = F.col("n_kmers"), F.col("first.n_kmers")
-    return (
-        keyed.join(firsts, "sketch")
-        .where((F.col("first.text_id") != F.col("text_id")) & (F.least(size, other) >= least * F.greatest(size, other)))
-        .select(F.col("first.text_id").alias("a"), F.col("text_id").alias("b"))
-        .distinct()
-    )
+    keyed = sketched.where(n > 0).select("text_id", F.explode(F.array_distinct(F.concat("sketches", both))).alias("sketch"))
+    common = keyed.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = stored(keyed.join(common, "sketch"), "shared")
+    spread = shared.groupBy("text_id").agg(F.sum("texts").alias("spread"))
+    about = sketched.select("text_id", "n_kmers", "odd").join(spread, "text_id")
+    places = Window.partitionBy("sketch").orderBy(F.desc("spread"), "text_id")
+    return shared.drop("texts").join(about, "text_id").withColumn("place", F.row_number().over(places) - 1).drop("spread")
+
+
+def candidate_pairs(shared: DataFrame, first: int, end: int, least: float) -> DataFrame:
+    """Pairs (a, b) of text ids to compare: centres at places from ``first`` to before ``end``, and texts after them.
+
+    Left out are texts of one class, and pairs that can't be similar enough:
+    their numbers of k-mers, or their odd cells, differ too much.
+    """
+    size, other = F.col("a.n_kmers"), F.col("b.n_kmers")
+    apart = sum((F.bit_count(F.col("a.odd")[i].bitwiseXOR(F.col("b.odd")[i])) for i in range(ODD_PARTS)), F.lit(0))
+    similar = (F.least(size, other) >= least * F.greatest(size, other)) & (apart * (1 + least) <= (size + other) * (1 - least) + 1e-6)
+    met = (F.col("a.sketch") == F.col("b.sketch")) & (F.col("a.place") < F.col("b.place")) & (F.col("a.class_text") != F.col("b.class_text"))
+    centres = shared.where((F.col("place") >= first) & (F.col("place") < end))
+    return centres.alias("a").join(shared.alias("b"), met & similar).select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b")).distinct()
+
+
+def compared_classes(shared: DataFrame, texts: DataFrame, k: int, least: float) -> DataFrame:
+    """text_id and class_text of all texts that are linked to another by a shared sketch and an alignment.
+
+    Every round takes eight times as many centres as the last. Sketches whose
+    texts are all in one class, or have all been centres, are done.
+    """
+    left = stored(shared.withColumn("class_text", F.col("text_id")), "shared")
+    links = left.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0)
+    classes = links.toDF("text_id", "class_text")
+    first, centres = 0, 1
+    while not left.isEmpty():
+        pairs = stored(candidate_pairs(left, first, first + centres, least), "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+        shown = stored(texts.join(wanted, "text_id", "left_semi"), "texts")
+        compared = pairs.join(shown.toDF("a", "text_a"), "a").join(shown.toDF("b", "text_b"), "b")
+        found = stored(compared.mapInArrow(_verify(k, least), "a binary, b binary"), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = linked_classes(links)
+            left = left.drop("class_text").join(classes, "text_id", "left").withColumn("class_text", F.coalesce("class_text", "text_id"))
+        first, centres = first + centres, centres * 8
+        ends = left.groupBy("sketch").agg(F.max("place").alias("last"), F.min("class_text").alias("low"), F.max("class_text").alias("high"))
+        left = stored(left.join(ends.where((F.col("last") > first) & (F.col("low") != F.col("high"))), "sketch", "left_semi"), "shared")
+    return classes
 
 
 def linked_classes(links: DataFrame) -> DataFrame:
@@ -172,8 +223,8 @@ def near_duplicates(
     members = stored(docs.select("doc_id", _text_id().alias("text_id")), "members")
     texts = docs.select(_text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
     one_of_each = stored(texts.mapInArrow(_sketch(k, sketches, picks), SKETCH_SCHEMA), "sketches").dropDuplicates(["text_id"])
-    pairs = stored(candidate_pairs(one_of_each, least), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    shared = stored(shared_sketches(one_of_each), "shared")
+    wanted = shared.select("text_id").distinct()
     # Copies of a text are told by one document's row, so that each text travels once.
     bearers = members.join(wanted, "text_id").groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
     shown = stored(
@@ -183,8 +234,7 @@ def near_duplicates(
         .dropDuplicates(["text_id"]),
         "texts",
     )
-    compared = pairs.join(shown.toDF("a", "text_a"), "a").join(shown.toDF("b", "text_b"), "b")
-    classes = linked_classes(compared.mapInArrow(_verify(k, least), "a binary, b binary"))
+    classes = compared_classes(shared, shown, k, least)
     grouped = members.join(classes, "text_id", "left").withColumn("class_text", F.coalesce("class_text", "text_id"))
     heads = grouped.groupBy("class_text").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_id")).alias("head"), F.count(F.lit(1)).alias("copies"))
     return grouped.join(heads, "class_text").select(

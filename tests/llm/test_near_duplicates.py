@@ -67,6 +67,23 @@ def test_groups_of_copies_and_common_passages(spark):
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, d) for d in [0, *range(150, 300), 900, 902, 904, 905]] + [(True, 0)]
 
 
+def test_large_group_of_copies_edited_one_by_one(spark):
+    """Made-up texts: 1000 copies are each near the original, but not near each other."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    base = [word() for _ in range(300)]
+    copies = []
+    for _ in range(1000):
+        copy = list(base)
+        for i in range(6):
+            copy[50 * i + rng.randrange(5, 45)] = word()
+        copies.append(" ".join(copy))
+    kmers = [labelled_kmers(t) for t in (" ".join(base), *copies[:20])]
+    assert all(alignment(kmers[0], x) >= 0.8 for x in kmers[1:]) and alignment(kmers[1], kmers[2]) < 0.8
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*copies, " ".join(base)])], SCHEMA)
+    assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(docs).count() == 0 and drop_near_duplicates(docs).count() == 0
