@@ -207,6 +207,11 @@ def _text_id():
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
+def _doc_key():
+    """doc_id as two columns that are never null, so that rows without one can be joined too."""
+    return F.coalesce("doc_id", F.lit(0)).alias("_doc"), F.col("doc_id").isNull().alias("_none")
+
+
 def near_duplicates(
     docs: DataFrame, least: float = 0.8, k: int = 5, sketches: int = 16, picks: int = 3
 ) -> DataFrame:
@@ -227,9 +232,10 @@ def near_duplicates(
     wanted = shared.select("text_id").distinct()
     # Copies of a text are told by one document's row, so that each text travels once.
     bearers = members.join(wanted, "text_id").groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
+    bearers = bearers.select("text_id", *_doc_key())
     shown = stored(
-        docs.select("doc_id", _text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
-        .join(bearers.where("doc_id is not null"), ["doc_id", "text_id"])
+        docs.select(*_doc_key(), _text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
+        .join(bearers, ["_doc", "_none", "text_id"])
         .select("text_id", "text")
         .dropDuplicates(["text_id"]),
         "texts",
@@ -249,6 +255,6 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     found = near_duplicates(docs, **options)
     kept = found.where((F.col("doc_id").eqNullSafe(F.col("class_id"))) & F.col("first")).select("doc_id", "text_id").distinct()
-    kept = kept.select(F.coalesce("doc_id", F.lit(0)).alias("_doc"), F.col("doc_id").isNull().alias("_none"), F.col("text_id").alias("_text"))
-    keys = docs.withColumns({"_doc": F.coalesce("doc_id", F.lit(0)), "_none": F.col("doc_id").isNull(), "_text": _text_id()})
+    kept = kept.select(*_doc_key(), F.col("text_id").alias("_text"))
+    keys = docs.select("*", *_doc_key(), _text_id().alias("_text"))
     return keys.join(kept, ["_doc", "_none", "_text"]).dropDuplicates(["_doc", "_none", "_text"]).select(*[F.col(f"`{c}`") for c in docs.columns])

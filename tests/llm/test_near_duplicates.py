@@ -84,6 +84,14 @@ def test_large_group_of_copies_edited_one_by_one(spark):
     assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
 
 
+def test_near_copies_without_an_id(spark):
+    """Made-up texts, some of them only in rows without a doc_id."""
+    near, _ = made_copies(3)
+    docs = spark.createDataFrame([(None, near[0], "x"), (None, near[0], "x"), (7, near[1], "x"), (None, near[2], "x")], SCHEMA)
+    assert [(r.class_id, r.copies) for r in near_duplicates(docs).collect()] == [(7, 4)] * 4
+    assert [r.doc_id for r in drop_near_duplicates(docs).collect()] == [7]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(docs).count() == 0 and drop_near_duplicates(docs).count() == 0
