@@ -2,8 +2,9 @@
 
 Repetitive text compresses far better than prose, and random characters hardly
 at all. How far prose compresses depends on its length, so a text's Zstandard
-ratio is held against the band for its length. A repetitive stretch inside a
-long text is found by compressing fixed chunks on their own.
+ratio is held against the band for its length. A repetitive or random stretch
+inside a longer text is found by compressing fixed chunks on their own, the
+shorter last one included.
 """
 
 from __future__ import annotations
@@ -54,12 +55,16 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 
 
 def compression(data: bytes, compressor, bands: Sequence[tuple[int, float, float]] = BANDS) -> tuple[float, float]:
-    """The ratio of the whole text, and the share of its full chunks that are outside the chunks' band."""
-    ratio = len(data) / len(compressor.compress(data)) if data else 1.0
-    low, high = band(CHUNK, bands)
-    chunks = [data[i : i + CHUNK] for i in range(0, len(data) - CHUNK + 1, CHUNK)] if len(data) >= 2 * CHUNK else []
-    bad = sum(not low <= CHUNK / len(compressor.compress(c)) <= high for c in chunks)
-    return ratio, bad / len(chunks) if chunks else 0.0
+    """The ratio of the whole text, and the share of its bytes in chunks that are outside the band for their length."""
+    if not data:
+        return 1.0, 0.0
+    ratio, bad = len(data) / len(compressor.compress(data)), 0
+    for i in range(0, len(data), CHUNK):
+        chunk = data[i : i + CHUNK]
+        low, high = band(len(chunk), bands)
+        part = ratio if len(chunk) == len(data) else len(chunk) / len(compressor.compress(chunk))
+        bad += 0 if low <= part <= high else len(chunk)
+    return ratio, bad / len(data)
 
 
 def judge_texts(docs: DataFrame, bands: Sequence[tuple[int, float, float]] = BANDS, most_bad_chunks: float = 0.25) -> DataFrame:
@@ -67,8 +72,8 @@ def judge_texts(docs: DataFrame, bands: Sequence[tuple[int, float, float]] = BAN
 
     Added: n_words, word_chars (code points in words), n_symbols, n_dup_lines
     (lines with a word that equal an earlier one), n_repeat_words (words in
-    eight-word windows found twice or more), ratio, bad_chunks (share of 4 KB
-    chunks outside their band), base_failed (under 20 words, or over 30 % of
+    eight-word windows found twice or more), ratio, bad_chunks (share of bytes in
+    4 KB chunks outside their band), base_failed (under 20 words, or over 30 % of
     words repeated) and kept. Columns of ``docs`` with such names are
     replaced. A null text counts as empty and fails. Rows are judged one by
     one, so repeated rows get equal results and an empty table gives no rows.

@@ -1,6 +1,8 @@
 """Text rules by brute force; classifiers by their accuracy on held-out documents."""
 
+import random
 import re
+import string
 import zlib
 
 import pytest
@@ -13,6 +15,7 @@ from passflow.llm.toxicity import fit_toxicity, score_toxicity
 from tests.conftest import tables_at
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+JUNK = string.ascii_letters + string.digits + " "
 
 
 def plain_counts(text):
@@ -59,6 +62,17 @@ def test_rules_on_odd_texts(spark):
     assert judge_texts(docs.limit(0)).count() == 0
 
 
+def test_random_characters_behind_prose(spark):
+    """Texts of a table, cut to 4100 bytes, with made-up random characters behind them."""
+    letters = random.Random(7)
+    docs = spark.read.parquet(f"{tables_at('sf0.01')}/documents.parquet").orderBy("doc_id")
+    prose = [(r.doc_id, r.text.encode()[:4100].decode(errors="ignore")) for r in judge_texts(docs).where("kept and length(text) > 4100").collect()]
+    prose = [r.asDict() for r in judge_texts(spark.createDataFrame(prose, "doc_id long, text string")).where("kept").collect()]
+    junk = [(r["doc_id"], r["text"] + "".join(letters.choices(JUNK, k=4000))) for r in prose]
+    rows = judge_texts(spark.createDataFrame(junk, "doc_id long, text string")).collect()
+    assert len(rows) > 50 and not any(r.kept or r.base_failed for r in rows)
+
+
 @pytest.mark.parametrize(("job", "label"), [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, job, label):
     root = tables_at("sf0.1")
