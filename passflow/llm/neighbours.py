@@ -146,14 +146,16 @@ def nearest_neighbours(
     def rank(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(members) and len(asking):
-            m, ids = _matrix(members["embedding"]), members["vec_id"].to_numpy()
+            members = members.sort_values("vec_id")
+            m = _matrix(members["embedding"])
+            ids, starts = np.unique(members["vec_id"].to_numpy(), return_index=True)
             for query_id, query in zip(asking["query_id"], asking["query"]):
                 others = ids != query_id
-                score = np.sqrt(np.square(m - np.asarray(query, np.float64)).sum(1))
+                # The nearest row of each vec_id counts, so that repeats take no other's place.
+                score = np.minimum.reduceat(np.sqrt(np.square(m - np.asarray(query, np.float64)).sum(1)), starts)
                 edge = np.partition(score[others], k - 1)[k - 1] if others.sum() > k else np.inf
                 near = np.flatnonzero(others & (score <= edge))
-                best = near[np.lexsort((ids[near], score[near]))]
-                best = best[np.sort(np.unique(ids[best], return_index=True)[1])][:k]
+                best = near[np.lexsort((ids[near], score[near]))][:k]
                 out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": score[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 

@@ -53,6 +53,13 @@ def test_odd_vectors_ties_and_repeats(spark):
     assert {q: [i for i, _ in v] for q, v in got.items()} == {q: [i for i, _ in v] for q, v in want.items()}
 
 
+def test_repeated_neighbour_takes_one_place(spark):
+    rows = [(0, [1.0], "x")] + [(1, [1.5], "x")] * 12 + [(i, [float(i)], "x") for i in range(2, 15)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    got = found(nearest_neighbours(vectors, vectors.where("vec_id = 0")).collect())
+    assert [i for i, _ in got[0]] == list(range(1, 11))
+
+
 def test_few_and_no_vectors(spark):
     three = spark.createDataFrame([(0, [1.0], "x"), (1, [2.0], "x"), (2, [4.0], "x")], SCHEMA)
     assert found(nearest_neighbours(three, three.where("vec_id = 0")).collect()) == {0: [(1, 1.0), (2, 3.0)]}
