@@ -3,8 +3,8 @@
 Markup is stripped into lines, one for each block of the page. The text
 lengths of a few lines in a row are summed. Where these sums surge, the main
 text begins; where they dive to nothing, it ends. Lines in page furniture
-(menus, footers, adverts, comments and the like) carry no weight, so they open
-gaps in the distribution, and they are never part of the result.
+(menus, footers, adverts, comments and the like) are left out first, so an
+article that they interrupt stays whole.
 """
 
 from __future__ import annotations
@@ -116,9 +116,9 @@ def main_text(page: str, width: int = 3) -> str:
 
     If the page marks its articles, only lines inside them carry weight.
     """
-    lines = page_lines(page)
+    lines = [line for line in page_lines(page) if line[1] >= 0]
     marked = any(place > 0 for _, place in lines)
-    weights = [len(text) if (place > 0 if marked else place == 0) else 0 for text, place in lines]
+    weights = [len(text) if place > 0 or not marked else 0 for text, place in lines]
     if marked:  # a marked article is whole, whatever stands between its parts
         best = (0, len(lines))
     else:

@@ -127,6 +127,13 @@ def test_main_text():
     assert main_text(PAGE % f"<main><p>{long}</p></main>") == long.strip()
 
 
+def test_article_around_a_list_of_links():
+    """Made-up pages whose article is interrupted by furniture."""
+    links = "<ul class=related><li>one</li><li>two</li><li>three</li></ul>"
+    for tag in ("div", "article"):
+        assert main_text(PAGE % f"<{tag}><p>The first part</p>{links}<p>and the second</p></{tag}>") == "The first part and the second"
+
+
 def test_main_text_of_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<p>é e</p>", "x"), (2, None, "<p>é e</p>", "x")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).select("page_id", "text", "n_chars").collect())) == [(1, "", 0), (2, "é e", 3), (2, "é e", 3)]
