@@ -119,19 +119,16 @@ def main_text(page: str, width: int = 3) -> str:
     lines = [line for line in page_lines(page) if line[1] >= 0]
     marked = any(place > 0 for _, place in lines)
     weights = [len(text) if place > 0 or not marked else 0 for text, place in lines]
-    if marked:  # a marked article is whole, whatever stands between its parts
-        best = (0, len(lines))
-    else:
-        blocks = [sum(weights[i : i + width]) for i in range(len(lines))]
-        best, most, surge = (0, 0), 0, None
-        for i in range(len(blocks) + 1):
-            rising = i < len(blocks) and blocks[i] > 0
-            if rising and surge is None:
-                surge = i
-            elif not rising and surge is not None:
-                if (total := sum(weights[surge:i])) > most:
-                    best, most = (surge, i), total
-                surge = None
+    blocks = [sum(weights[i : i + width]) for i in range(len(lines))]
+    best, most, surge = (0, 0), 0, None
+    for i in range(len(blocks) + 1):
+        rising = i < len(blocks) and blocks[i] > 0
+        if rising and surge is None:
+            surge = i
+        elif not rising and surge is not None:
+            if (total := sum(weights[surge:i])) > most:
+                best, most = (surge, i), total
+            surge = None
     return " ".join(lines[i][0] for i in range(*best) if weights[i])
 
 

@@ -134,6 +134,12 @@ def test_article_around_a_list_of_links():
         assert main_text(PAGE % f"<{tag}><p>The first part</p>{links}<p>and the second</p></{tag}>") == "The first part and the second"
 
 
+def test_longest_stretch_of_marked_text():
+    """A made-up page with a teaser in an article element of its own, far from the main one."""
+    apart = "<p>x</p>" * 4
+    assert main_text(f"<article><p>A long text about it all</p></article>{apart}<article>Teaser</article>") == "A long text about it all"
+
+
 def test_main_text_of_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<p>é e</p>", "x"), (2, None, "<p>é e</p>", "x")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).select("page_id", "text", "n_chars").collect())) == [(1, "", 0), (2, "é e", 3), (2, "é e", 3)]
