@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,3 +64,37 @@ def with_start(df: DataFrame, block: str, order: list, size: str, within: str |
         .withColumn("start", F.col("base") + F.coalesce(F.sum(size).over(before), F.lit(0)))
         .drop("base")
     )
+
+
+def joined_sha256(df: DataFrame, key: str, order: str, text: str, separator: str, name: str) -> DataFrame:
+    """Per ``key``, as ``name``: lowercase hex SHA-256 of its texts in ``order``, joined by ``separator``.
+
+    Texts stream through one hash per key, so none are held. The hash is a
+    chain, which is why one key's texts go through one task. Rows without a
+    key form one group; a null text counts as empty.
+    """
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, running, kind = None, None, None
+
+        def rows(keys: list, digests: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(digests, pa.string())], [key, name])
+
+        for batch in batches:
+            keys, digests, kind = [], [], batch.schema.field(0).type
+            for value, piece in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if running and value == last:
+                    running.update(separator.encode())
+                else:
+                    if running:
+                        keys.append(last)
+                        digests.append(running.hexdigest())
+                    last, running = value, hashlib.sha256()
+                running.update((piece or "").encode())
+            yield rows(keys, digests)
+        if running:
+            yield rows([last], [running.hexdigest()])
+
+    ordered = df.repartition(key).sortWithinPartitions(key, order).select(key, text)
+    kind = df.schema[key].dataType.simpleString()
+    return ordered.mapInArrow(hashes, f"{key} {kind}, {name} string")
