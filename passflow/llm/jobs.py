@@ -20,6 +20,7 @@ from passflow.llm.neighbours import nearest_neighbours
 from passflow.llm.packing import pack_documents
 from passflow.llm.quality_model import fit_quality, score_quality, with_statistics
 from passflow.llm.shared import corpus_table, stored
+from passflow.llm.sharding import assign_shards, measured, numbered
 from passflow.llm.token_store import read_tokens, write_tokens
 from passflow.llm.toxicity import fit_toxicity, score_toxicity
 from passflow.session import new_work_folder
@@ -100,3 +101,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(corpus_table(spark, root, "pages"))
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes, with equal texts together: each document's shard and place there."""
+    sizes = stored(measured(corpus_table(spark, root, "documents")).select("doc_id", "size", "text_crc32", "group"), "sizes")
+    return numbered(assign_shards(sizes, shards=16)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
