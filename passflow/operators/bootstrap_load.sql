@@ -40,7 +40,7 @@ users AS (
 ),
 rb AS (SELECT DISTINCT ON (batch_seq) * FROM request_intake ORDER BY batch_seq),
 requests_ok AS (
-  SELECT rb.batch_seq, rb.request_number FROM rb
+  SELECT rb.batch_seq, substring(rb.request_number, 1, 30) AS request_number FROM rb
   JOIN types t ON t.pass_type_name = rb.pass_type_name
   JOIN users u ON u.email = rb.initiator_email
   JOIN codes s ON s.status_code = rb.status_code
@@ -49,7 +49,7 @@ requests_ok AS (
     AND length(rtrim(rb.request_number, ' ')) <= 30 AND length(rtrim(rb.visitor_full_name, ' ')) <= 150
     AND coalesce(length(rtrim(rb.visitor_document, ' ')), 0) <= 100
     AND NOT (rb.status_code = 'REJECTED' AND (rb.rejection_reason IS NULL OR trim(rb.rejection_reason, ' ') = ''))
-    AND rb.request_number NOT IN (SELECT request_number FROM pass_request WHERE request_number IS NOT NULL)
+    AND substring(rb.request_number, 1, 30) NOT IN (SELECT request_number FROM pass_request WHERE request_number IS NOT NULL)
 ),
 new_requests AS (SELECT DISTINCT ON (request_number) * FROM requests_ok ORDER BY request_number, batch_seq),
 single AS (

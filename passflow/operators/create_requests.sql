@@ -1,17 +1,23 @@
-WITH f AS (SELECT DISTINCT ON (batch_seq) * FROM request_intake ORDER BY batch_seq),
-firsts AS (SELECT request_number, min(batch_seq) AS first_seq FROM f WHERE request_number IS NOT NULL GROUP BY request_number),
+WITH f AS (
+  SELECT DISTINCT ON (batch_seq) *,
+    CASE WHEN length(rtrim(request_number, ' ')) <= 30 THEN substring(request_number, 1, 30) END AS number
+  FROM request_intake ORDER BY batch_seq
+),
 checked AS (
-  SELECT f.batch_seq, f.request_number,
+  SELECT *,
+    number IS NULL OR number IN (SELECT request_number FROM pass_request WHERE request_number IS NOT NULL) AS no_number,
     CASE
-      WHEN f.request_number IS NULL OR length(f.request_number) > 30
-        OR f.request_number IN (SELECT request_number FROM pass_request WHERE request_number IS NOT NULL)
-        OR f.batch_seq <> (SELECT first_seq FROM firsts x WHERE x.request_number = f.request_number) THEN 'request_number'
-      WHEN f.pass_type_name IS NULL OR f.pass_type_name NOT IN (SELECT pass_type_name FROM pass_type) THEN 'pass_type_name'
-      WHEN f.initiator_email IS NULL OR f.initiator_email NOT IN (SELECT email FROM app_user WHERE email IS NOT NULL) THEN 'initiator_email'
-      WHEN f.visitor_full_name IS NULL OR length(rtrim(f.visitor_full_name, ' ')) > 150 THEN 'visitor_full_name'
-      WHEN f.visit_date IS NULL THEN 'visit_date'
-    END AS field
+      WHEN pass_type_name IS NULL OR pass_type_name NOT IN (SELECT pass_type_name FROM pass_type) THEN 'pass_type_name'
+      WHEN initiator_email IS NULL OR initiator_email NOT IN (SELECT email FROM app_user WHERE email IS NOT NULL) THEN 'initiator_email'
+      WHEN visitor_full_name IS NULL OR length(rtrim(visitor_full_name, ' ')) > 150 THEN 'visitor_full_name'
+      WHEN visit_date IS NULL THEN 'visit_date'
+    END AS other_field
   FROM f
+),
+takers AS (SELECT number, min(batch_seq) AS taken_by FROM checked WHERE NOT no_number AND other_field IS NULL GROUP BY number),
+judged AS (
+  SELECT c.batch_seq, c.request_number, CASE WHEN no_number OR c.batch_seq > t.taken_by THEN 'request_number' ELSE other_field END AS field
+  FROM checked c LEFT JOIN takers t ON t.number = c.number
 )
 SELECT batch_seq, request_number, CASE WHEN field IS NULL THEN 'CREATED' ELSE 'REFUSED' END AS outcome, field
-FROM checked
+FROM judged

@@ -79,13 +79,18 @@ def insert_ignore(target: DataFrame, batch: DataFrame, keys: list[str], carry: l
     return first_per_key(fresh, keys, carry, order)
 
 
-def assign_ids(rows: DataFrame, target: DataFrame, id_col: str, order: str = "batch_seq") -> DataFrame:
-    """Give new rows ids above every id of ``target``, rising with ``order``.
+def assign_ids(rows: DataFrame, target: DataFrame, id_col: str, order: str = "batch_seq", above: int = 0) -> DataFrame:
+    """Give new rows ids above every id of ``target`` and above ``above``, rising with ``order``.
 
     ``max(id) + order`` needs one aggregate of the target and no sort or
     single-task numbering; ``order`` must be unique among the rows.
     """
-    return rows.withColumn(id_col, F.lit(max_id(target, id_col)) + F.col(order))
+    return rows.withColumn(id_col, F.lit(max(above, max_id(target, id_col))) + F.col(order))
+
+
+def cut_to_limits(rows: DataFrame, spec) -> DataFrame:
+    """Rows in their stored form: trailing spaces past a column's character limit are cut."""
+    return rows.withColumns({c: cut_to_limit(c, n) for c, n in spec.lengths.items() if c in rows.columns})
 
 
 def apply_defaults(batch: DataFrame, spec, now: dt.datetime) -> DataFrame:
@@ -127,13 +132,13 @@ def validate_batch(batch: DataFrame, violations: DataFrame, mode: str = "quarant
     return batch.join(violations.select("batch_seq").distinct(), "batch_seq", "left_anti")
 
 
-def load_users(t: Tables, batch: DataFrame, now: dt.datetime, mode: str = "quarantine") -> LoadResult:
+def load_users(t: Tables, batch: DataFrame, now: dt.datetime, mode: str = "quarantine", above: int = 0) -> LoadResult:
     """Insert intake users whose exact email is new.
 
     Rows resolve their role by exact name (unresolved rows are dropped);
     refused rows (missing fields, names over 150 characters) are quarantined.
     Per new email the first valid row in batch_seq order is inserted, with
-    ``is_active`` and ``created_at`` defaulted.
+    ``is_active`` and ``created_at`` defaulted, with an id above ``above``.
     """
     quarantine = validate_user_batch(t, batch)
     b = one_row_per_delivery(batch)
@@ -141,7 +146,7 @@ def load_users(t: Tables, batch: DataFrame, now: dt.datetime, mode: str = "quara
     valid = validate_batch(b, refused, mode).join(roles_by_name(t), "role_name")
     first = insert_ignore(t.app_user, valid, ["email"], ["full_name", "role_id"])
     rows = first.select("batch_seq", cut_to_limit("full_name", 150).alias("full_name"), "email", "role_id")
-    inserted = apply_defaults(assign_ids(rows, t.app_user, "user_id"), APP_USER, now).select(*APP_USER.column_names)
+    inserted = apply_defaults(assign_ids(rows, t.app_user, "user_id", above=above), APP_USER, now).select(*APP_USER.column_names)
     return LoadResult(inserted, quarantine)
 
 
@@ -149,17 +154,18 @@ REQUEST_VALUES = ["request_number", "pass_type_id", "initiator_id", "current_sta
                   "visitor_document", "visit_date", "comment", "rejection_reason", "created_at", "updated_at"]
 
 
-def load_requests(t: Tables, batch: DataFrame, mode: str = "quarantine") -> LoadResult:
+def load_requests(t: Tables, batch: DataFrame, mode: str = "quarantine", above: int = 0) -> LoadResult:
     """Insert intake requests whose number is new; timestamps are kept, no log is written.
 
     A row with any violation (which includes every unresolved name, email or
-    code) is not inserted; per new number the first passing row wins.
+    code) is not inserted. Trailing spaces past a character limit are cut;
+    then, per new number, the first passing row wins. Ids lie above ``above``.
     """
     quarantine = validate_request_batch(t, batch)
     resolved, _ = request_batch_flags(t, one_row_per_delivery(batch))
-    ok = validate_batch(resolved, quarantine, mode)
+    ok = cut_to_limits(validate_batch(resolved, quarantine, mode), PASS_REQUEST)
     first = insert_ignore(t.pass_request, ok, ["request_number"], [c for c in REQUEST_VALUES if c != "request_number"])
-    inserted = assign_ids(first, t.pass_request, "request_id")
+    inserted = assign_ids(first, t.pass_request, "request_id", above=above)
     return LoadResult(inserted.select(*PASS_REQUEST.column_names), quarantine)
 
 
@@ -205,36 +211,33 @@ def create_requests(t: Tables, forms: DataFrame, now: dt.datetime) -> CreateResu
     """Turn submitted forms into CREATED requests with their first log row.
 
     Fields are checked in order and the first failure names the field:
-    request_number (missing, over 30 characters, stored already, or used by
-    an earlier form), pass_type_name, initiator_email, visitor_full_name
-    (missing or over 150 characters), visit_date.
+    request_number (missing, over 30 characters, stored already, or taken by
+    an earlier form that was accepted), pass_type_name, initiator_email,
+    visitor_full_name (missing or over 150 characters), visit_date. Trailing
+    spaces past a limit don't count and are cut before numbers are compared.
     """
-    f = one_row_per_delivery(forms)
-    earliest = f.where(F.col("request_number").isNotNull()).groupBy("request_number").agg(F.min("batch_seq").alias("first_seq"))
+    f = one_row_per_delivery(forms).withColumn("given_number", F.col("request_number"))
+    too_long = {c: F.coalesce(text_length_over(c, PASS_REQUEST.lengths[c]), F.lit(False)) for c in ("request_number", "visitor_full_name")}
+    f = cut_to_limits(f.withColumns({f"{c}_over": over for c, over in too_long.items()}), PASS_REQUEST)
     stored = t.pass_request.select("request_number").distinct().withColumn("stored", F.lit(True))
     f = (
-        f.join(earliest, "request_number", "left")
-        .join(stored, "request_number", "left")
+        f.join(stored, "request_number", "left")
         .join(pass_types_by_name(t), "pass_type_name", "left")
         .join(users_by_email(t, "initiator_email", "initiator_id"), "initiator_email", "left")
     )
-    field = (
-        F.when(
-            F.col("request_number").isNull()
-            | (F.length("request_number") > 30)
-            | F.col("stored").isNotNull()
-            | (F.col("batch_seq") != F.col("first_seq")),
-            "request_number",
-        )
-        .when(F.col("pass_type_id").isNull(), "pass_type_name")
+    no_number = F.col("request_number").isNull() | F.col("request_number_over") | F.col("stored").isNotNull()
+    other_field = (
+        F.when(F.col("pass_type_id").isNull(), "pass_type_name")
         .when(F.col("initiator_id").isNull(), "initiator_email")
-        .when(F.col("visitor_full_name").isNull() | text_length_over("visitor_full_name", 150), "visitor_full_name")
+        .when(F.col("visitor_full_name").isNull() | F.col("visitor_full_name_over"), "visitor_full_name")
         .when(F.col("visit_date").isNull(), "visit_date")
     )
-    f = f.withColumn("field", field)
+    takers = f.where(~no_number & other_field.isNull()).groupBy("request_number").agg(F.min("batch_seq").alias("taken_by"))
+    taken = F.coalesce(F.col("batch_seq") > F.col("taken_by"), F.lit(False))
+    f = f.join(takers, "request_number", "left").withColumn("field", F.when(no_number | taken, "request_number").otherwise(other_field))
     report = f.select(
         "batch_seq",
-        "request_number",
+        F.col("given_number").alias("request_number"),
         F.when(F.col("field").isNull(), "CREATED").otherwise("REFUSED").alias("outcome"),
         "field",
     )
@@ -434,6 +437,17 @@ def sync_status_from_history(t: Tables, now: dt.datetime) -> SyncResult:
     return SyncResult(r.select(*cols), changes)
 
 
+def with_statuses(requests: DataFrame, changes: DataFrame, now: dt.datetime) -> DataFrame:
+    """Requests with the status changes of :func:`sync_status_from_history` applied, from its few changed rows."""
+    new = changes.select("request_id", "new_status_id").distinct()
+    differs = F.col("new_status_id").isNotNull() & ~F.col("current_status_id").eqNullSafe(F.col("new_status_id"))
+    merged = {
+        "current_status_id": F.when(differs, F.col("new_status_id")).otherwise(F.col("current_status_id")),
+        "updated_at": F.when(differs, F.lit(now).cast("timestamp")).otherwise(F.col("updated_at")),
+    }
+    return requests.join(new, "request_id", "left").select(*[merged.get(c, F.col(c)).alias(c) for c in PASS_REQUEST.column_names])
+
+
 def dedup_history_log(t: Tables) -> DataFrame:
     """The log with one row per (request, target status, time): the earliest inserted."""
     rest = [c for c in REQUEST_STATUS_HISTORY.column_names if c not in HISTORY_KEY and c != "history_id"]

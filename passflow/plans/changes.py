@@ -1,13 +1,12 @@
 """Jobs that change tables: loads, edits, transitions, deletions, compaction.
 
-Loads append new part files to the tables they add to (see
-:mod:`passflow.sources.store`); operations that change existing rows write a
-new version of the table. The jobs here take a read-only folder of tables,
-so each run works in a new folder under the shared checkpoint folder: tables
-it appends to are first copied to ``<out>/tables``, new versions are written
-there too, next to the quarantined intake rows and the rows it reports. The
-returned DataFrame is read back from what was written, so it is never
-recomputed and shows exactly what was stored.
+The jobs take a read-only folder of tables and work in a new folder under the
+shared checkpoint folder. Loads add their rows to the given tables as further
+parts (see :mod:`passflow.sources.versions`), without copying them; operations
+that change existing rows write a new version of the table to ``<out>/tables``.
+Quarantined intake rows and reports lie beside them. The returned DataFrame is
+read back from what was written, so it is never recomputed and shows exactly
+what was stored.
 """
 
 from __future__ import annotations
@@ -22,7 +21,8 @@ from passflow.operators import loads, workflow
 from passflow.operators.reports import card_with_history as cards
 from passflow.session import new_work_folder, use_utc
 from passflow.sources import store
-from passflow.sources.tables import Tables, scan_table
+from passflow.sources.tables import Tables
+from passflow.sources.versions import Version
 
 # The instant these jobs run at, and the purge horizon for cancelled requests.
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -44,77 +44,77 @@ def _write_table(df: DataFrame, out: str, name: str) -> DataFrame:
     return store.write_version(df, f"{out}/tables", SPECS[name])
 
 
-def _writable(spark: SparkSession, root: str, out: str, *names: str) -> Tables:
-    """The tables under ``root``, with the named ones replaced by appendable copies in ``out``."""
-    store.writable_copy(spark, root, f"{out}/tables", tuple(SPECS[n] for n in names))
-    t = _tables(spark, root)
-    return t.replace(**{n: scan_table(spark, f"{out}/tables", SPECS[n]) for n in names})
-
-
-def _append(rows: DataFrame, out: str, name: str) -> None:
-    store.append_rows(rows, f"{out}/tables", SPECS[name])
+def _publish_added(spark: SparkSession, root: str, out: str, **added: str) -> Version:
+    """The given tables with the rows under each path added, as the tables of ``out``."""
+    specs = [SPECS[name] for name in added]
+    version = Version.from_tables(spark, out, root, specs)
+    for spec in specs:
+        version = version.adding(spec, added[spec.name])
+    return version.publish()
 
 
 def load_users(spark: SparkSession, root: str) -> DataFrame:
     """Append new users from the intake batch; quarantine refused rows."""
+    t = _tables(spark, root)
     out = new_work_folder(spark, "load_users")
-    t = _writable(spark, root, out, "app_user")
     res = loads.load_users(t, t.user_intake, NOW)
     _write(res.quarantine, f"{out}/quarantine/user_intake")
     inserted = _write(res.inserted, f"{out}/inserted")
-    _append(inserted, out, "app_user")
+    _publish_added(spark, root, out, app_user=f"{out}/inserted")
     return inserted
 
 
 def load_requests(spark: SparkSession, root: str) -> DataFrame:
     """Append new requests from the intake batch; quarantine refused rows."""
+    t = _tables(spark, root)
     out = new_work_folder(spark, "load_requests")
-    t = _writable(spark, root, out, "pass_request")
     res = loads.load_requests(t, t.request_intake)
     _write(res.quarantine, f"{out}/quarantine/request_intake")
     inserted = _write(res.inserted, f"{out}/inserted")
-    _append(inserted, out, "pass_request")
+    _publish_added(spark, root, out, pass_request=f"{out}/inserted")
     return inserted
 
 
 def append_history(spark: SparkSession, root: str) -> DataFrame:
     """Append new transitions from the intake batch to the log."""
+    t = _tables(spark, root)
     out = new_work_folder(spark, "append_history")
-    t = _writable(spark, root, out, "request_status_history")
     res = loads.append_history(t, t.history_intake)
     _write(res.quarantine, f"{out}/quarantine/history_intake")
     inserted = _write(res.inserted, f"{out}/inserted")
-    _append(inserted, out, "request_status_history")
+    _publish_added(spark, root, out, request_status_history=f"{out}/inserted")
     return inserted
 
 
 def create_requests(spark: SparkSession, root: str) -> DataFrame:
     """Create requests from the submitted forms; report each form's outcome."""
+    t = _tables(spark, root)
     out = new_work_folder(spark, "create_requests")
-    t = _writable(spark, root, out, "pass_request", "request_status_history")
     res = loads.create_requests(t, t.request_intake, NOW)
     report = _write(res.report, f"{out}/report")
-    requests = _write(res.requests, f"{out}/created/pass_request")
-    history = _write(res.history, f"{out}/created/request_status_history")
-    _append(requests, out, "pass_request")
-    _append(history, out, "request_status_history")
+    _write(res.requests, f"{out}/created/pass_request")
+    _write(res.history, f"{out}/created/request_status_history")
+    _publish_added(
+        spark, root, out, pass_request=f"{out}/created/pass_request", request_status_history=f"{out}/created/request_status_history"
+    )
     return report
 
 
 def apply_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Apply the status commands; report each command's outcome.
 
-    Accepted commands append log rows; the changed requests make a new
-    version of the request table.
+    Accepted commands add log rows; the changed requests make a new version
+    of the request table. Both show at once.
     """
+    t = _tables(spark, root)
     out = new_work_folder(spark, "apply_transitions")
-    t = _writable(spark, root, out, "request_status_history")
     outcomes = _write(workflow.command_outcomes(t, t.status_command), f"{out}/outcomes")
     res = workflow.transitions_from_outcomes(t, outcomes, NOW)
     report = _write(res.report, f"{out}/report")
-    history = _write(res.history, f"{out}/accepted/request_status_history")
-    _write_table(res.requests, out, "pass_request")
-    _append(history, out, "request_status_history")
+    _write(res.history, f"{out}/accepted")
+    version = Version.from_tables(spark, out, root, [SPECS["request_status_history"]])
+    version = version.adding(SPECS["request_status_history"], f"{out}/accepted")
+    version.replaced(SPECS["pass_request"], res.requests).publish()
     return report
 
 

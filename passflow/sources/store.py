@@ -1,11 +1,4 @@
-"""Writing stored tables: appends, first creation, and writable copies.
-
-A stored table is a folder ``<root>/<table>.parquet`` of Parquet part files.
-Loads only ever add rows, so they append new part files and never rewrite the
-files already there; Spark's commit protocol makes one job's files appear
-together. Operations that change existing rows (edits, merges, deletions,
-compaction) produce a new version of the table in another folder.
-"""
+"""Writing whole tables, and rows that a folder doesn't hold yet."""
 
 from __future__ import annotations
 
@@ -13,12 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from passflow.model import TableSpec
-from passflow.sources.tables import empty_table, scan_table, table_path
-
-
-def append_rows(df: DataFrame, root: str, spec: TableSpec) -> None:
-    """Add rows to a stored table as new part files."""
-    df.select(*spec.column_names).write.mode("append").parquet(table_path(root, spec.name))
+from passflow.sources.tables import scan_table, table_path
 
 
 def write_version(df: DataFrame, root: str, spec: TableSpec) -> DataFrame:
@@ -38,8 +26,9 @@ def _exists(read) -> bool:
         raise
 
 
-def table_exists(spark: SparkSession, root: str, spec: TableSpec) -> bool:
-    return _exists(lambda: scan_table(spark, root, spec))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet file or folder is there."""
+    return _exists(lambda: spark.read.schema("_ int").parquet(path))
 
 
 def append_new(df: DataFrame, folder: str) -> None:
@@ -51,23 +40,3 @@ def append_new(df: DataFrame, folder: str) -> None:
     new = df.subtract(held())
     if not new.isEmpty():
         new.write.mode("append").parquet(folder)
-
-
-def create_missing(spark: SparkSession, root: str, specs: tuple[TableSpec, ...]) -> list[str]:
-    """Create each missing table, empty, with its declared schema; names created."""
-    made = []
-    for spec in specs:
-        if not table_exists(spark, root, spec):
-            write_version(empty_table(spark, spec), root, spec)
-            made.append(spec.name)
-    return made
-
-
-def writable_copy(spark: SparkSession, source_root: str, target_root: str, specs: tuple[TableSpec, ...]) -> None:
-    """Copy tables into a new root that jobs may append to (the source stays read-only).
-
-    A missing source table is created empty.
-    """
-    for spec in specs:
-        df = scan_table(spark, source_root, spec) if table_exists(spark, source_root, spec) else empty_table(spark, spec)
-        write_version(df, target_root, spec)

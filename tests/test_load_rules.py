@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from passflow.model import APP_USER, USER_INTAKE
+from passflow.model import APP_USER, REQUEST_INTAKE, USER_INTAKE
 from passflow.operators import loads
 from passflow.plans import integrity
 from passflow.sources.tables import Tables
@@ -118,3 +118,60 @@ def test_batch_rows_are_quarantined_or_passed_on(spark, tmp_path, name):
     with pytest.raises(loads.BatchRefused):
         judge(spark, root, mode="strict", out=f"{tmp_path}/strict")
     assert not (tmp_path / "strict" / "accepted").exists()
+
+
+def request_batch(spark, rows):
+    """Made-up requests: number, pass type, email, status, name, document and visit date, with batch_seq from 1."""
+    stamp = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
+    full = [(i + 1, stamp, *r, None, None, stamp, stamp) for i, r in enumerate(rows)]
+    return spark.createDataFrame(full, REQUEST_INTAKE.schema)
+
+
+DAY = dt.date(2026, 7, 5)
+MAIL = "user1@example.com"
+
+
+def test_loaded_requests_lose_trailing_spaces_past_a_limit(spark):
+    t = sample_tables(spark)
+    batch = request_batch(
+        spark,
+        [
+            ("N" * 30 + "  ", "Visitor", MAIL, "CREATED", "v" * 150 + "  ", "d" * 100 + " ", DAY),
+            ("N" * 30, "Visitor", MAIL, "CREATED", "Same number", None, DAY),
+            ("N" * 31, "Visitor", MAIL, "CREATED", "Too long", None, DAY),
+            ("REQ-2025-0000000731", "Visitor", MAIL, "CREATED", "Stored already", None, DAY),
+            ("short  ", "Visitor", MAIL, "CREATED", "Within the limit ", None, DAY),
+        ],
+    )
+    rows = {r.request_number: r for r in loads.load_requests(t, batch).inserted.collect()}
+    assert set(rows) == {"N" * 30, "short  "}
+    assert (rows["N" * 30].visitor_full_name, rows["N" * 30].visitor_document) == ("v" * 150, "d" * 100)
+    assert rows["short  "].visitor_full_name == "Within the limit "
+
+
+def test_refused_forms_take_no_number(spark):
+    t = sample_tables(spark)
+    forms = request_batch(
+        spark,
+        [
+            ("A", "Visitor", MAIL, "CREATED", "No date", None, None),
+            ("A", "Visitor", MAIL, None, "Takes the number", None, DAY),
+            ("A", "Visitor", MAIL, "CREATED", "Too late", None, DAY),
+            ("A", "No such type", MAIL, "CREATED", "Too late as well", None, DAY),
+            ("B" * 30 + "  ", "Visitor", MAIL, "CREATED", "n" * 150 + "  ", None, DAY),
+            ("B" * 30, "Visitor", MAIL, "CREATED", "Same number", None, DAY),
+            ("C" * 31, "Visitor", MAIL, "CREATED", "Too long", None, DAY),
+            (None, "Visitor", MAIL, "CREATED", "No number", None, DAY),
+            ("REQ-2025-0000000731", "Visitor", MAIL, "CREATED", "Stored already", None, DAY),
+            ("D", "visitor", MAIL, "CREATED", None, None, None),
+            ("E", "Visitor", None, "CREATED", None, None, None),
+            ("F", "Visitor", MAIL, "CREATED", "n" * 151, None, None),
+        ],
+    )
+    result = loads.create_requests(t, forms, NOW)
+    assert [r.field for r in result.report.orderBy("batch_seq").collect()] == [
+        "visit_date", None, "request_number", "request_number", None, "request_number", "request_number", "request_number",
+        "request_number", "pass_type_name", "initiator_email", "visitor_full_name",
+    ]
+    assert {r.request_number: r.visitor_full_name for r in result.requests.collect()} == {"A": "Takes the number", "B" * 30: "n" * 150}
+    assert {r.request_number for r in result.report.collect()} >= {"B" * 30 + "  "}

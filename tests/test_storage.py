@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from passflow.model import PASS_REQUEST, REQUEST_STATUS_HISTORY, STORED
 from passflow.operators import checks, loads
 from passflow.plans import integrity, storage
-from passflow.sources import layout, store
+from passflow.sources import layout
 from passflow.sources.tables import Tables
+from passflow.sources.versions import Version
 from tests.compare import rows_of_spark, same_multiset
 from tests.conftest import tables_at
 
@@ -20,37 +21,36 @@ NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_bootstrap_twice_inserts_nothing_the_second_time(spark, folder):
     root = tables_at(folder)
-    work = tempfile.mkdtemp(prefix="passflow-boot-") + "/tables"
-    store.writable_copy(spark, root, work, STORED)
-    first = {r[0]: r for r in storage.bootstrap_in_place(spark, work, root, NOW)}
+    given = Tables.at(spark, root)
+    work = tempfile.mkdtemp(prefix="passflow-boot-")
+    _, rows = storage.bootstrap(Version.from_tables(spark, work, root, STORED), given, NOW)
+    first = {r[0]: r for r in rows}
     assert set(first) == {s.name for s in STORED}
     for name, before, inserted, after in first.values():
         assert after == before + inserted and inserted >= 0
     assert first["app_user"][2] > 0 and first["pass_request"][2] > 0 and first["request_status_history"][2] > 0
     refused = {f"{b}_intake": spark.read.parquet(f"{work}/_quarantine/{b}_intake").count() for b in ("user", "request", "history")}
-    second = storage.bootstrap_in_place(spark, work, root, NOW)
+    version, second = storage.bootstrap(Version.newest(spark, work), given, NOW)
     assert refused == {b: spark.read.parquet(f"{work}/_quarantine/{b}").count() for b in refused}
     assert all(inserted == 0 for _, _, inserted, _ in second)
-    given = Tables.at(spark, root)
-    written = Tables.at(spark, work)
     for spec in STORED:
-        assert given.frame(spec.name).subtract(written.frame(spec.name)).count() == 0, spec.name
+        assert given.frame(spec.name).subtract(version.read(spec)).count() == 0, spec.name
 
 
 def test_bootstrap_inserts_what_the_loads_insert(spark):
     root = tables_at("sf0.01")
-    work = tempfile.mkdtemp(prefix="passflow-boot-") + "/tables"
-    store.writable_copy(spark, root, work, STORED)
-    report = {r[0]: r[2] for r in storage.bootstrap_in_place(spark, work, root, NOW)}
     t = Tables.at(spark, root)
+    work = tempfile.mkdtemp(prefix="passflow-boot-")
+    _, rows = storage.bootstrap(Version.from_tables(spark, work, root, STORED), t, NOW)
+    report = {r[0]: r[2] for r in rows}
     assert report["app_user"] == loads.load_users(t, t.user_intake, NOW).inserted.count()
 
 
 def test_bootstrap_creates_missing_tables(spark):
-    root = tables_at("sf0.001")
-    # Intake from the table folder, stored tables in an empty folder.
-    work = tempfile.mkdtemp(prefix="passflow-empty-") + "/tables"
-    report = {r[0]: r for r in storage.bootstrap_in_place(spark, work, root, NOW)}
+    # Intake from the table folder, no stored tables.
+    work = tempfile.mkdtemp(prefix="passflow-empty-")
+    _, rows = storage.bootstrap(Version.newest(spark, work), Tables.at(spark, tables_at("sf0.001")), NOW)
+    report = {r[0]: r for r in rows}
     assert report["status"][2] == 6
     assert report["user_role"][2] == 4
     assert report["pass_type"][2] == 3
