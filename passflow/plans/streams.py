@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passflow.model import HISTORY_INTAKE, REQUEST_INTAKE
+from passflow.plans.analysis import SLA_LIMIT_HOURS
 from passflow.session import new_work_folder, use_utc
 from passflow.sources.tables import Tables
-from passflow.streaming import intake
+from passflow.streaming import alerts, intake
 from passflow.streaming.sinks import intake_stream
 
 
@@ -62,3 +63,9 @@ def stream_notification_outbox(spark: SparkSession, root: str) -> DataFrame:
     """One notice per new decision arriving on the change stream."""
     t, out = _setup(spark, root, "stream_notification_outbox")
     return intake.stream_notification_outbox(t, intake_stream(spark, root, HISTORY_INTAKE), out)
+
+
+def stream_sla_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Raise an alert as soon as an open stage passes its status time limit."""
+    t, out = _setup(spark, root, "stream_sla_alerts")
+    return alerts.stream_sla_alerts(t, intake_stream(spark, root, HISTORY_INTAKE), out, SLA_LIMIT_HOURS)
