@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passflow.functions.columns import (
+    MICROS_PER_HOUR,
     email_key,
     hours_between,
+    micros_between,
     seconds_between,
     utc_date,
     utc_month,
@@ -396,12 +398,11 @@ def stage_durations(t: Tables) -> DataFrame:
     )
 
 
-def sla_breaches(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float]) -> DataFrame:
-    """Stages longer than their status time limit; an open stage runs to ``as_of``.
+def limited_stages(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float]) -> DataFrame:
+    """Stages of the statuses with a time limit, from log rows up to ``as_of``.
 
-    Only log rows up to ``as_of`` count. A stage ends at the request's next
-    row of any status, so the next-row time is taken before filtering by
-    status.
+    A stage ends at the request's next row of any status (``next_at``), so
+    the next-row time is taken before filtering by status. ``limit`` is in hours.
     """
     h = t.request_status_history.where(F.col("changed_at") <= F.lit(as_of)).select(
         "history_id", "request_id", "to_status_id", "changed_at"
@@ -409,8 +410,13 @@ def sla_breaches(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float])
     h = with_next(h, ["request_id"], LOG_ORDER, ["changed_at"], log_day()).withColumnRenamed("next_changed_at", "next_at")
     limits = F.create_map(*[x for code, hours in limits_hours.items() for x in (F.lit(code), F.lit(float(hours)))])
     staged = h.join(status_as(t, "to_status_id", "status_code"), "to_status_id").withColumn("limit", limits[F.col("status_code")])
+    return staged.where(F.col("limit").isNotNull())
+
+
+def sla_breaches(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float]) -> DataFrame:
+    """Stages longer than their status time limit; an open stage runs to ``as_of``."""
     end = F.coalesce("next_at", F.lit(as_of).cast("timestamp"))
-    staged = staged.where(F.col("limit").isNotNull()).select(
+    staged = limited_stages(t, as_of, limits_hours).select(
         "history_id",
         "request_id",
         "status_code",
@@ -423,6 +429,49 @@ def sla_breaches(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float])
     return staged.where(F.col("duration_hours") > F.col("limit")).drop("limit")
 
 
+def sla_breach_forecast(t: Tables, as_of: dt.datetime, limits_hours: dict[str, float], piece_micros: int = 60_000_000) -> DataFrame:
+    """How likely each open stage still within its time limit is to miss it.
+
+    Among the ended stages of the same status that lasted longer than the open
+    one has so far, ``breach_share`` is the part that went over the limit.
+
+    Stages are never paired. Ended ones are counted by length, in pieces of a
+    minute; an open stage adds the totals of all longer pieces to a running
+    count within its own. A status has at most as many pieces as its limit has
+    minutes, and one for everything longer, so a status that holds most rows
+    is spread like any other.
+    """
+    lasted = micros_between("changed_at", F.coalesce("next_at", F.lit(as_of).cast("timestamp")))
+    limit = (F.col("limit") * MICROS_PER_HOUR).cast("long")
+    piece = F.floor(F.least(F.col("lasted"), F.col("limit_micros") + piece_micros) / piece_micros)
+    stages = limited_stages(t, as_of, limits_hours).withColumns({"lasted": lasted, "limit_micros": limit}).withColumn("piece", piece)
+    running = stages.where(F.col("next_at").isNull() & (F.col("lasted") <= F.col("limit_micros")))
+    ended = stages.where(F.col("next_at").isNotNull()).groupBy("status_code", "limit_micros", "piece", "lasted").agg(F.count("*").alias("n"))
+
+    over = F.sum(F.when(F.col("lasted") > F.col("limit_micros"), F.col("n")).otherwise(0)).alias("over")
+    totals = ended.groupBy("status_code", "piece").agg(F.sum("n").alias("total"), over)
+    # A piece needs a row even if only open stages fall into it.
+    totals = running.select("status_code", "piece").distinct().join(totals, ["status_code", "piece"], "full_outer")
+    of_status = Window.partitionBy("status_code")
+    longer = of_status.orderBy(F.desc("piece")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        "status_code", "piece", F.coalesce(F.sum("total").over(longer), F.lit(0)).alias("longer"), F.coalesce(F.sum("over").over(of_status), F.lit(0)).alias("over")
+    )
+    within = Window.partitionBy("status_code", "piece").orderBy(F.desc("lasted")).rangeBetween(Window.unboundedPreceding, -1)
+    both = running.unionByName(ended.where(F.col("lasted") <= F.col("limit_micros") + piece_micros), allowMissingColumns=True)
+    counted = both.withColumn("longer_here", F.coalesce(F.sum("n").over(within), F.lit(0))).where(F.col("history_id").isNotNull())
+    comparable = F.col("longer") + F.col("longer_here")
+    return counted.join(totals, ["status_code", "piece"]).select(
+        "history_id",
+        "request_id",
+        "status_code",
+        F.col("changed_at").alias("stage_start"),
+        ((F.col("limit_micros") - F.col("lasted")) / MICROS_PER_HOUR).alias("hours_left"),
+        comparable.alias("comparable_stages"),
+        F.when(comparable > 0, F.col("over") / comparable).alias("breach_share"),
+    )
+
+
 AGE_BUCKETS = ((24.0, "under 1 day"), (72.0, "1-3 days"), (168.0, "3-7 days"), (720.0, "7-30 days"))
 
 

@@ -140,6 +140,11 @@ def sla_breaches(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sla_breaches(_tables(spark, root), SLA_AS_OF, SLA_LIMIT_HOURS)
 
 
+def sla_breach_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each stage open on 2026-07-01 and within its time limit is to miss it."""
+    return analytics.sla_breach_forecast(_tables(spark, root), SLA_AS_OF, SLA_LIMIT_HOURS)
+
+
 def open_request_aging(spark: SparkSession, root: str) -> DataFrame:
     """Open requests with the hours spent in their current status on 2026-07-01."""
     return analytics.open_request_aging(_tables(spark, root), SLA_AS_OF)
