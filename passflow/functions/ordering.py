@@ -87,3 +87,17 @@ def with_first(df: DataFrame, key: list[str], order: list[str], col: str, name:
     first = df.groupBy(*[F.col(k).alias(k2) for k, k2 in keys.items()]).agg(_edge(F.min, order, [col]))
     first = first.select(*keys.values(), F.col("edge.v0").alias(name))
     return df.join(first, [F.col(k).eqNullSafe(F.col(k2)) for k, k2 in keys.items()]).drop(*keys.values())
+
+
+def with_position(df: DataFrame, key: list[str], order: list[str | Column], piece: Column, name: str) -> DataFrame:
+    """Add ``name``: the row's place among those of its key in ``order``, from 1 without gaps.
+
+    Rows are numbered within their piece; the totals of the pieces before it,
+    one row per key and piece, are added. Keys must not be null here.
+    """
+    rows = _in_pieces(df, piece).drop(OWN)
+    before = Window.partitionBy(*key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*key, PIECE).agg(F.count("*").alias("_total"))
+    bases = totals.select(*key, PIECE, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
+    place = F.row_number().over(Window.partitionBy(*key, PIECE).orderBy(*order))
+    return rows.join(bases, [*key, PIECE]).withColumn(name, F.col("_base") + place).drop(PIECE, "_base")

@@ -10,7 +10,10 @@ A Parquet folder has no index, so each access path becomes a layout instead:
 - history is partitioned by the UTC month of the change and sorted by
   request and change time, so one request's log sits in few row groups;
 - users are sorted by email with an email bloom filter, for the lookups of
-  one initiator by email.
+  one initiator by email;
+- initiators' request lists are partitioned by a hash of the initiator and
+  sorted by initiator and place in the list;
+- the change log is sorted by request and time.
 
 Files are cut by range partitioning on the partition and sort keys, which
 spreads a busy month over many files instead of one task.
@@ -18,7 +21,7 @@ spreads a busy month over many files instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passflow.functions.columns import month_text, utc_month
@@ -26,6 +29,9 @@ from passflow.model import APP_USER, PASS_REQUEST, REQUEST_STATUS_HISTORY, Table
 
 REQUEST_MONTH = "visit_month"
 HISTORY_MONTH = "change_month"
+INITIATOR_BUCKET = "initiator_bucket"
+#: Folders that initiators' lists are spread over.
+INITIATOR_BUCKETS = 64
 
 
 def _write_sorted(df: DataFrame, path: str, month: str, sort_keys: list[str], bloom: list[str]) -> None:
@@ -56,6 +62,32 @@ def write_user_layout(users: DataFrame, path: str) -> None:
     laid.write.mode("errorifexists").option("parquet.bloom.filter.enabled#email", "true").parquet(path)
 
 
+def _bucket(initiator_id: Column) -> Column:
+    return F.pmod(F.xxhash64(initiator_id.cast("bigint")), F.lit(INITIATOR_BUCKETS)).cast("int")
+
+
+def write_initiator_lists(lists: DataFrame, path: str) -> DataFrame:
+    """Write request lists so that one initiator's rows lie side by side in one folder; the rows read back."""
+    laid = lists.withColumn(INITIATOR_BUCKET, _bucket(F.col("initiator_id")))
+    keys = [INITIATOR_BUCKET, "initiator_id", "list_position"]
+    laid.repartitionByRange(*keys).sortWithinPartitions(*keys).write.partitionBy(INITIATOR_BUCKET).parquet(path)
+    return lists.sparkSession.read.schema(laid.schema).parquet(path).drop(INITIATOR_BUCKET)
+
+
+def initiator_list(spark: SparkSession, path: str, initiator_id: int) -> DataFrame:
+    """One initiator's list from :func:`write_initiator_lists`: one folder is opened, and statistics skip the other lists in it."""
+    rows = spark.read.parquet(path)
+    found = rows.where((F.col(INITIATOR_BUCKET) == _bucket(F.lit(initiator_id))) & (F.col("initiator_id") == initiator_id))
+    return found.drop(INITIATOR_BUCKET).orderBy("list_position")
+
+
+def write_change_log(entries: DataFrame, path: str) -> DataFrame:
+    """Write log entries so that those of one request are read together, in order of time; the rows read back."""
+    keys = ["request_id", "changed_at", "entry_type", "source_id"]
+    entries.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
+    return entries.sparkSession.read.schema(entries.schema).parquet(path)
+
+
 def read_layout(spark: SparkSession, path: str, spec: TableSpec, month: str) -> DataFrame:
     """Read a laid-out table back: its columns, plus the month partition as text."""
     schema = spec.schema.add(month, "string")
