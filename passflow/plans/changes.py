@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passflow.model import SPECS
-from passflow.operators import loads, workflow
+from passflow.operators import command_cards, corrections, dictionaries, loads, workflow
 from passflow.operators.reports import card_with_history as cards
 from passflow.session import new_work_folder, use_utc
 from passflow.sources import store
@@ -207,3 +207,25 @@ def card_with_history(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     out = new_work_folder(spark, "cards")
     return _write(cards(t), f"{out}/cards")
+
+
+def cards_for_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Full cards, history included, of the requests that the waiting status commands name."""
+    t = _tables(spark, root)
+    return command_cards.cards_for_commands(t, t.status_command)
+
+
+def delete_dictionary_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Delete roles, pass types and statuses that nothing refers to; report what holds the others."""
+    t = _tables(spark, root)
+    out = new_work_folder(spark, "delete_dictionary_entries")
+    report = _write(dictionaries.dictionary_references(t), f"{out}/report")
+    for name, kept in dictionaries.without_deleted(t, report).items():
+        _write_table(kept, out, name)
+    return report
+
+
+def intake_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Find corrections among arriving requests whose number is already stored."""
+    t = _tables(spark, root)
+    return corrections.intake_corrections(t, t.request_intake)

@@ -6,13 +6,12 @@ repeats output: file sinks commit each micro-batch exactly once, and
 ``foreachBatch`` outputs go through :class:`EpochSink`.
 
 - validation is stateless per row against the static dictionaries and users;
-- loads and appends need the table as left by earlier micro-batches, so they
-  run the batch operator per micro-batch against the stored table plus the
-  rows earlier epochs added;
+- loads and appends run the batch operator per micro-batch against the given
+  table, then merge its rows into a keyed table, of which they rewrite only the
+  buckets they touch;
 - de-duplication of changes keeps state only within the allowed lateness,
   because the event time is part of the key;
-- the current status per request is a running max, kept in state and
-  emitted in update mode;
+- the current status per request is kept in such a keyed table too;
 - hourly counts de-duplicate in state, then each micro-batch writes partial
   counts that add up.
 """
@@ -23,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from passflow.model import PASS_REQUEST, REQUEST_STATUS_HISTORY
+from passflow.model import PASS_REQUEST, REQUEST_STATUS_HISTORY, TableSpec
 from passflow.operators import checks, loads
+from passflow.sources.keyed import bucket_keys, merge_rows
 from passflow.sources.tables import Tables
+from passflow.sources.versions import Version
 from passflow.streaming.sinks import EpochSink, run_until_caught_up
 
 VIOLATION_SCHEMA = T.StructType(
@@ -63,40 +64,46 @@ def stream_validate_requests(t: Tables, stream: DataFrame, out: str) -> DataFram
     return accepted.unionByName(rules.select("batch_seq", F.lit(False).alias("accepted"), "rules"))
 
 
+def _target(t: Tables, out: str, spec: TableSpec) -> Version:
+    """The table that a stream adds to: the given rows, and what earlier micro-batches merged."""
+    seen = Version.newest(t.spark, f"{out}/tables")
+    return seen if seen.number or not t.root else Version.from_tables(t.spark, seen.root, t.root, [spec])
+
+
 def stream_load_requests(t: Tables, stream: DataFrame, out: str) -> DataFrame:
-    """Insert arriving requests whose number is new, per micro-batch.
+    """Add arriving requests whose number is new to the request table under ``out``.
 
-    Each micro-batch is loaded against the stored requests plus the rows
-    earlier epochs inserted, exactly as the batch load would.
+    Each micro-batch is checked against the given requests as the batch load
+    would. Of rows with one number the smallest batch_seq wins, also when it
+    arrives in a later micro-batch. Returns the added rows.
     """
-    inserted = EpochSink(f"{out}/inserted", PASS_REQUEST.schema)
     quarantine = EpochSink(f"{out}/quarantine", VIOLATION_SCHEMA)
-    spark = t.spark
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        current = t.pass_request.unionByName(inserted.read(spark, before_epoch=epoch_id))
-        res = loads.load_requests(t.replace(pass_request=current), batch)
+        res = loads.load_requests(t, batch)
         quarantine.write(res.quarantine, epoch_id)
-        inserted.write(res.inserted, epoch_id)
+        # Ids rise with batch_seq from the highest given id.
+        merge_rows(_target(t, out, PASS_REQUEST), PASS_REQUEST, res.inserted, ["request_number"], ["request_id"], F.min)
 
     run_until_caught_up(stream.writeStream.foreachBatch(load), f"{out}/checkpoints/load")
-    return inserted.read(spark)
+    return _target(t, out, PASS_REQUEST).read(PASS_REQUEST, bucket_keys())
 
 
 def stream_append_history(t: Tables, stream: DataFrame, out: str) -> DataFrame:
-    """Append arriving transitions new on (request, target status, time), per micro-batch."""
-    appended = EpochSink(f"{out}/appended", REQUEST_STATUS_HISTORY.schema)
+    """Add arriving transitions new on (request, target status, time) to the status log under ``out``.
+
+    As for requests, the smallest batch_seq wins whenever it arrives. Returns
+    the added rows.
+    """
     quarantine = EpochSink(f"{out}/quarantine", VIOLATION_SCHEMA)
-    spark = t.spark
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        log = t.request_status_history.unionByName(appended.read(spark, before_epoch=epoch_id))
-        res = loads.append_history(t.replace(request_status_history=log), batch)
+        res = loads.append_history(t, batch)
         quarantine.write(res.quarantine, epoch_id)
-        appended.write(res.inserted, epoch_id)
+        merge_rows(_target(t, out, REQUEST_STATUS_HISTORY), REQUEST_STATUS_HISTORY, res.inserted, loads.HISTORY_KEY, ["history_id"], F.min)
 
     run_until_caught_up(stream.writeStream.foreachBatch(append), f"{out}/checkpoints/append")
-    return appended.read(spark)
+    return _target(t, out, REQUEST_STATUS_HISTORY).read(REQUEST_STATUS_HISTORY, bucket_keys())
 
 
 def stream_dedup_history(stream: DataFrame, out: str, lateness: str = ALLOWED_LATENESS) -> DataFrame:
@@ -110,38 +117,37 @@ def stream_dedup_history(stream: DataFrame, out: str, lateness: str = ALLOWED_LA
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{out}/deduped")
 
 
-CURRENT_SCHEMA = T.StructType(
-    [
-        T.StructField("request_number", T.StringType()),
-        T.StructField("latest_changed_at", T.TimestampType()),
-        T.StructField("latest_batch_seq", T.LongType()),
-        T.StructField("latest_status_code", T.StringType()),
-    ]
+CURRENT_STATUS = TableSpec(
+    "current_status",
+    (
+        ("request_number", T.StringType()),
+        ("latest_changed_at", T.TimestampType()),
+        ("latest_batch_seq", T.LongType()),
+        ("latest_status_code", T.StringType()),
+    ),
 )
 
 
 def stream_current_status(stream: DataFrame, out: str) -> DataFrame:
     """Each request number's latest reported status, in any arrival order.
 
-    The state keeps one running max of (changed_at, batch_seq, status) per
-    number; update mode emits the numbers a micro-batch changed, and the
-    table is the max over everything emitted.
+    The table holds one row per number. A micro-batch is reduced to its latest
+    row per number, which replaces the stored one if it is later.
     """
-    latest = stream.groupBy("request_number").agg(F.max(F.struct("changed_at", "batch_seq", "to_status_code")).alias("m"))
-    rows = latest.select(
+    spark = stream.sparkSession
+    rows = stream.select(
         "request_number",
-        F.col("m.changed_at").alias("latest_changed_at"),
-        F.col("m.batch_seq").alias("latest_batch_seq"),
-        F.col("m.to_status_code").alias("latest_status_code"),
-    )
-    sink = EpochSink(f"{out}/current", CURRENT_SCHEMA)
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda df, epoch: sink.write(df, epoch))
-    run_until_caught_up(writer, f"{out}/checkpoints/current")
-    emitted = sink.read(stream.sparkSession)
-    final = emitted.groupBy("request_number").agg(
-        F.max(F.struct("latest_changed_at", "latest_batch_seq", "latest_status_code")).alias("m")
+        F.col("changed_at").alias("latest_changed_at"),
+        F.col("batch_seq").alias("latest_batch_seq"),
+        F.col("to_status_code").alias("latest_status_code"),
     )
-    return final.select("request_number", F.col("m.latest_status_code").alias("latest_status_code"), F.col("m.latest_changed_at").alias("latest_changed_at"))
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        order = ["latest_changed_at", "latest_batch_seq"]
+        merge_rows(Version.newest(spark, f"{out}/tables"), CURRENT_STATUS, batch, ["request_number"], order, F.max)
+
+    run_until_caught_up(rows.writeStream.outputMode("update").foreachBatch(update), f"{out}/checkpoints/current")
+    return Version.newest(spark, f"{out}/tables").read(CURRENT_STATUS).select("request_number", "latest_status_code", "latest_changed_at")
 
 
 COUNT_SCHEMA = T.StructType(

@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passflow.model import TableSpec
@@ -66,7 +65,7 @@ class EpochSink:
                 return None
             raise
 
-    def read(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """All rows written, repeated attempts of an epoch counted once.
 
         Attempts of one epoch write the same rows, and an attempt cut short
@@ -76,6 +75,4 @@ class EpochSink:
         df = self._read_all(spark)
         if df is None:
             return spark.createDataFrame([], self.schema)
-        if before_epoch is not None:
-            df = df.where(F.col("epoch") < F.lit(before_epoch))
         return df.drop("run").distinct().select(*self.schema.fieldNames())

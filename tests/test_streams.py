@@ -6,9 +6,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from passflow.model import HISTORY_INTAKE, REQUEST_INTAKE
+from passflow.model import HISTORY_INTAKE, PASS_REQUEST, REQUEST_INTAKE
 from passflow.operators import checks, loads
+from passflow.sources.keyed import merge_rows
 from passflow.sources.tables import Tables
+from passflow.sources.versions import Version
 from passflow.streaming import intake
 from passflow.streaming.sinks import EpochSink, intake_stream
 from tests.compare import rows_of_spark, same_multiset
@@ -66,8 +68,9 @@ def test_validation_stream_equals_batch_check(spark, t):
         assert r.accepted == (r.batch_seq not in rules)
 
 
-def test_load_stream_equals_batch_load(spark, t):
-    got = run_in_two_sittings(spark, t, REQUEST_INTAKE, intake.stream_load_requests, thirds(t.request_intake))
+@pytest.mark.parametrize("arrival", [list, reversed])
+def test_load_stream_equals_batch_load(spark, t, arrival):
+    got = run_in_two_sittings(spark, t, REQUEST_INTAKE, intake.stream_load_requests, list(arrival(thirds(t.request_intake))))
     want = loads.load_requests(t, t.request_intake).inserted
     assert same_multiset(rows_of_spark(without(got, "request_id")), rows_of_spark(without(want, "request_id")))
     ids = [r.request_id for r in got.collect()]
@@ -75,8 +78,9 @@ def test_load_stream_equals_batch_load(spark, t):
     assert min(ids) > t.pass_request.agg(F.max("request_id")).first()[0]
 
 
-def test_append_stream_equals_batch_append(spark, t):
-    got = run_in_two_sittings(spark, t, HISTORY_INTAKE, intake.stream_append_history, thirds(t.history_intake))
+@pytest.mark.parametrize("arrival", [list, reversed])
+def test_append_stream_equals_batch_append(spark, t, arrival):
+    got = run_in_two_sittings(spark, t, HISTORY_INTAKE, intake.stream_append_history, list(arrival(thirds(t.history_intake))))
     want = loads.append_history(t, t.history_intake).inserted
     assert same_multiset(rows_of_spark(without(got, "history_id")), rows_of_spark(without(want, "history_id")))
     ids = [r.history_id for r in got.collect()]
@@ -122,6 +126,33 @@ def test_outbox_stream_sends_each_notice_once(spark, t):
     assert len(keys) == decisions.count()
 
 
+def test_the_smaller_batch_seq_wins_when_it_arrives_later(spark, t):
+    # Made-up requests with one new number: the second in the batch arrives first.
+    row = t.request_intake.where("request_number is not null").join(loads.load_requests(t, t.request_intake).inserted.select("request_number"), "request_number", "left_semi").first()
+    first, second = ({**row.asDict(), "request_number": "ONE-NUMBER", "batch_seq": n, "comment": f"row {n}"} for n in (1, 2))
+    landing, out = tempfile.mkdtemp(prefix="passflow-landing-"), tempfile.mkdtemp(prefix="passflow-stream-")
+    for arriving in (second, first, second):
+        spark.createDataFrame([arriving], REQUEST_INTAKE.schema).write.mode("append").parquet(f"{landing}/request_intake.parquet")
+        got = intake.stream_load_requests(t, intake_stream(spark, landing, REQUEST_INTAKE), out).collect()
+        assert len(got) == 1
+    assert got[0].comment == "row 1"
+    table = Version.newest(spark, f"{out}/tables").read(PASS_REQUEST)
+    assert table.count() == t.pass_request.count() + 1
+
+
+def test_merging_touches_only_the_buckets_of_its_keys(spark):
+    spec = intake.CURRENT_STATUS
+    rows = lambda numbers, seq: spark.createDataFrame([(n, dt.datetime(2026, 1, 1), seq, "CREATED") for n in numbers], spec.schema)
+    merge = lambda version, new: merge_rows(version, spec, new, ["request_number"], ["latest_changed_at", "latest_batch_seq"], F.max)
+    all_keys = [*map(str, range(500)), None]
+    first = merge(Version(spark, tempfile.mkdtemp(prefix="passflow-keyed-")), rows(all_keys, 1))
+    second = merge(first, rows(["7"], 2))
+    assert len(set(second.parts) - set(first.parts)) == 1 and len(second.parts) == len(first.parts)
+    third = merge(second, rows(["7", None], 1))
+    assert {r.request_number: r.latest_batch_seq for r in third.read(spec).collect()} == {k: 2 if k == "7" else 1 for k in all_keys}
+    assert third.read(spec).count() == 501 and merge(third, rows([], 1)) == third
+
+
 def test_replayed_epoch_counts_once(spark):
     out = tempfile.mkdtemp(prefix="passflow-epochs-")
     sink = EpochSink(out, HISTORY_INTAKE.schema)
@@ -130,4 +161,3 @@ def test_replayed_epoch_counts_once(spark):
     sink.write(rows, 0)
     sink.write(rows, 1)
     assert sink.read(spark).count() == 2
-    assert sink.read(spark, before_epoch=1).count() == 1
