@@ -6,11 +6,12 @@ and keeps them in the order of the text, so texts share a sketch if they share
 most k-mers in the same order: small edit distance, not just equal contents.
 
 Texts with a common sketch are candidates. A pair counts if a banded alignment
-of its k-mers matches enough of them, and linked texts form classes. Texts are
-compared in rounds, each with the next few centres of every sketch, until all
-texts of a sketch are in one class or have been centres. The text whose
-sketches are the most common goes first: among copies edited one by one that is
-their original, so a group of n copies takes about n comparisons.
+of its k-mers matches enough of them, and linked texts form classes. First the
+texts of each sketch are compared with a few centres. The text whose sketches
+are the most common goes first: among copies edited one by one that is their
+original, so a group of n copies takes about n comparisons. What is then left
+are mostly different texts around a common passage. Of these only texts that
+share one of their rarest k-mers are compared, as near copies must.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from passflow.llm.shared import bound_batches, stored
 from passflow.llm.words import WORD_STEP, mix, repeats_before, window_hashes, word_hashes
 
 SKETCH_SCHEMA = "text_id binary, n_kmers long, sketches array<long>, odd array<long>"
+#: Centres per sketch in each round.
+CENTRES = (1, 8)
 #: Whole numbers of 64 bits that hold a text's odd cells.
 ODD_PARTS = 16
 
@@ -120,62 +123,109 @@ def _verify(k: int, least: float):
     return run
 
 
+def _all_kmers(k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kmers = [labelled_kmers(text.as_py(), k).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("text_id"), pa.array(kmers, pa.list_(pa.int64()))], ["text_id", "kmers"])
+
+    return run
+
+
 def shared_sketches(sketched: DataFrame) -> DataFrame:
     """The texts of each sketch that several have: sketch, place (from 0), text_id, n_kmers and odd.
 
     Pairs of neighbouring sketches serve as sketches too; they hold closer
     texts. Places go by how many texts share a text's sketches, most first.
+    Of sketches that the same texts have, one is kept.
     """
     n = F.size("sketches")
     after = F.concat(F.slice("sketches", 2, n), F.slice("sketches", 1, 1))
     both = F.zip_with("sketches", after, lambda x, y: F.xxhash64(x, y))
     keyed = sketched.where(n > 0).select("text_id", F.explode(F.array_distinct(F.concat("sketches", both))).alias("sketch"))
-    common = keyed.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    shared = stored(keyed.join(common, "sketch"), "shared")
+    members = [F.sum(F.xxhash64(F.lit(seed), "text_id").cast("decimal(38,0)")).alias(f"members_{seed}") for seed in (1, 2)]
+    common = stored(keyed.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts"), *members).where("texts > 1"), "common")
+    shared = stored(keyed.join(common.select("sketch", "texts"), "sketch"), "shared")
     spread = shared.groupBy("text_id").agg(F.sum("texts").alias("spread"))
+    one_of_each = common.groupBy("texts", "members_1", "members_2").agg(F.min("sketch").alias("sketch")).select("sketch")
     about = sketched.select("text_id", "n_kmers", "odd").join(spread, "text_id")
     places = Window.partitionBy("sketch").orderBy(F.desc("spread"), "text_id")
-    return shared.drop("texts").join(about, "text_id").withColumn("place", F.row_number().over(places) - 1).drop("spread")
+    return shared.drop("texts").join(one_of_each, "sketch").join(about, "text_id").withColumn("place", F.row_number().over(places) - 1).drop("spread")
 
 
-def candidate_pairs(shared: DataFrame, first: int, end: int, least: float) -> DataFrame:
-    """Pairs (a, b) of text ids to compare: centres at places from ``first`` to before ``end``, and texts after them.
+def _could_match(least: float):
+    """Whether texts ``a`` and ``b`` are of two classes and may be similar enough.
 
-    Left out are texts of one class, and pairs that can't be similar enough:
-    their numbers of k-mers, or their odd cells, differ too much.
+    They can't be if their numbers of k-mers, or their odd cells, differ too much.
     """
     size, other = F.col("a.n_kmers"), F.col("b.n_kmers")
     apart = sum((F.bit_count(F.col("a.odd")[i].bitwiseXOR(F.col("b.odd")[i])) for i in range(ODD_PARTS)), F.lit(0))
     similar = (F.least(size, other) >= least * F.greatest(size, other)) & (apart * (1 + least) <= (size + other) * (1 - least) + 1e-6)
-    met = (F.col("a.sketch") == F.col("b.sketch")) & (F.col("a.place") < F.col("b.place")) & (F.col("a.class_text") != F.col("b.class_text"))
-    centres = shared.where((F.col("place") >= first) & (F.col("place") < end))
-    return centres.alias("a").join(shared.alias("b"), met & similar).select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b")).distinct()
+    return (F.col("a.class_text") != F.col("b.class_text")) & similar
+
+
+def _pairs(a: DataFrame, b: DataFrame, met) -> DataFrame:
+    return a.alias("a").join(b.alias("b"), met).select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b")).distinct()
+
+
+def centre_pairs(shared: DataFrame, first: int, end: int, least: float) -> DataFrame:
+    """Pairs (a, b) of text ids to compare: centres at places from ``first`` to before ``end``, and texts after them."""
+    met = (F.col("a.sketch") == F.col("b.sketch")) & (F.col("a.place") < F.col("b.place"))
+    return _pairs(shared.where((F.col("place") >= first) & (F.col("place") < end)), shared, met & _could_match(least))
+
+
+def rare_pairs(shared: DataFrame, texts: DataFrame, k: int, least: float) -> DataFrame:
+    """Pairs (a, b) of text ids to compare: those that share one of their rarest k-mers.
+
+    Two texts that match in a share ``least`` have at least that share of
+    either's k-mers in common. So in any one order they share a k-mer among
+    the first ``n - least * n + 1`` of each. Taking the rarest first, a passage
+    that many texts share brings none of them together.
+    """
+    about = shared.select("text_id", "class_text", "n_kmers", "odd").dropDuplicates(["text_id"])
+    held = texts.join(about.select("text_id"), "text_id", "left_semi").mapInArrow(_all_kmers(k), "text_id binary, kmers array<long>")
+    kmers = stored(held.select("text_id", F.explode("kmers").alias("kmer")), "kmers")
+    counts = kmers.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts"))
+    rank = F.row_number().over(Window.partitionBy("text_id").orderBy("texts", "kmer"))
+    ranked = kmers.join(counts, "kmer").withColumn("rank", rank).where("texts > 1").join(about, "text_id")
+    rare = stored(ranked.where(F.col("rank") <= F.col("n_kmers") * (1 - least) + 1 + 1e-6).drop("texts", "rank"), "rare")
+    mixed = rare.groupBy("kmer").agg(F.min("class_text").alias("low"), F.max("class_text").alias("high")).where("low != high").select("kmer")
+    rare = rare.join(mixed, "kmer")
+    return _pairs(rare, rare, (F.col("a.kmer") == F.col("b.kmer")) & (F.col("a.text_id") < F.col("b.text_id")) & _could_match(least))
+
+
+def _matching(pairs: DataFrame, texts: DataFrame, k: int, least: float) -> DataFrame:
+    """The pairs whose texts an alignment links."""
+    pairs = stored(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    shown = stored(texts.join(wanted, "text_id", "left_semi"), "texts")
+    compared = pairs.join(shown.toDF("a", "text_a"), "a").join(shown.toDF("b", "text_b"), "b")
+    return stored(compared.mapInArrow(_verify(k, least), "a binary, b binary"), "links")
 
 
 def compared_classes(shared: DataFrame, texts: DataFrame, k: int, least: float) -> DataFrame:
-    """text_id and class_text of all texts that are linked to another by a shared sketch and an alignment.
+    """text_id and class_text of all texts that an alignment links to another.
 
-    Every round takes eight times as many centres as the last. Sketches whose
-    texts are all in one class, or have all been centres, are done.
+    After each round of centres, sketches whose texts are all in one class, or
+    have all been centres, are done. The rest is compared by rare k-mers.
     """
     left = stored(shared.withColumn("class_text", F.col("text_id")), "shared")
     links = left.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0)
     classes = links.toDF("text_id", "class_text")
-    first, centres = 0, 1
-    while not left.isEmpty():
-        pairs = stored(candidate_pairs(left, first, first + centres, least), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-        shown = stored(texts.join(wanted, "text_id", "left_semi"), "texts")
-        compared = pairs.join(shown.toDF("a", "text_a"), "a").join(shown.toDF("b", "text_b"), "b")
-        found = stored(compared.mapInArrow(_verify(k, least), "a binary, b binary"), "links")
+    first = 0
+    for centres in CENTRES:
+        found = _matching(centre_pairs(left, first, first + centres, least), texts, k, least)
         if not found.isEmpty():
             links = links.union(found)
             classes = linked_classes(links)
             left = left.drop("class_text").join(classes, "text_id", "left").withColumn("class_text", F.coalesce("class_text", "text_id"))
-        first, centres = first + centres, centres * 8
+        first += centres
         ends = left.groupBy("sketch").agg(F.max("place").alias("last"), F.min("class_text").alias("low"), F.max("class_text").alias("high"))
         left = stored(left.join(ends.where((F.col("last") > first) & (F.col("low") != F.col("high"))), "sketch", "left_semi"), "shared")
-    return classes
+    if left.isEmpty():
+        return classes
+    found = _matching(rare_pairs(left, texts, k, least), texts, k, least)
+    return classes if found.isEmpty() else linked_classes(links.union(found))
 
 
 def linked_classes(links: DataFrame) -> DataFrame:
@@ -256,5 +306,6 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     found = near_duplicates(docs, **options)
     kept = found.where((F.col("doc_id").eqNullSafe(F.col("class_id"))) & F.col("first")).select("doc_id", "text_id").distinct()
     kept = kept.select(*_doc_key(), F.col("text_id").alias("_text"))
-    keys = docs.select("*", *_doc_key(), _text_id().alias("_text"))
-    return keys.join(kept, ["_doc", "_none", "_text"]).dropDuplicates(["_doc", "_none", "_text"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    keys = docs.select(row, *_doc_key(), _text_id().alias("_text"))
+    return keys.join(kept, ["_doc", "_none", "_text"]).dropDuplicates(["_doc", "_none", "_text"]).select("row.*")

@@ -3,7 +3,7 @@
 import random
 
 from passflow.llm.jobs import duplicate_classes
-from passflow.llm.near_duplicates import alignment, drop_near_duplicates, labelled_kmers, linked_classes, near_duplicates
+from passflow.llm.near_duplicates import alignment, drop_near_duplicates, labelled_kmers, linked_classes, near_duplicates, odd_cells, rare_pairs
 from tests.conftest import tables_at
 
 SCHEMA = "doc_id long, text string, text_id string"
@@ -84,12 +84,31 @@ def test_large_group_of_copies_edited_one_by_one(spark):
     assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
 
 
+def test_a_common_passage_brings_no_texts_together(spark):
+    """Made-up texts: each has a near copy of its own, and all share a passage."""
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    passage = [word() for _ in range(50)]
+    for n in (100, 200):
+        texts = []
+        for _ in range(n):
+            own = [word() for _ in range(80)]
+            texts += [own + passage, [word(), *own[1:]] + passage]
+        rows = [(bytes([i // 256, i % 256]), " ".join(t)) for i, t in enumerate(texts)]
+        shown = spark.createDataFrame(rows, "text_id binary, text string")
+        about = [(b, b, len(labelled_kmers(t)), odd_cells(labelled_kmers(t))) for b, t in rows]
+        shared = spark.createDataFrame(about, "text_id binary, class_text binary, n_kmers long, odd array<long>")
+        pairs = {tuple(map(bytes, r)) for r in rare_pairs(shared, shown, 5, 0.8).collect()}
+        assert pairs == {(rows[i][0], rows[i + 1][0]) for i in range(0, 2 * n, 2)}
+
+
 def test_near_copies_without_an_id(spark):
     """Made-up texts, some of them only in rows without a doc_id."""
     near, _ = made_copies(3)
     docs = spark.createDataFrame([(None, near[0], "x"), (None, near[0], "x"), (7, near[1], "x"), (None, near[2], "x")], SCHEMA)
     assert [(r.class_id, r.copies) for r in near_duplicates(docs).collect()] == [(7, 4)] * 4
-    assert [r.doc_id for r in drop_near_duplicates(docs).collect()] == [7]
+    named = docs.withColumnsRenamed({"text_id": "_doc"})
+    assert [tuple(r) for r in drop_near_duplicates(named).collect()] == [(7, near[1], "x")]
 
 
 def test_empty_table(spark):
