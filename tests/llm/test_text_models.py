@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 import zlib
 
 import pytest
@@ -134,10 +135,33 @@ def test_article_around_a_list_of_links():
         assert main_text(PAGE % f"<{tag}><p>The first part</p>{links}<p>and the second</p></{tag}>") == "The first part and the second"
 
 
-def test_longest_stretch_of_marked_text():
-    """A made-up page with a teaser in an article element of its own, far from the main one."""
+def test_all_marked_articles_stay():
+    """A made-up page whose second article comes after lines of no article."""
     apart = "<p>x</p>" * 4
-    assert main_text(f"<article><p>A long text about it all</p></article>{apart}<article>Teaser</article>") == "A long text about it all"
+    assert main_text(f"<article><p>A long text about it all</p></article>{apart}<article>Second part</article>") == "A long text about it all Second part"
+
+
+def test_page_without_marks_loses_its_menus():
+    """A made-up page of plain elements: text surges after the menu and dives before the last links."""
+    lines = lambda *texts: "".join(f"<div>{t}</div>" for t in texts)
+    prose = ["A long first paragraph of text. " * 8, "Another one follows here. " * 6]
+    article = f"<h1>Title</h1><p>{prose[0]}</p><ul><li>one</li><li>two</li><li>three</li><li>four</li></ul><p>{prose[1]}</p><p>The end.</p>"
+    links = lines(*[f"<a href=x>{t}</a>" for t in ("Imprint", "Terms", "Privacy", "Jobs")])
+    want = f"Title {prose[0].strip()} one two three four {prose[1].strip()} The end."
+    assert main_text(lines("Home", "News", "About us", "Contact") + article + links) == want
+
+
+def test_names_count_as_a_whole():
+    """Made-up sections: one is named after furniture, the other only in part."""
+    assert main_text("<article><p>One</p><section class='related-work'>two</section><div class='related-links'>three</div></article>") == "One two"
+
+
+def test_broken_markup_takes_one_pass():
+    """Made-up pages of up to a megabyte: unclosed tags, stray ends, deep nesting."""
+    start = time.process_time()
+    for page in ("<a " * 300_000, "<div>" * 100_000 + "</b>" * 100_000, "<b x>" + "<div>" * 100_000 + "</b>" * 100_000, '<a x="' * 100_001 + ">"):
+        main_text(page)
+    assert time.process_time() - start < 10
 
 
 def test_main_text_of_rows(spark):
