@@ -143,11 +143,12 @@ def shared_sketches(sketched: DataFrame) -> DataFrame:
     after = F.concat(F.slice("sketches", 2, n), F.slice("sketches", 1, 1))
     both = F.zip_with("sketches", after, lambda x, y: F.xxhash64(x, y))
     keyed = sketched.where(n > 0).select("text_id", F.explode(F.array_distinct(F.concat("sketches", both))).alias("sketch"))
-    members = [F.sum(F.xxhash64(F.lit(seed), "text_id").cast("decimal(38,0)")).alias(f"members_{seed}") for seed in (1, 2)]
-    common = stored(keyed.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts"), *members).where("texts > 1"), "common")
-    shared = stored(keyed.join(common.select("sketch", "texts"), "sketch"), "shared")
+    common = keyed.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = stored(keyed.join(common, "sketch"), "shared")
     spread = shared.groupBy("text_id").agg(F.sum("texts").alias("spread"))
-    one_of_each = common.groupBy("texts", "members_1", "members_2").agg(F.min("sketch").alias("sketch")).select("sketch")
+    members = [F.sum(F.xxhash64(F.lit(seed), "text_id").cast("decimal(38,0)")).alias(f"members_{seed}") for seed in (1, 2)]
+    of_sketch = shared.groupBy("sketch", "texts").agg(*members)
+    one_of_each = of_sketch.groupBy("texts", "members_1", "members_2").agg(F.min("sketch").alias("sketch")).select("sketch")
     about = sketched.select("text_id", "n_kmers", "odd").join(spread, "text_id")
     places = Window.partitionBy("sketch").orderBy(F.desc("spread"), "text_id")
     return shared.drop("texts").join(one_of_each, "sketch").join(about, "text_id").withColumn("place", F.row_number().over(places) - 1).drop("spread")
@@ -184,10 +185,15 @@ def rare_pairs(shared: DataFrame, texts: DataFrame, k: int, least: float) -> Dat
     """
     about = shared.select("text_id", "class_text", "n_kmers", "odd").dropDuplicates(["text_id"])
     held = texts.join(about.select("text_id"), "text_id", "left_semi").mapInArrow(_all_kmers(k), "text_id binary, kmers array<long>")
-    kmers = stored(held.select("text_id", F.explode("kmers").alias("kmer")), "kmers")
-    counts = kmers.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts"))
-    rank = F.row_number().over(Window.partitionBy("text_id").orderBy("texts", "kmer"))
-    ranked = kmers.join(counts, "kmer").withColumn("rank", rank).where("texts > 1").join(about, "text_id")
+    # Dealt out once, for the counts and for the rows that they join.
+    kmers = held.select("text_id", F.explode("kmers").alias("kmer")).repartition("kmer")
+    common = kmers.groupBy("kmer").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    repeated = stored(kmers.join(common, "kmer"), "kmers").join(about, "text_id")
+    # K-mers of one text alone are the rarest. They link nothing, so only their number is needed.
+    in_text = Window.partitionBy("text_id")
+    alone = F.col("n_kmers") - F.count(F.lit(1)).over(in_text)
+    rank = alone + F.row_number().over(in_text.orderBy("texts", "kmer"))
+    ranked = repeated.withColumn("rank", rank)
     rare = stored(ranked.where(F.col("rank") <= F.col("n_kmers") * (1 - least) + 1 + 1e-6).drop("texts", "rank"), "rare")
     mixed = rare.groupBy("kmer").agg(F.min("class_text").alias("low"), F.max("class_text").alias("high")).where("low != high").select("kmer")
     rare = rare.join(mixed, "kmer")
