@@ -15,22 +15,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from passflow.llm.shared import bound_batches, with_start
+from passflow.llm.shared import bound_batches
 from passflow.llm.tokens import word_tokenizer
 
 #: Bits between two running counts.
 BLOCK = 512
 SHARD_SCHEMA = (
-    "part int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
+    "part int, shard int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "zeros array<long>, planes array<binary>, ranks array<binary>"
 )
 LONGS, PARTS = pa.list_(pa.int64()), pa.list_(pa.binary())
 SHARD_TYPES = {
-    "part": pa.int32(), "shard": pa.int32(), "n_tokens": pa.int64(), "doc_ids": LONGS, "doc_tokens": LONGS,
-    "zeros": LONGS, "planes": PARTS, "ranks": PARTS,
+    "part": pa.int32(), "shard": pa.int32(), "before": pa.int64(), "n_tokens": pa.int64(), "doc_ids": LONGS,
+    "doc_tokens": LONGS, "zeros": LONGS, "planes": PARTS, "ranks": PARTS,
 }
 TOKEN_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -130,12 +130,12 @@ class WaveletMatrix:
 def _shards(tokenizer: str, end_id: int, shard_tokens: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, shard = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
-        doc_ids, texts, size = [], [], 0
+        doc_ids, texts, size, before = [], [], 0, 0
         end = np.array([end_id], "<u4")
 
         def row() -> pa.RecordBatch:
             m = WaveletMatrix.build(np.concatenate(texts))
-            values = [part, shard, m.n, doc_ids, [len(t) for t in texts], m.zeros, [p.tobytes() for p in m.planes], [r.tobytes() for r in m.ranks]]
+            values = [part, shard, before, m.n, doc_ids, [len(t) for t in texts], m.zeros, [p.tobytes() for p in m.planes], [r.tobytes() for r in m.ranks]]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, SHARD_TYPES.values())], list(SHARD_TYPES))
 
         for part_of in (b.slice(i, 50) for b in batches for i in range(0, b.num_rows, 50)):
@@ -146,7 +146,7 @@ def _shards(tokenizer: str, end_id: int, shard_tokens: int):
                 size += len(texts[-1])
                 if size >= shard_tokens:
                     yield row()
-                    doc_ids, texts, size, shard = [], [], 0, shard + 1
+                    doc_ids, texts, size, shard, before = [], [], 0, shard + 1, before + size
         if texts:
             yield row()
 
@@ -181,8 +181,11 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document: doc_id, start (ids of all documents before it), n_tokens, ids (little-endian, 32 bits each)."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(folder)
-    places = with_start(shards.select("part", "shard", "n_tokens"), "part", ["shard"], "n_tokens")
-    return shards.join(places.select("part", "shard", "start"), ["part", "shard"]).mapInArrow(_documents, TOKEN_SCHEMA)
+    totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    starts = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
+    # One number for each partition that was written, so the planes needn't be shuffled.
+    placed = shards.join(F.broadcast(starts), "part").withColumn("start", F.col("base") + F.col("before"))
+    return placed.select("start", "n_tokens", "doc_ids", "doc_tokens", "zeros", "planes", "ranks").mapInArrow(_documents, TOKEN_SCHEMA)
 
 
 def find_token(spark: SparkSession, folder: str, token: int) -> DataFrame:

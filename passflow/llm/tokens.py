@@ -7,105 +7,97 @@ worker process loads a file once.
 from __future__ import annotations
 
 import re
-from array import array
+import unicodedata
 from functools import cache
 
 import numpy as np
 
+#: What a character is to the word tokenizer. It drops blanks, and takes runs of letters, single digits and runs of marks.
+BLANK, LETTER, DIGIT, MARK, UNSURE = range(5)
 #: Code points beyond ASCII that Unicode counts as white space.
 SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-#: Words between white space, which the word tokenizer drops and never joins across.
-SPLIT_WORDS = re.compile("[^\\t-\\r " + "".join(map(chr, SPACES)) + "]+")
-#: Control characters that str.split() takes for white space and Unicode doesn't.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+#: Ends of English words that stand for themselves after an apostrophe.
+SHORT_FORMS = re.compile("'(?:[stmd]|re|ve|ll)")
 
-#: Marks that stand after words, apart from the apostrophe, which can join on to letters.
-MARKS = ".,;:!?*#%&$)\""
-#: Its lower case depends on its place in Python, but not in tokenizers.
-SIGMA = "\u03a3"
 
+def _byte_alphabet() -> dict[str, int]:
+    """Byte-level files write printable Latin-1 bytes as themselves and the others from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
-class LetterWords:
-    """The ids of words of the letters a to z, by tiktoken's faster merger.
 
-    The vocabulary marks pieces that end a word. Here a capital last letter is
-    that mark, so many words can be encoded as one text and told apart again.
+@cache
+def character_kinds() -> np.ndarray:
+    """The kind of each code point up to U+FFFF, and of all later ones in a last place.
+
+    Characters that combine with others, or that versions of Unicode see
+    differently, are UNSURE.
+    """
+    kinds = np.full(0x10001, UNSURE, np.uint8)
+    for point in range(0x10000):
+        c = chr(point)
+        group = unicodedata.category(c)
+        jamo = 0x1100 <= point < 0x1200
+        if group == unicodedata.ucd_3_2_0.category(c) and group[0] != "M" and group not in ("Cn", "Cs") and not jamo and unicodedata.is_normalized("NFC", c):
+            kinds[point] = {"L": LETTER, "N": DIGIT}.get(group[0], MARK)
+    kinds[[*range(9, 14), 32, *SPACES]] = BLANK
+    return kinds
+
+
+class WordTokenizer:
+    """A tokenizer that lower-cases text, drops white space and marks the ends of words, run by tiktoken's faster merger.
+
+    A text is laid out with one space after every piece that is merged on its
+    own. That space is the mark of a piece's end, since white space is never
+    part of one. Texts with UNSURE characters go to the tokenizers library.
     """
 
     def __init__(self, path: str):
         import json
 
         import tiktoken
+        from tokenizers import Tokenizer
 
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
-        mark, ranks, ends = model["end_of_word_suffix"], {}, []
+        mark, byte_of, ranks = model["end_of_word_suffix"], _byte_alphabet(), {}
         for piece, i in model["vocab"].items():
             letters = piece.removesuffix(mark)
-            if letters.isascii() and letters.isalpha() and letters.islower():
-                if letters != piece:
-                    letters = self._marked(letters)
-                    ends.append(i)
-                ranks[letters.encode()] = i
-        self.merger = tiktoken.Encoding("letters", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={})
-        self.is_end = np.zeros(max(ranks.values()) + 1, bool)
-        self.is_end[ends] = True
+            ranks[bytes(map(byte_of.__getitem__, letters)) + b" " * (letters != piece)] = i
+        # Without a special token, the merger would look for one at every character. Two spaces never occur.
+        self.merger = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={"  ": max(ranks.values()) + 1})
 
     @staticmethod
-    def _marked(word: str) -> str:
-        return word[:-1] + word[-1].upper()
-
-    def ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, little-endian with 32 bits each."""
-        found = np.asarray(self.merger.encode_to_numpy("".join(map(self._marked, words)), disallowed_special=()), "<u4")
-        ends = ((np.flatnonzero(self.is_end[found]) + 1) * 4).tolist()
-        found = found.tobytes()
-        return [found[a:b] for a, b in zip([0, *ends], ends)]
-
-
-class WordTokenizer:
-    """A tokenizer that drops white space, with the ids of the words seen last.
-
-    Such a tokenizer treats every word on its own, so a text's ids are those of
-    its words in a row, and a word is only encoded when it is new.
-    """
-
-    def __init__(self, path: str, most_words: int = 600_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.letter_words = LetterWords(path)
-        self.most_words = most_words
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+    def lay_out(text: str) -> str | None:
+        """The text's pieces in lower case, each followed by a space; None if a character is UNSURE."""
+        text = text.replace("\u03a3", "\u03c3").lower()  # Python's small sigma depends on its place
+        try:
+            coding, points = "latin-1", np.frombuffer(text.encode("latin-1"), np.uint8)
+        except UnicodeEncodeError:
+            coding, points = "utf-32-le", np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        kinds = character_kinds()[np.minimum(points, 0x10000) if coding != "latin-1" else points]
+        if (kinds == UNSURE).any():
+            return None
+        ends = kinds != BLANK
+        ends[:-1] &= (kinds[1:] != kinds[:-1]) | (kinds[:-1] == DIGIT)
+        for short in SHORT_FORMS.finditer(text):
+            first, last = short.start(), short.end() - 1
+            if not first or kinds[first - 1] != MARK:
+                ends[first], ends[last] = False, True
+        times = (kinds != BLANK).view(np.uint8) + ends
+        pieces = np.repeat(points, times)
+        pieces[np.cumsum(times)[ends] - 1] = 32
+        return pieces.tobytes().decode(coding)
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. New words of all the texts are encoded together."""
-        split = [SPLIT_WORDS.findall(t) if SEPARATORS.search(t) else t.split() for t in texts]
-        new = {word for words in split for word in words if word not in self.known}
-        if len(self.known) + len(new) > self.most_words:
-            self.known, new = {}, {word for words in split for word in words}
-        self._learn(new)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode words. Those that differ in case or in marks at their end share the ids of their letters."""
-        parts: dict[str, tuple[str, ...]] = {}
-        for word in new:
-            letters = word.rstrip(MARKS)
-            plain = letters.isalpha() and SIGMA not in letters
-            parts[word] = (letters.lower(), word[len(letters) :]) if plain else (word,)
-        pieces = [p for p in {p for ps in parts.values() for p in ps} if p not in self.pieces]
-        if len(self.pieces) + len(pieces) > self.most_words:
-            self.pieces, pieces = {}, list({p for ps in parts.values() for p in ps})
-        simple = [p for p in pieces if p.isascii() and p.isalpha() and p.islower()]
-        self.pieces.update(zip(simple, self.letter_words.ids(simple)))
-        others = [p for p in pieces if p not in self.pieces]
-        for piece, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.pieces[piece] = array("I", e.ids).tobytes()
-        for word, ps in parts.items():
-            self.known[word] = b"".join([self.pieces[p] for p in ps])
+        """The ids of each text."""
+        laid = [self.lay_out(t) for t in texts]
+        unsure = [t for t, pieces in zip(texts, laid) if pieces is None]
+        others = iter(self.tokenizer.encode_batch_fast(unsure, add_special_tokens=False))
+        return [np.array(next(others).ids if p is None else self.merger.encode_to_numpy(p, disallowed_special=()), "<u4") for p in laid]
 
 
 @cache
@@ -132,9 +124,6 @@ def byte_tokenizer(path: str):
 
     with open(path, encoding="utf-8") as f:
         vocabulary = json.load(f)["model"]["vocab"]
-    # Byte-level files write printable Latin-1 bytes as themselves and the others from U+0100 on.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = _byte_alphabet()
     ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in vocabulary.items() if piece != "<|endoftext|>"}
     return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from passflow.llm.jobs import packed_sequences, token_files, tokenizer_file
 from passflow.llm.packing import best_fill, pack_documents
 from passflow.llm.token_store import WaveletMatrix, find_token, read_tokens, write_tokens
-from passflow.llm.tokens import LetterWords
+from passflow.llm.tokens import WordTokenizer
 from passflow.session import new_work_folder
 from tests.conftest import tables_at
 
@@ -128,12 +128,14 @@ def test_best_fill_finds_the_closest_sum():
 
 
 
-
-def test_letter_words_get_the_tokenizer_s_own_ids():
+def test_word_pieces_get_the_tokenizer_s_own_ids():
     path = tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    pieces = sorted(w for w in {p.removesuffix("</w>") for p in plain.get_vocab()} if w.isascii() and w.isalpha() and w.islower())
+    plain.encode_special_tokens = True
+    pieces = sorted(w for w in {p.removesuffix("</w>") for p in plain.get_vocab()} if w.isascii())
     words = pieces + [a + b for a, b in zip(pieces, reversed(pieces))] + ["xq" * 5000]
-    want = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(words, add_special_tokens=False)]
-    assert LetterWords(path).ids(words) == want
-    assert LetterWords(path).ids([]) == []
+    points = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    texts = words + [f"A{c}b {c} 1{c}{c}'s x'{c}" for c in points] + ["'twas ''s 's's 're've .'s x's's 'l 'lll", "ab'std", "'"]
+    want = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tobytes() for ids in WordTokenizer(path).ids(texts)] == want
+    assert WordTokenizer(path).ids([]) == []
