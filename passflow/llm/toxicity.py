@@ -187,7 +187,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
             found = [sorted(features(restorer.words(t.as_py() or ""))) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], ["doc_id", "toxic", "features"])
 
-    texts = docs.select("doc_id", "text").join(known, "doc_id").dropDuplicates(["doc_id"]).dropDuplicates(["text"])
+    # The labels have at most most_rows rows, so only their own texts are shuffled.
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"]).dropDuplicates(["text"])
     told = stored(texts.selectExpr("cast(doc_id as long) as doc_id", "cast(toxic as int) as toxic", "text").mapInArrow(run, "doc_id long, toxic int, features array<string>"), "words")
     each = told.select("doc_id", "toxic", F.explode("features").alias("feature"))
     leaning = each.groupBy("feature").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")).where("t >= 2 and 5 * t >= 4 * n").select("feature")
