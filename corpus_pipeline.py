@@ -27,9 +27,8 @@ def follow_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of good quality. The classifier learns from the labelled documents of the whole table."""
-    labels = corpus_table(spark, sf_dir, "labels")
-    known = corpus_table(spark, sf_dir, "documents").join(labels.where("quality is not null").select("doc_id").distinct(), "doc_id", "left_semi")
-    return keep_good(docs, fit_quality(with_statistics(known), labels))
+    measured = with_statistics(corpus_table(spark, sf_dir, "documents"))  # small rows, so labels are joined without shuffling texts
+    return keep_good(docs, fit_quality(measured, corpus_table(spark, sf_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
