@@ -219,9 +219,21 @@ REQUEST_EDIT = TableSpec(
     ),
 )
 
+INFORMAL_REQUEST = TableSpec(
+    "informal_request",
+    (
+        ("informal_id", L),
+        ("received_at", TS),
+        ("channel", S),
+        ("visitor_full_name", S),
+        ("visitor_document", S),
+        ("visit_date", D),
+    ),
+)
+
 STORED = (USER_ROLE, PASS_TYPE, STATUS, APP_USER, PASS_REQUEST, REQUEST_STATUS_HISTORY)
 DICTIONARIES = (USER_ROLE, PASS_TYPE, STATUS, TRANSITION_RULE)
-INTAKES = (USER_INTAKE, REQUEST_INTAKE, HISTORY_INTAKE, STATUS_COMMAND, REQUEST_EDIT)
+INTAKES = (USER_INTAKE, REQUEST_INTAKE, HISTORY_INTAKE, STATUS_COMMAND, REQUEST_EDIT, INFORMAL_REQUEST)
 SPECS = {s.name: s for s in STORED + (TRANSITION_RULE,) + INTAKES}
 
 # Seed rows of the dictionaries: the four roles, three pass types and six

@@ -1,4 +1,4 @@
-"""Rejection risk of open requests, learned from decided ones.
+"""Rejection risk of undecided requests, learned from decided ones.
 
 A naive Bayes model over categorical request features: pass type, initiator,
 initiator role, whether a visitor document is given, whether a comment is
@@ -111,11 +111,11 @@ def decided_labels(t: Tables) -> DataFrame:
 
 
 def rejection_risk_scores(t: Tables) -> DataFrame:
-    """Open requests scored by learned likelihood of rejection, riskiest first."""
+    """Requests still to be decided, scored by learned likelihood of rejection, riskiest first."""
     labels = decided_labels(t)
     model = fit_rejection_model(request_features(t, t.pass_request.join(labels, "request_id", "left_semi")), labels)
     open_ids = status_as(t, "current_status_id", "current_status").where(
-        F.col("current_status").isin("CREATED", "IN_REVIEW", "APPROVED")
+        F.col("current_status").isin("CREATED", "IN_REVIEW")
     )
     open_requests = t.pass_request.join(open_ids, "current_status_id")
     scores = score_requests(model, request_features(t, open_requests))

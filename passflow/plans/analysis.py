@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passflow.operators import analytics, risk
+from passflow.operators import analytics, near_requests, risk
 from passflow.session import use_utc
 from passflow.sources.tables import Tables
 
@@ -121,7 +121,7 @@ def rework_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejection_risk_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Open requests scored by learned likelihood of rejection, riskiest first."""
+    """Requests still to be decided, scored by learned likelihood of rejection, riskiest first."""
     return risk.rejection_risk_scores(_tables(spark, root))
 
 
@@ -158,3 +158,8 @@ def approver_decision_times(spark: SparkSession, root: str) -> DataFrame:
 def stage_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per status: closed stages, and approximate p50, p90 and p99 hours spent in it."""
     return analytics.stage_duration_quantiles(_tables(spark, root))
+
+
+def near_duplicate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of requests, registered or informal, whose visitor name and visit date nearly agree."""
+    return near_requests.near_duplicate_requests(_tables(spark, root))

@@ -183,15 +183,15 @@ def test_risk_is_calibrated_on_the_stored_requests(t):
     assert abs(predicted - observed) < 0.1
 
 
-def test_risk_scores_cover_the_open_requests(t):
-    open_ids = {
+def test_risk_scores_cover_the_undecided_requests(t):
+    undecided = {
         r.request_id
         for r in t.pass_request.join(t.status.withColumnRenamed("status_id", "current_status_id"), "current_status_id")
-        .where(F.col("status_code").isin("CREATED", "IN_REVIEW", "APPROVED"))
+        .where(F.col("status_code").isin("CREATED", "IN_REVIEW"))
         .collect()
     }
     scored = risk.rejection_risk_scores(t).collect()
-    assert {r.request_id for r in scored} == open_ids
+    assert {r.request_id for r in scored} == undecided
     assert all(0.0 <= r.rejection_risk <= 1.0 for r in scored)
 
 
