@@ -4,10 +4,11 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from passflow.functions.columns import visitor_key
 from passflow.operators.analysis_copy import code_key, coded_requests, write_analysis_copy
-from passflow.operators.near_requests import near_duplicate_requests
+from passflow.operators.near_requests import _by_day, near_duplicate_requests, near_visits
 from passflow.session import new_work_folder
 from passflow.sources.tables import Tables
 from tests.conftest import tables_at
@@ -61,6 +62,19 @@ def test_near_duplicates_of_short_and_edited_names(spark):
     assert found(t) == all_pairs(t)
 
 
+def test_names_are_sent_by_day_and_busy_days_are_cut(spark):
+    t = Tables.at(spark, tables_at("sf0.001"))
+    names = t.pass_request.select("visitor_full_name").unionByName(t.informal_request.select("visitor_full_name"))
+    # All on two days, so that many names meet.
+    day = F.date_add(F.lit(dt.date(2025, 3, 1)), F.length("visitor_full_name") % 2).alias("visit_date")
+    visits = names.select(day, visitor_key("visitor_full_name").alias("key")).where("key is not null").distinct().persist()
+    assert _by_day(visits, 10**6).count() == 2 * visits.count()
+    pairs = lambda most: sorted(map(str, near_visits(visits, most).collect()))
+    pieces = _by_day(visits, 200).groupBy("day", "piece").count().agg(F.count("*"), F.max("count")).first()
+    assert pieces[0] > 20 and pieces[1] < 300
+    assert pairs(200) == pairs(10**6) != []
+
+
 def test_codes_tell_visitors_apart_and_last(spark):
     t = Tables.at(spark, tables_at("odd"))
     keys, out = new_work_folder(spark, "test-keys"), new_work_folder(spark, "test-copy")
