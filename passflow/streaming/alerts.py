@@ -1,10 +1,13 @@
 """Time-limit alerts from the arriving change stream.
 
-Spark keeps one small state per request number: the latest change known, and
-when the stage it began falls due. Arrival time is event time, so a timer
-raises an alert as soon as anything arrives after that instant, for whichever
-request. A change that is older than the latest one known can neither begin a
-stage nor end one, which is why a request never has two stages running.
+For each request number, Spark's state holds the latest change known, and when
+the stage it began falls due. Arrival time is event time, so a timer raises an
+alert as soon as anything arrives after that instant, for whichever request. A
+change that is older than the latest one known can neither begin a stage nor
+end one, which is why a request never has two stages running.
+
+Requests are watched in groups, because a call of the Python step costs
+milliseconds however few rows it gets.
 """
 
 from __future__ import annotations
@@ -31,38 +34,49 @@ ALERT_SCHEMA = T.StructType(
     ]
 )
 DUE = "request_number string, status_code string, status_id bigint, stage_start bigint, alert_at bigint"
-STATE = "changed_at bigint, status_id bigint, status_code string, alert_at bigint"
+STATE = "requests array<struct<request_number: string, changed_at: bigint, status_id: bigint, status_code: string, alert_at: bigint>>"
+#: Groups of requests. A stream that is under way keeps its number of groups.
+GROUPS = 1024
 
 
 def _watch(limits: dict[str, int], lateness: int) -> Callable:
-    """The step of one request: limits and lateness in microseconds."""
+    """The step of one group of requests: limits and lateness in microseconds."""
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        changed_at, status_id, code, alert_at = state.get if state.exists else (None, None, None, None)
+        watermark = state.getCurrentWatermarkMs()
+        known = {number: latest for number, *latest in state.get[0]} if state.exists else {}
+        columns = ["number", "received", "changed", "status_id", "to_status_code"]
+        rows = [] if state.hasTimedOut else [row for f in frames for row in f[columns].itertuples(index=False, name=None) if row[0] is not None]
         due = []
-        if state.hasTimedOut:
-            if alert_at is None:
-                state.remove()
-                return
-            due.append((key[0], code, status_id, changed_at, alert_at))
-            alert_at = None
-        else:
-            columns = ["received", "changed", "status_id", "to_status_code"]
-            rows = [row for f in frames for row in f[columns].itertuples(index=False, name=None) if not pd.isna(row[2])]
-            for received, changed, new_id, new_code in sorted(rows):
-                if alert_at is not None and alert_at < received:
-                    due.append((key[0], code, status_id, changed_at, alert_at))
-                    alert_at = None
-                if changed_at is None or (changed, new_id) > (changed_at, status_id):
-                    changed_at, status_id, code = int(changed), int(new_id), new_code
-                    alert_at = max(changed_at + limits[code], int(received)) if code in limits else None
-        if key[0] is not None and changed_at is not None:
+
+        def wake(changed_at: int, status_id: int, code: str, alert_at: int | None) -> int:
             # Timers go off once the watermark, a millisecond behind the latest arrival, has passed them.
-            wake = alert_at // 1000 - 1 if alert_at is not None else (changed_at + lateness) // 1000
-            state.update((changed_at, status_id, code, alert_at))
-            state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs()))
-            if due:
-                yield pd.DataFrame(due, columns=["request_number", "status_code", "status_id", "stage_start", "alert_at"])
+            return alert_at // 1000 - 1 if alert_at is not None else (changed_at + lateness) // 1000
+
+        def raise_alert(number: str) -> None:
+            changed_at, status_id, code, alert_at = known[number]
+            due.append((number, code, status_id, changed_at, alert_at))
+            known[number] = (changed_at, status_id, code, None)
+
+        arrived = {row[0] for row in rows}
+        for number in [n for n, latest in known.items() if n not in arrived and wake(*latest) < watermark]:
+            if known[number][3] is None:
+                del known[number]
+            else:
+                raise_alert(number)
+        for number, received, changed, new_id, new_code in sorted(rows):
+            if number in known and known[number][3] is not None and known[number][3] < received:
+                raise_alert(number)
+            if number not in known or (changed, new_id) > (known[number][0], known[number][1]):
+                alert_at = max(changed + limits[new_code], received) if new_code in limits else None
+                known[number] = (changed, new_id, new_code, alert_at)
+        if known:
+            state.update(([(number, *latest) for number, latest in known.items()],))
+            state.setTimeoutTimestamp(max(min(wake(*latest) for latest in known.values()), watermark))
+        elif state.exists:
+            state.remove()
+        if due:
+            yield pd.DataFrame(due, columns=["request_number", "status_code", "status_id", "stage_start", "alert_at"])
 
     return step
 
@@ -92,15 +106,18 @@ def stream_sla_alerts(t: Tables, stream: DataFrame, out: str, limits_hours: dict
     must arrive within that time.
     """
     limits = {code: int(hours * MICROS_PER_HOUR) for code, hours in limits_hours.items()}
+    # Rows to leave out stay until the step, as their arrival moves the time on too. They have no number there.
     changes = (
         stream.withWatermark("received_at", "1 millisecond")
         .join(statuses_by_code(t, "to_status_code", "status_id"), "to_status_code", "left")
         .select(
-            "request_number", "received_at", "status_id", "to_status_code",
+            F.when(F.col("status_id").isNotNull(), F.col("request_number")).alias("number"),
+            "received_at", F.coalesce("status_id", F.lit(0)).alias("status_id"), "to_status_code",
             F.unix_micros("received_at").alias("received"), F.unix_micros("changed_at").alias("changed"),
         )
     )
-    due = changes.groupBy("request_number").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("number", F.when(F.col("number").isNull(), F.col("received"))), F.lit(GROUPS)).alias("group")
+    due = changes.select(group, "*").groupBy("group").applyInPandasWithState(
         _watch(limits, lateness_days * MICROS_PER_DAY), DUE, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     sink = EpochSink(f"{out}/alerts", ALERT_SCHEMA)

@@ -7,7 +7,7 @@ from passflow.model import HISTORY_INTAKE, PASS_REQUEST, REQUEST_STATUS_HISTORY
 from passflow.plans.analysis import SLA_LIMIT_HOURS
 from passflow.plans.streams import stream_sla_alerts as whole_table
 from passflow.sources.tables import Tables
-from passflow.streaming.alerts import stream_sla_alerts
+from passflow.streaming.alerts import GROUPS, stream_sla_alerts
 from passflow.streaming.sinks import intake_stream
 from tests.compare import rows_of_spark, same_multiset
 from tests.conftest import tables_at
@@ -55,3 +55,16 @@ def test_alerts_fall_due_without_a_further_row_of_their_request(spark):
         seen.append(sorted((r.request_number, r.status_code, hours(r.stage_start), hours(r.alert_at)) for r in alerts.collect()))
     a, c, b, cr = ("A", "CREATED", 0, 24), ("C", "CREATED", 0, 24), ("B", "IN_REVIEW", 20, 68), ("C", "IN_REVIEW", 10, 58)
     assert seen == [[], [a, c], [a, c], sorted([a, c, cr, ("F", "IN_REVIEW", 2, 50)]), sorted([a, c, cr, b, ("F", "IN_REVIEW", 2, 50)])]
+
+
+def test_requests_are_watched_in_groups(spark):
+    # Made-up changes: each request is created once, and half of them are overdue when the last one arrives.
+    n = 3 * GROUPS
+    landing, out = tempfile.mkdtemp(prefix="passflow-landing-"), tempfile.mkdtemp(prefix="passflow-alerts-")
+    hour = lambda i: 48 * i / n
+    rows = [(i, at(hour(i)), f"N{i}", None, "CREATED", None, None, at(hour(i))) for i in range(n)]
+    land(spark.createDataFrame(rows, HISTORY_INTAKE.schema), landing, "history_intake", [(at(-1), at(1000))])
+    alerts = watched(sample_tables(spark), intake_stream(spark, landing, HISTORY_INTAKE), out)
+    assert {r.request_number for r in alerts.collect()} == {f"N{i}" for i in range(n) if hour(i) + 24 < hour(n - 1)}
+    state = spark.read.format("statestore").load(f"{out}/checkpoints/alerts")
+    assert 0 < state.count() <= GROUPS
