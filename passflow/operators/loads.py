create_requests: decide on each form once, without its texts

Symptom: The job shuffled 163 MB and read 193 MB back for 0.08 GB of input, twice what it reads.
Evidence: The report, the new requests and their log rows each worked out all lookups again. Every time, whole forms went through exchanges by batch_seq, number, email and number again.
Fix: The outcomes of the forms are written once and all three results read them. Lookups carry only keys and ids; accepted forms get their texts at the end. Stored numbers and numbers taken by earlier forms are found in one join.
Effect: at 1 GB of input CPU 543 -> 324 s, shuffle 1.72 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.21 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 1601 -> 687 s, shuffle 10.34 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.27 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 721 -> 822 MB; with hot keys, at 1 GB of input CPU 590 -> 334 s, shuffle 1.69 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.21 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -13,6 +13,7 @@ struct led by batch_seq, which combines map-side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -207,7 +208,33 @@ class CreateResult:
     history: DataFrame
 
 
-def create_requests(t: Tables, forms: DataFrame, now: dt.datetime) -> CreateResult:
+def form_outcomes(t: Tables, forms: DataFrame) -> DataFrame:
+    """What becomes of each form: ``field`` names the one that refuses it, null if it is accepted.
+
+    Besides, a row has only the number, as given and as stored, and the ids
+    found, so that the forms' texts aren't sent from lookup to lookup.
+    """
+    too_long = lambda c: F.coalesce(text_length_over(c, PASS_REQUEST.lengths[c]), F.lit(False))
+    visitor = F.when(F.col("visitor_full_name").isNull() | too_long("visitor_full_name"), "visitor_full_name").when(F.col("visit_date").isNull(), "visit_date")
+    f = one_row_per_delivery(forms.select("batch_seq", "request_number", "pass_type_name", "initiator_email", visitor.alias("visitor_field")))
+    f = f.join(pass_types_by_name(t), "pass_type_name", "left").join(users_by_email(t, "initiator_email", "initiator_id"), "initiator_email", "left")
+    other_field = F.when(F.col("pass_type_id").isNull(), "pass_type_name").when(F.col("initiator_id").isNull(), "initiator_email").otherwise(F.col("visitor_field"))
+    f = f.select("batch_seq", F.col("request_number").alias("given_number"), "request_number", "pass_type_id", "initiator_id", other_field.alias("other_field"))
+    f = cut_to_limits(f.withColumn("number_over", too_long("request_number")), PASS_REQUEST)
+
+    # Who has each number: a stored request, or else the earliest form with nothing else amiss.
+    able = F.when(~F.col("number_over") & F.col("other_field").isNull(), F.col("batch_seq"))
+    stored = t.pass_request.select("request_number", F.lit(True).alias("stored"), F.lit(None).cast("long").alias("able"))
+    holders = stored.unionByName(f.select("request_number", F.lit(False).alias("stored"), able.alias("able")))
+    holders = holders.groupBy("request_number").agg(F.max("stored").alias("stored"), F.min("able").alias("taken_by"))
+    f = f.join(holders, "request_number", "left")
+    taken = F.coalesce(F.col("stored") | (F.col("batch_seq") > F.col("taken_by")), F.lit(False))
+    no_number = F.col("request_number").isNull() | F.col("number_over") | taken
+    field = F.when(no_number, "request_number").otherwise(F.col("other_field"))
+    return f.select("batch_seq", "given_number", "request_number", "pass_type_id", "initiator_id", field.alias("field"))
+
+
+def create_requests(t: Tables, forms: DataFrame, now: dt.datetime, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> CreateResult:
     """Turn submitted forms into CREATED requests with their first log row.
 
     Fields are checked in order and the first failure names the field:
@@ -215,26 +242,11 @@ def create_requests(t: Tables, forms: DataFrame, now: dt.datetime) -> CreateResu
     an earlier form that was accepted), pass_type_name, initiator_email,
     visitor_full_name (missing or over 150 characters), visit_date. Trailing
     spaces past a limit don't count and are cut before numbers are compared.
+
+    All three results follow from the forms' outcomes. ``store`` may write
+    those and read them back, so that they are worked out once.
     """
-    f = one_row_per_delivery(forms).withColumn("given_number", F.col("request_number"))
-    too_long = {c: F.coalesce(text_length_over(c, PASS_REQUEST.lengths[c]), F.lit(False)) for c in ("request_number", "visitor_full_name")}
-    f = cut_to_limits(f.withColumns({f"{c}_over": over for c, over in too_long.items()}), PASS_REQUEST)
-    stored = t.pass_request.select("request_number").distinct().withColumn("stored", F.lit(True))
-    f = (
-        f.join(stored, "request_number", "left")
-        .join(pass_types_by_name(t), "pass_type_name", "left")
-        .join(users_by_email(t, "initiator_email", "initiator_id"), "initiator_email", "left")
-    )
-    no_number = F.col("request_number").isNull() | F.col("request_number_over") | F.col("stored").isNotNull()
-    other_field = (
-        F.when(F.col("pass_type_id").isNull(), "pass_type_name")
-        .when(F.col("initiator_id").isNull(), "initiator_email")
-        .when(F.col("visitor_full_name").isNull() | F.col("visitor_full_name_over"), "visitor_full_name")
-        .when(F.col("visit_date").isNull(), "visit_date")
-    )
-    takers = f.where(~no_number & other_field.isNull()).groupBy("request_number").agg(F.min("batch_seq").alias("taken_by"))
-    taken = F.coalesce(F.col("batch_seq") > F.col("taken_by"), F.lit(False))
-    f = f.join(takers, "request_number", "left").withColumn("field", F.when(no_number | taken, "request_number").otherwise(other_field))
+    f = store(form_outcomes(t, forms))
     report = f.select(
         "batch_seq",
         F.col("given_number").alias("request_number"),
@@ -246,7 +258,8 @@ def create_requests(t: Tables, forms: DataFrame, now: dt.datetime) -> CreateResu
     base_r = max_id(t.pass_request, "request_id")
     base_h = max_id(t.request_status_history, "history_id")
     now_ts = F.lit(now).cast("timestamp")
-    requests = accepted.select(
+    texts = one_row_per_delivery(forms.select("batch_seq", "visitor_full_name", "visitor_document", "visit_date", "comment"))
+    requests = accepted.join(cut_to_limits(texts, PASS_REQUEST), "batch_seq").select(
         (F.lit(base_r) + F.col("batch_seq")).alias("request_id"),
         "request_number",
         "pass_type_id",

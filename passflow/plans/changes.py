@@ -90,7 +90,7 @@ def create_requests(spark: SparkSession, root: str) -> DataFrame:
     """Create requests from the submitted forms; report each form's outcome."""
     t = _tables(spark, root)
     out = new_work_folder(spark, "create_requests")
-    res = loads.create_requests(t, t.request_intake, NOW)
+    res = loads.create_requests(t, t.request_intake, NOW, store=lambda rows: _write(rows, f"{out}/outcomes"))
     report = _write(res.report, f"{out}/report")
     _write(res.requests, f"{out}/created/pass_request")
     _write(res.history, f"{out}/created/request_status_history")

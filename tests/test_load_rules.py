@@ -175,3 +175,23 @@ def test_refused_forms_take_no_number(spark):
     ]
     assert {r.request_number: r.visitor_full_name for r in result.requests.collect()} == {"A": "Takes the number", "B" * 30: "n" * 150}
     assert {r.request_number for r in result.report.collect()} >= {"B" * 30 + "  "}
+
+
+def test_outcomes_of_forms_are_worked_out_once(spark, tmp_path):
+    t = sample_tables(spark)
+    # Made-up forms: a number given twice, one with nothing filled in, and a copy of every form.
+    forms = request_batch(spark, [("A", "Visitor", MAIL, None, "First", "doc", DAY), ("A", "Visitor", MAIL, None, "Second", None, DAY), (None,) * 7])
+    written = []
+
+    def store(rows):
+        written.append(rows)
+        rows.write.parquet(f"{tmp_path}/outcomes")
+        return spark.read.parquet(f"{tmp_path}/outcomes")
+
+    result = loads.create_requests(t, forms.unionByName(forms), NOW, store)
+    assert len(written) == 1
+    for rows in (result.report, result.history):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r.request_number, r.field) for r in result.report.orderBy("batch_seq").collect()] == [("A", None), ("A", "request_number"), (None, "request_number")]
+    assert [(r.request_number, r.visitor_full_name, r.visitor_document, r.visit_date) for r in result.requests.collect()] == [("A", "First", "doc", DAY)]
+    assert [r.request_id for r in result.history.collect()] == [r.request_id for r in result.requests.collect()]
