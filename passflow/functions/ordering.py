sla_breach_forecast: cut only busy keys into pieces to find next rows

Symptom: The forecast shuffled 165 MB and read 297 MB back for 0.04 GB of input, four times what it reads.
Evidence: To find each request's next change, its log was cut into days, and a summary of each day went through three exchanges. An ordinary request has only a change or two on a day, so there was a summary for every two log rows.
Fix: Only keys with over 50,000 rows are cut into days; all others stay whole. Keys are counted in 65,536 groups by hash, so the broadcast list of busy groups stays short whatever the log's size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 306 s, shuffle 1.59 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.41 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 403 -> 286 MB; at 6 GB of input CPU 1855 -> 921 s, shuffle 9.52 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.44 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 638 -> 571 MB; with hot keys, at 1 GB of input CPU 496 -> 333 s, shuffle 1.43 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 252 MB.

@@ -6,6 +6,7 @@ task. Here every key is cut into consecutive pieces, such as the days of its
 rows, and windows run within a piece. What a row needs from the pieces before
 or after its own comes from one summary row per key and piece, which stands at
 that end of the piece while the window runs. Null keys form a key of their own.
+Next and previous rows need this only for busy keys; other keys stay whole.
 
 ``piece`` is a whole number that never falls along ``order``, and ``order``
 makes the rows of a key unique.
@@ -19,6 +20,12 @@ from pyspark.sql import functions as F
 PIECE = "_piece"
 #: False on summary rows, true on the rows of the table.
 OWN = "_own"
+#: True on rows of busy keys, else null.
+BUSY = "_busy"
+#: Rows of a key that one task may put in order with its neighbours.
+MOST_IN_ORDER = 50_000
+#: Groups in which keys are counted to find busy ones, however many keys there are.
+KEY_GROUPS = 1 << 16
 DAY_MICROS = 86_400_000_000
 #: The piece of rows without one; it comes first, as nulls do.
 NO_PIECE = -(1 << 62)
@@ -33,6 +40,18 @@ def _in_pieces(df: DataFrame, piece: Column) -> DataFrame:
     return df.withColumns({PIECE: F.coalesce(piece.cast("long"), F.lit(NO_PIECE)), OWN: F.lit(True)})
 
 
+def _busy_in_pieces(df: DataFrame, key: list[str], piece: Column) -> DataFrame:
+    """Rows of busy keys in pieces; all rows of another key are one piece.
+
+    Most keys have a few rows, often one in each piece, and summaries of such
+    pieces would be as many as the rows. Keys are counted in groups by hash, so
+    the list of busy ones stays short whatever the table's size.
+    """
+    rows = df.withColumn("_group", F.pmod(F.hash(*key), F.lit(KEY_GROUPS)))
+    busy = rows.groupBy("_group").count().where(F.col("count") > MOST_IN_ORDER).select("_group", F.lit(True).alias(BUSY))
+    return _in_pieces(rows.join(F.broadcast(busy), "_group", "left").drop("_group"), F.when(F.col(BUSY), piece))
+
+
 def _edge(pick, order: list[str], values: list[str]) -> Column:
     """A piece's first (``F.min``) or last (``F.max``) row in ``order``, as a struct holding ``values`` as v0, v1, ..."""
     fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)] + [F.col(c).alias(f"v{i}") for i, c in enumerate(values)]
@@ -40,15 +59,15 @@ def _edge(pick, order: list[str], values: list[str]) -> Column:
 
 
 def _neighbour(df, key, order, cols, piece, prefix, edge, target, shift, own_order) -> DataFrame:
-    rows = _in_pieces(df, piece)
+    rows = _busy_in_pieces(df, key, piece)
     pieces = Window.partitionBy(*key).orderBy(PIECE)
-    edges = rows.groupBy(*key, PIECE).agg(_edge(edge, order, cols)).withColumn(PIECE, target(PIECE).over(pieces))
+    edges = rows.where(BUSY).groupBy(*key, PIECE).agg(_edge(edge, order, cols)).withColumn(PIECE, target(PIECE).over(pieces))
     carried = edges.where(F.col(PIECE).isNotNull()).select(
         *key, PIECE, F.lit(False).alias(OWN), *[F.col(f"edge.v{i}").alias(c) for i, c in enumerate(cols)]
     )
     w = Window.partitionBy(*key, PIECE).orderBy(own_order, *order)
     both = rows.unionByName(carried, allowMissingColumns=True)
-    return both.select("*", *[shift(c).over(w).alias(f"{prefix}{c}") for c in cols]).where(OWN).drop(OWN, PIECE)
+    return both.select("*", *[shift(c).over(w).alias(f"{prefix}{c}") for c in cols]).where(OWN).drop(OWN, PIECE, BUSY)
 
 
 def with_next(df: DataFrame, key: list[str], order: list[str], cols: list[str], piece: Column, prefix: str = "next_") -> DataFrame:

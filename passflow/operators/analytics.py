@@ -291,8 +291,8 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 def actor_work_sessions(t: Tables, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Each user's status changes grouped into sessions split by long pauses.
 
-    A busy desk account can hold a large share of the log, so no user's rows
-    are ordered in one task: the previous change and the running session
+    A busy desk account can hold a large share of the log, so its rows
+    aren't ordered in one task: the previous change and the running session
     start come from ordered pieces of each user's rows
     (:mod:`passflow.functions.ordering`). history_id breaks ties in time so
     that both passes see one order.
@@ -383,7 +383,7 @@ def stage_durations(t: Tables) -> DataFrame:
     """Seconds in each status entered, and since the request's first change.
 
     The next change comes from a split of each request's log into ordered
-    pieces (no request sorted in one task); the first change is a partial
+    pieces (no runaway log sorted in one task); the first change is a partial
     aggregate.
     """
     h = t.request_status_history.select("history_id", "request_id", "to_status_id", "changed_at")

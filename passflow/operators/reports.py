@@ -322,7 +322,7 @@ def stage_timeline(t: Tables) -> DataFrame:
     """Each status change with the time of the request's next change.
 
     The next change is taken over all log rows of the request before any row
-    is filtered out by the joins, without sorting any request's log in one
+    is filtered out by the joins, without sorting a runaway log in one
     task (:func:`passflow.functions.ordering.with_next`).
     """
     h = with_next(t.request_status_history, ["request_id"], LOG_ORDER, ["changed_at"], log_day())

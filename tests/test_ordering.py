@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from passflow.functions import ordering
 from passflow.functions.ordering import with_first, with_last_seen, with_next, with_previous
 from tests.compare import rows_of_spark, same_multiset
 
@@ -28,18 +29,23 @@ def piece(request, spark):
     return F.floor(F.col("ts") / request.param)
 
 
+@pytest.fixture(params=[0, 500, 10_000], ids=["all keys cut", "one key cut", "no key cut"])
+def most_in_order(request, monkeypatch):
+    monkeypatch.setattr(ordering, "MOST_IN_ORDER", request.param)
+
+
 def check(got, want):
     assert want.count() == 3000
     assert same_multiset(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
 
 
-def test_next_matches_lead(rows, piece):
+def test_next_matches_lead(rows, piece, most_in_order):
     w = Window.partitionBy("k").orderBy(*ORDER)
     want = rows.withColumn("next_v", F.lead("v").over(w)).withColumn("next_ts", F.lead("ts").over(w))
     check(with_next(rows, ["k"], ORDER, ["v", "ts"], piece), want)
 
 
-def test_previous_matches_lag(rows, piece):
+def test_previous_matches_lag(rows, piece, most_in_order):
     w = Window.partitionBy("k").orderBy(*ORDER)
     want = rows.withColumn("prev_v", F.lag("v").over(w)).withColumn("prev_ts", F.lag("ts").over(w))
     check(with_previous(rows, ["k"], ORDER, ["v", "ts"], piece), want)
@@ -56,3 +62,11 @@ def test_last_seen_matches_running_last(rows, piece, step):
 def test_first_matches_first_value(rows):
     w = Window.partitionBy("k").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     check(with_first(rows, ["k"], ORDER, "v", "first_v"), rows.withColumn("first_v", F.first("v").over(w)))
+
+
+def test_only_busy_keys_are_cut(rows, monkeypatch):
+    monkeypatch.setattr(ordering, "MOST_IN_ORDER", 500)
+    cut = ordering._busy_in_pieces(rows, ["k"], F.floor(F.col("ts") / 60))
+    pieces = {r.k: r.n for r in cut.groupBy("k").agg(F.count_distinct(ordering.PIECE).alias("n")).collect()}
+    assert pieces.pop(7) > 40
+    assert len(pieces) > 40 and set(pieces.values()) == {1}
