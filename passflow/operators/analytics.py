sla_breach_forecast: send stage lengths only where an open stage needs them

Symptom: With next changes found more cheaply, the forecast still shuffled 119 MB and read 232 MB back for 0.04 GB of input.
Evidence: The lengths of all ended stages went through three exchanges of 24 to 28 MB, and the stages were worked out four times, each time from the exchanged log.
Fix: Totals per status and minute come straight from the stages in one pass. Single lengths are sent only for minutes that hold an open stage. The list of those minutes is broadcast; the time limits bound it, not the log's size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 306 s, shuffle 1.59 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.41 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 403 -> 286 MB; at 6 GB of input CPU 1855 -> 921 s, shuffle 9.52 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.44 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 638 -> 571 MB; with hot keys, at 1 GB of input CPU 496 -> 333 s, shuffle 1.43 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 252 MB.

@@ -438,37 +438,40 @@ def sla_breach_forecast(t: Tables, as_of: dt.datetime, limits_hours: dict[str, f
     Stages are never paired. Ended ones are counted by length, in pieces of a
     minute; an open stage adds the totals of all longer pieces to a running
     count within its own. A status has at most as many pieces as its limit has
-    minutes, and one for everything longer, so a status that holds most rows
-    is spread like any other.
+    minutes, and one for everything longer. So the totals stay few whatever the
+    log's size, and single lengths are sent only for pieces with an open stage.
     """
     lasted = micros_between("changed_at", F.coalesce("next_at", F.lit(as_of).cast("timestamp")))
     limit = (F.col("limit") * MICROS_PER_HOUR).cast("long")
     piece = F.floor(F.least(F.col("lasted"), F.col("limit_micros") + piece_micros) / piece_micros)
     stages = limited_stages(t, as_of, limits_hours).withColumns({"lasted": lasted, "limit_micros": limit}).withColumn("piece", piece)
-    running = stages.where(F.col("next_at").isNull() & (F.col("lasted") <= F.col("limit_micros")))
-    ended = stages.where(F.col("next_at").isNotNull()).groupBy("status_code", "limit_micros", "piece", "lasted").agg(F.count("*").alias("n"))
+    ended, late = F.col("next_at").isNotNull(), F.col("lasted") > F.col("limit_micros")
+    stages = stages.where(ended | ~late)
 
-    over = F.sum(F.when(F.col("lasted") > F.col("limit_micros"), F.col("n")).otherwise(0)).alias("over")
-    totals = ended.groupBy("status_code", "piece").agg(F.sum("n").alias("total"), over)
-    # A piece needs a row even if only open stages fall into it.
-    totals = running.select("status_code", "piece").distinct().join(totals, ["status_code", "piece"], "full_outer")
+    totals = stages.groupBy("status_code", "piece").agg(
+        F.count(F.when(ended, 1)).alias("total"), F.count(F.when(late, 1)).alias("over"), F.count(F.when(~ended, 1)).alias("open")
+    )
     of_status = Window.partitionBy("status_code")
     longer = of_status.orderBy(F.desc("piece")).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(
-        "status_code", "piece", F.coalesce(F.sum("total").over(longer), F.lit(0)).alias("longer"), F.coalesce(F.sum("over").over(of_status), F.lit(0)).alias("over")
-    )
+    totals = totals.withColumns({"longer": F.coalesce(F.sum("total").over(longer), F.lit(0)), "over": F.sum("over").over(of_status)})
+    totals = totals.where(F.col("open") > 0).select("status_code", "piece", "longer", "over")
+
+    open_stage = F.when(~ended, F.struct("history_id", "request_id", "changed_at", "limit_micros", "longer", "over"))
+    lengths = stages.join(F.broadcast(totals), ["status_code", "piece"]).groupBy("status_code", "piece", "lasted", open_stage.alias("stage")).count()
     within = Window.partitionBy("status_code", "piece").orderBy(F.desc("lasted")).rangeBetween(Window.unboundedPreceding, -1)
-    both = running.unionByName(ended.where(F.col("lasted") <= F.col("limit_micros") + piece_micros), allowMissingColumns=True)
-    counted = both.withColumn("longer_here", F.coalesce(F.sum("n").over(within), F.lit(0))).where(F.col("history_id").isNotNull())
-    comparable = F.col("longer") + F.col("longer_here")
-    return counted.join(totals, ["status_code", "piece"]).select(
-        "history_id",
-        "request_id",
+    longer_here = F.sum(F.when(F.col("stage").isNull(), F.col("count"))).over(within)
+    counted = lengths.withColumn("comparable", F.coalesce(longer_here, F.lit(0))).where(F.col("stage").isNotNull())
+    # A stage counts once for each row that the dictionary has for its status.
+    counted = counted.withColumn("stage", F.explode(F.array_repeat("stage", F.col("count").cast("int"))))
+    comparable = F.col("stage.longer") + F.col("comparable")
+    return counted.select(
+        "stage.history_id",
+        "stage.request_id",
         "status_code",
-        F.col("changed_at").alias("stage_start"),
-        ((F.col("limit_micros") - F.col("lasted")) / MICROS_PER_HOUR).alias("hours_left"),
+        F.col("stage.changed_at").alias("stage_start"),
+        ((F.col("stage.limit_micros") - F.col("lasted")) / MICROS_PER_HOUR).alias("hours_left"),
         comparable.alias("comparable_stages"),
-        F.when(comparable > 0, F.col("over") / comparable).alias("breach_share"),
+        F.when(comparable > 0, F.col("stage.over") / comparable).alias("breach_share"),
     )
 
 

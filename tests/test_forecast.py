@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -37,3 +39,19 @@ def test_counts_equal_all_pairs_when_one_status_has_most_rows(spark, piece):
             expected[history_id] = (len(longer), missed / len(longer) if longer else None)
     found = {r.history_id: (r.comparable_stages, r.breach_share) for r in sla_breach_forecast(t, AS_OF, LIMITS, piece).collect()}
     assert found == expected
+
+
+def test_stages_count_once_for_each_row_of_their_status(spark):
+    # Made-up log: stages of one and three hours have ended, and one has been open for two.
+    hours = lambda n: AS_OF - dt.timedelta(hours=n)
+    log = [(1, 1, None, 1, 1, None, hours(90)), (2, 1, 1, 6, 1, None, hours(89)), (3, 2, None, 1, 1, None, hours(90)), (4, 2, 1, 6, 1, None, hours(87)), (5, 3, None, 1, 1, None, hours(2))]
+    t = sample_tables(spark).replace(request_status_history=spark.createDataFrame(log, REQUEST_STATUS_HISTORY.schema))
+    twice = t.replace(status=t.status.unionByName(t.status))
+    for tables, rows in ((t, 1), (twice, 2)):
+        found = Counter((r.history_id, r.hours_left, r.comparable_stages, r.breach_share) for r in sla_breach_forecast(tables, AS_OF, LIMITS).collect())
+        assert found == {(5, 22.0, rows, 0.0): rows}
+
+
+def test_lengths_of_stages_are_sent_once(spark):
+    plan = sla_breach_forecast(sample_tables(spark), AS_OF, LIMITS)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*lasted#", plan)) == 1
